@@ -160,3 +160,26 @@ def hierarchical_mask(mask: Column, catalog: Catalog | None = None,
         both = has_category(out, cat, mild) & has_category(out, cat, severe)
         out = F.when(both, out.bitwiseAND(F.lit(~cat.bit(mild)).cast("bigint"))).otherwise(out)
     return out
+
+
+def bit_expr(category: Column, catalog: Catalog | None = None) -> Column:
+    """The mask bit of a category id column, as a bigint."""
+    cat = catalog or default_catalog()
+    bits = F.create_map(*[x for cid in cat.category_ids for x in (F.lit(cid), F.lit(cat.bit(cid)).cast("bigint"))])
+    return bits[category]
+
+
+def day_masks(conditions: DataFrame, persons: DataFrame, catalog: Catalog | None = None,
+              profile: str | Profile = DEFAULT, type_ids=DEFAULT_TYPE_IDS) -> DataFrame:
+    """(person_id, condition_start_date, category_mask) of eligible matched rows.
+
+    One row per person and distinct start date: the birth test runs on these
+    aggregated days, and a person's rows are bounded by the calendar, not by
+    how many diagnoses they have.
+    """
+    cat = catalog or default_catalog()
+    m = matched_rows(conditions, cat, profile, type_ids)
+    per_day = m.groupBy("person_id", START).agg(F.bit_or(bit_expr(F.col("category_id"), cat)).alias(MASK))
+    births = eligibility.birth_dates(persons)
+    return (per_day.join(births, "person_id").where(F.col(START) >= F.col("birth_date"))
+                   .select("person_id", START, MASK))
