@@ -61,7 +61,8 @@ def masks_after_birth(state: DataFrame, persons: DataFrame, catalog: Catalog | N
                       by: Sequence[str] = ("person_id",), keep_empty: bool = False) -> DataFrame:
     """Apply the birth test to per-group latest dates, giving (by..., category_mask)."""
     cat = catalog or default_catalog()
-    births = eligibility.birth_dates(persons)
+    # Accept persons, or births already reduced to one (person_id, birth_date) row each.
+    births = persons if "birth_date" in persons.columns else eligibility.birth_dates(persons)
     j = state.join(births, "person_id", "inner")
     mask = _mask_expr(cat, lambda cid: F.col(_last(cid)) >= F.col("birth_date"))
     out = j.select(*by, mask.alias(MASK))
