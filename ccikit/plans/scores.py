@@ -19,6 +19,7 @@ from ..operators import eligibility, scoring, versions
 from ..operators.scoring import MASK, SCORE
 from ..sources import sinks
 from ..sources.readers import ClinicalTables
+from . import reference
 
 REFERENCE_WINDOW = (dt.date(2015, 1, 3), dt.date(2016, 1, 3))
 NEXT_WINDOW = (dt.date(2016, 1, 3), dt.date(2017, 1, 3))
@@ -220,3 +221,67 @@ def cci_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     sinks.write_csv(lifetime(spark, data_dir), out)
     from ..sources.schemas import SCORE_SCHEMA
     return sinks.read_csv(spark, out, SCORE_SCHEMA)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) for the jobs above
+# ---------------------------------------------------------------------------------------
+
+_WINDOW_2015 = "c.condition_start_date >= DATE '2015-01-03' AND c.condition_start_date < DATE '2016-01-03'"
+
+DATE_WINDOW_SCORES_SQL = reference.default_chain(_WINDOW_2015) + "SELECT * FROM lifetime"
+
+SQL_PROFILE_WINDOW_SCORES_SQL = reference.sql_chain(_WINDOW_2015) + "SELECT * FROM sql_lifetime"
+
+HIERARCHICAL_SCORES_SQL = reference.default_chain() + """
+, kept AS (
+  SELECT p.* FROM person_cats p
+  WHERE NOT ((p.category_id = 10 AND EXISTS (SELECT 1 FROM person_cats q
+                                             WHERE q.person_id = p.person_id AND q.category_id = 11))
+          OR (p.category_id = 9 AND EXISTS (SELECT 1 FROM person_cats q
+                                            WHERE q.person_id = p.person_id AND q.category_id = 15))
+          OR (p.category_id = 14 AND EXISTS (SELECT 1 FROM person_cats q
+                                             WHERE q.person_id = p.person_id AND q.category_id = 16))))
+SELECT person_id, CAST(SUM(weight) AS BIGINT) AS comorbidity_score FROM kept GROUP BY person_id
+"""
+
+ZERO_FILLED_SCORES_SQL = reference.default_chain() + """
+SELECT p.person_id, CAST(COALESCE(l.comorbidity_score, 0) AS BIGINT) AS comorbidity_score
+FROM (SELECT DISTINCT person_id FROM person WHERE person_id IS NOT NULL) p
+LEFT JOIN lifetime l ON l.person_id = p.person_id
+"""
+
+SCORES_BY_CODE_SYSTEM_SQL = reference.default_chain() + """
+, s9 AS (
+  SELECT person_id, SUM(weight) AS s FROM (
+    SELECT DISTINCT person_id, category_id, weight FROM guarded
+    WHERE condition_source_concept_vocabulary_id = 'ICD9CM') GROUP BY person_id),
+s10 AS (
+  SELECT person_id, SUM(weight) AS s FROM (
+    SELECT DISTINCT person_id, category_id, weight FROM guarded
+    WHERE condition_source_concept_vocabulary_id = 'ICD10CM') GROUP BY person_id)
+SELECT COALESCE(s9.person_id, s10.person_id) AS person_id,
+       CAST(COALESCE(s9.s, 0) AS BIGINT) AS score_icd9, CAST(COALESCE(s10.s, 0) AS BIGINT) AS score_icd10
+FROM s9 FULL OUTER JOIN s10 ON s9.person_id = s10.person_id
+"""
+
+SCORES_WITH_CODES_SQL = reference.default_chain() + """
+SELECT g.person_id, list_sort(list(DISTINCT g.prefix)) AS prefixes, MAX(l.comorbidity_score) AS comorbidity_score
+FROM guarded g JOIN lifetime l ON l.person_id = g.person_id
+GROUP BY g.person_id
+"""
+
+_CURRENT = """current_rows AS (
+  SELECT * FROM condition_occurrence
+  QUALIFY row_number() OVER (PARTITION BY condition_occurrence_id ORDER BY etl_loaded_at DESC) = 1)"""
+
+CURRENT_VERSION_SCORES_SQL = (reference.default_chain(source="current_rows", before=(_CURRENT,))
+                              + "SELECT * FROM lifetime")
+
+PROFILE_DIFFERENCES_SQL = reference.with_ctes(*reference.DEFAULT_CHAIN, reference.SQL_KEPT,
+                                              reference.SQL_LIFETIME) + """
+SELECT COALESCE(d.person_id, s.person_id) AS person_id,
+       d.comorbidity_score AS default_score, s.comorbidity_score AS sql_score
+FROM lifetime d FULL OUTER JOIN sql_lifetime s ON d.person_id = s.person_id
+WHERE d.comorbidity_score IS DISTINCT FROM s.comorbidity_score
+"""

@@ -19,6 +19,7 @@ from ..operators import eligibility, matching, scoring
 from ..operators.eligibility import START
 from ..sources import schemas
 from ..sources.readers import ClinicalTables
+from . import reference
 
 SCAN_COLUMNS = list(schemas.SCORING_CONDITION_COLUMNS)
 VOCAB = "condition_source_concept_vocabulary_id"
@@ -210,3 +211,149 @@ def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     both = rows.unionByName(scored)
     return both.agg(F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("n_rows"),
                     F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("n_persons"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) for the jobs above
+# ---------------------------------------------------------------------------------------
+
+_SCAN = ("person_id, condition_type_concept_id, condition_start_date, condition_end_date, "
+         "condition_source_value, condition_source_concept_vocabulary_id")
+
+SCAN_CONDITIONS_SQL = f"SELECT {_SCAN} FROM condition_occurrence"
+
+SCAN_PERSONS_SQL = "SELECT person_id, birth_datetime FROM person"
+
+PROBLEM_LIST_ROWS_SQL = f"SELECT {_SCAN} FROM condition_occurrence WHERE condition_type_concept_id IN (32840)"
+
+ROWS_SINCE_BIRTH_SQL = f"""
+SELECT {_SCAN} FROM condition_occurrence c
+WHERE c.condition_start_date IS NOT NULL
+  AND EXISTS (SELECT 1 FROM person p WHERE p.person_id = c.person_id AND p.birth_datetime IS NOT NULL
+              AND CAST(p.birth_datetime AS DATE) <= c.condition_start_date)
+"""
+
+ROWS_WITH_BIRTH_SQL = """
+SELECT c.person_id, c.condition_type_concept_id, c.condition_start_date, c.condition_end_date,
+       c.condition_source_value, c.condition_source_concept_vocabulary_id, p.birth_datetime
+FROM condition_occurrence c LEFT JOIN person p ON p.person_id = c.person_id
+"""
+
+WINDOW_ROWS_SQL = f"""
+SELECT {_SCAN} FROM condition_occurrence
+WHERE condition_start_date >= DATE '2015-01-03' AND condition_start_date < DATE '2016-01-03'
+"""
+
+COMORBID_ROWS_SQL = reference.with_ctes(reference.CATALOG, reference.BIRTHS, reference.ELIGIBLE) + f"""
+SELECT {_SCAN} FROM eligible e
+WHERE EXISTS (SELECT 1 FROM catalog k WHERE {reference.DEFAULT_MATCH})
+"""
+
+NORMALIZED_CODES_SQL = """
+SELECT condition_occurrence_id, condition_source_value, replace(condition_source_value, '.', '') AS code
+FROM condition_occurrence
+"""
+
+_CANONICAL = """CASE
+    WHEN starts_with(replace({v}, '.', ''), '4373') THEN '4373'
+    WHEN substr({v}, 1, 3) IN (SELECT prefix FROM catalog WHERE length(prefix) = 3) THEN substr({v}, 1, 3)
+    WHEN substr(replace({v}, '.', ''), 1, 4) IN (SELECT prefix FROM catalog WHERE length(prefix) = 4)
+      THEN substr(replace({v}, '.', ''), 1, 4)
+    WHEN substr(replace({v}, '.', ''), 1, 5) IN (SELECT prefix FROM catalog WHERE length(prefix) = 5)
+      THEN substr(replace({v}, '.', ''), 1, 5)
+  END"""
+
+CANONICAL_PREFIXES_SQL = reference.with_ctes(reference.CATALOG) + f"""
+SELECT condition_occurrence_id, condition_source_value,
+  {_CANONICAL.replace("{v}", "condition_source_value")} AS prefix
+FROM condition_occurrence
+"""
+
+_CLASSIFIED = """classified AS (
+  SELECT e.*, CAST(COALESCE((SELECT MIN(k.category_id) FROM catalog k
+                             WHERE starts_with(e.code, k.prefix)
+                               AND (k.prefix <> '36234' OR e.code = '36234')), 0) AS INTEGER) AS category_id
+  FROM eligible e)"""
+
+CLASSIFIED_ROWS_SQL = reference.with_ctes(reference.CATALOG, reference.BIRTHS, reference.ELIGIBLE,
+                                          _CLASSIFIED) + """
+SELECT condition_occurrence_id, person_id, condition_source_value, category_id FROM classified
+"""
+
+MATCHED_PAIRS_SQL = reference.with_ctes(reference.CATALOG, reference.BIRTHS, reference.ELIGIBLE,
+                                        reference.MATCHES) + """
+SELECT condition_occurrence_id, person_id, condition_source_value,
+       condition_source_concept_vocabulary_id AS vocabulary, prefix, category_id, weight
+FROM matches
+"""
+
+PERSON_CATEGORIES_SQL = reference.default_chain() + "SELECT DISTINCT person_id, category_id FROM guarded"
+
+CATEGORY_WEIGHTS_SQL = reference.default_chain() + "SELECT person_id, category_id, weight FROM person_cats"
+
+_DISTINCT_DIAGNOSES = """dd AS (
+  SELECT DISTINCT person_id, condition_start_date, condition_end_date, condition_source_value,
+         condition_source_concept_vocabulary_id AS vocabulary, category_id
+  FROM classified)"""
+
+DISTINCT_DIAGNOSES_SQL = reference.with_ctes(reference.CATALOG, reference.BIRTHS, reference.ELIGIBLE,
+                                             _CLASSIFIED, _DISTINCT_DIAGNOSES) + "SELECT * FROM dd"
+
+DUAL_EXPANDED_SQL = reference.with_ctes(reference.CATALOG, reference.BIRTHS, reference.ELIGIBLE,
+                                        _CLASSIFIED, _DISTINCT_DIAGNOSES) + """
+SELECT * FROM dd
+UNION ALL
+SELECT person_id, condition_start_date, condition_end_date, condition_source_value, vocabulary,
+       CAST(CASE WHEN starts_with(replace(condition_source_value, '.', ''), '4373') THEN 4 ELSE 13 END AS INTEGER)
+FROM dd
+WHERE starts_with(replace(condition_source_value, '.', ''), '40403')
+   OR starts_with(replace(condition_source_value, '.', ''), '40413')
+   OR starts_with(replace(condition_source_value, '.', ''), '40493')
+   OR starts_with(replace(condition_source_value, '.', ''), '4373')
+"""
+
+_DPP = f"""dpp AS (
+  SELECT DISTINCT person_id, prefix, vocabulary FROM (
+    SELECT person_id, {_CANONICAL.replace("{v}", "condition_source_value")} AS prefix,
+           condition_source_concept_vocabulary_id AS vocabulary
+    FROM eligible) WHERE prefix IS NOT NULL)"""
+
+_EPP = """epp AS (
+  SELECT * FROM dpp
+  UNION ALL
+  SELECT person_id, '437', vocabulary FROM dpp WHERE prefix = '4373')"""
+
+_PREFIX_CHAIN = (reference.CATALOG, reference.BIRTHS, reference.ELIGIBLE, _DPP, _EPP)
+
+PERSON_PREFIXES_SQL = reference.with_ctes(*_PREFIX_CHAIN) + "SELECT * FROM dpp"
+
+PARENT_EXPANDED_SQL = reference.with_ctes(*_PREFIX_CHAIN) + "SELECT * FROM epp"
+
+PARENT_EXPANDED_SET_SQL = reference.with_ctes(*_PREFIX_CHAIN) + "SELECT DISTINCT * FROM epp"
+
+GUARDED_PREFIXES_SQL = reference.with_ctes(*_PREFIX_CHAIN) + """
+SELECT DISTINCT * FROM epp
+WHERE NOT (prefix IN ('V434', 'V427', 'V420', 'V451', 'V56') AND vocabulary IS NOT DISTINCT FROM 'ICD10CM')
+"""
+
+ANTI_JOINED_PREFIXES_SQL = reference.with_ctes(*_PREFIX_CHAIN) + """
+SELECT * FROM (SELECT DISTINCT * FROM epp) d
+WHERE NOT EXISTS (
+  SELECT 1 FROM (VALUES ('V434', 'ICD10CM'), ('V427', 'ICD10CM'), ('V420', 'ICD10CM'),
+                        ('V451', 'ICD10CM'), ('V56', 'ICD10CM')) o(p, v)
+  WHERE o.p = d.prefix AND o.v = d.vocabulary)
+"""
+
+FIRST_MATCHES_SQL = reference.default_chain() + """
+SELECT person_id, category_id, weight, MIN(prefix) AS prefix FROM guarded GROUP BY person_id, category_id, weight
+"""
+
+ONSETS_SQL = reference.default_chain() + """
+SELECT person_id, category_id, MIN(condition_start_date) AS first_date, MAX(condition_start_date) AS last_date,
+       COUNT(*) AS n_rows
+FROM guarded GROUP BY person_id, category_id
+"""
+
+COHORT_COUNTS_SQL = reference.with_ctes(*reference.DEFAULT_CHAIN, _DPP) + """
+SELECT (SELECT COUNT(*) FROM dpp) AS n_rows, (SELECT COUNT(*) FROM lifetime) AS n_persons
+"""
