@@ -17,6 +17,7 @@ from ..functions.catalog import Catalog, CatalogError, VALID_PREFIX_LENGTHS, def
 from ..operators import eligibility, scoring
 from ..operators.eligibility import START
 from ..sources.readers import ClinicalTables
+from . import reference
 
 
 
@@ -115,3 +116,58 @@ def catalog_coverage(spark: SparkSession, data_dir: str, catalog: Catalog | None
                          F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
                          F.coalesce(F.col("n_persons"), F.lit(0)).cast("bigint").alias("n_persons")))
 
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) for the jobs above
+# ---------------------------------------------------------------------------------------
+
+_COVERAGE = """cov AS (
+  SELECT k.category_id, k.prefix, c.concept_id
+  FROM catalog k JOIN concept c
+    ON c.vocabulary_id = 'ICD9CM' AND starts_with(replace(c.concept_code, '.', ''), k.prefix))"""
+
+CATALOG_CATEGORIES_SQL = reference.with_ctes(reference.CATALOG, _COVERAGE) + """
+, cats AS (SELECT category_id, category, weight, list_sort(list(prefix)) AS prefixes
+           FROM catalog GROUP BY category_id, category, weight),
+ids AS (SELECT category_id, list_sort(list(DISTINCT concept_id)) AS concept_ids FROM cov GROUP BY category_id)
+SELECT c.category_id, c.category, c.weight, c.prefixes,
+       COALESCE(i.concept_ids, CAST([] AS BIGINT[])) AS concept_ids
+FROM cats c LEFT JOIN ids i ON i.category_id = c.category_id
+"""
+
+CATALOG_PREFIXES_SQL = reference.with_ctes(reference.CATALOG, _COVERAGE) + """
+SELECT k.category_id, k.category, k.weight, k.prefix, CAST(length(k.prefix) AS INTEGER) AS prefix_len,
+       CAST((SELECT COUNT(DISTINCT v.concept_id) FROM cov v
+             WHERE v.category_id = k.category_id AND v.prefix = k.prefix) AS BIGINT) AS n_concepts
+FROM catalog k
+"""
+
+CATALOG_BY_LENGTH_SQL = reference.with_ctes(reference.CATALOG, _COVERAGE) + """
+, lens AS (SELECT length(prefix) AS n, list_sort(list(DISTINCT prefix)) AS prefixes,
+                  COUNT(DISTINCT prefix) AS n_prefixes FROM catalog GROUP BY length(prefix)),
+covered AS (SELECT length(prefix) AS n, COUNT(DISTINCT concept_id) AS n_concepts FROM cov GROUP BY length(prefix))
+SELECT CAST(l.n AS INTEGER) AS prefix_len, l.prefixes, CAST(l.n_prefixes AS BIGINT) AS n_prefixes,
+       CAST(COALESCE(c.n_concepts, 0) AS BIGINT) AS n_concepts
+FROM lens l LEFT JOIN covered c ON c.n = l.n
+"""
+
+CATALOG_OVERLAPS_SQL = reference.with_ctes(reference.CATALOG, _COVERAGE) + """
+, owners AS (
+  SELECT p.prefix, list_sort(list(DISTINCT k.category_id)) AS category_ids
+  FROM (SELECT DISTINCT prefix FROM catalog) p JOIN catalog k ON starts_with(p.prefix, k.prefix)
+  GROUP BY p.prefix HAVING COUNT(DISTINCT k.category_id) > 1)
+SELECT o.prefix, o.category_ids,
+       COALESCE((SELECT list_sort(list(DISTINCT v.concept_id)) FROM cov v WHERE v.prefix = o.prefix),
+                CAST([] AS BIGINT[])) AS concept_ids
+FROM owners o
+"""
+
+CATALOG_COVERAGE_SQL = reference.with_ctes(reference.CATALOG, reference.BIRTHS, reference.ELIGIBLE,
+                                           reference.MATCHES) + """
+, hits AS (SELECT category_id, prefix, COUNT(*) AS n_rows, COUNT(DISTINCT person_id) AS n_persons
+           FROM matches GROUP BY category_id, prefix)
+SELECT k.category_id, k.prefix, CAST(COALESCE(h.n_rows, 0) AS BIGINT) AS n_rows,
+       CAST(COALESCE(h.n_persons, 0) AS BIGINT) AS n_persons
+FROM catalog k LEFT JOIN hits h ON h.category_id = k.category_id AND h.prefix = k.prefix
+"""

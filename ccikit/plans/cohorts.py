@@ -17,6 +17,7 @@ from ..functions.catalog import Catalog, default_catalog
 from ..operators import eligibility, matching, scoring
 from ..operators.scoring import MASK, SCORE
 from ..sources.readers import ClinicalTables
+from . import reference
 
 
 def _masks(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
@@ -149,3 +150,55 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str,
     return picked.select(F.col("quantile").cast("double").alias("quantile"),
                          F.col("_v")[F.col("_i")].cast("bigint").alias(SCORE))
 
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) for the jobs above
+# ---------------------------------------------------------------------------------------
+
+CATEGORY_PREVALENCE_SQL = reference.default_chain() + """
+, cats AS (SELECT DISTINCT category_id, category FROM catalog),
+n AS (SELECT category_id, COUNT(*) AS n FROM person_cats GROUP BY category_id),
+total AS (SELECT COUNT(*) AS t FROM lifetime)
+SELECT c.category_id, c.category, CAST(COALESCE(n.n, 0) AS BIGINT) AS n_persons,
+       CAST(CASE WHEN total.t > 0 THEN COALESCE(n.n, 0) / total.t ELSE 0.0 END AS DOUBLE) AS share
+FROM cats c LEFT JOIN n ON n.category_id = c.category_id CROSS JOIN total
+"""
+
+CATEGORY_PAIRS_SQL = reference.default_chain() + """
+SELECT a.category_id AS category_a, b.category_id AS category_b, COUNT(*) AS n_persons
+FROM person_cats a JOIN person_cats b ON a.person_id = b.person_id AND a.category_id < b.category_id
+GROUP BY a.category_id, b.category_id
+"""
+
+SCORE_DISTRIBUTION_SQL = reference.default_chain() + """
+SELECT comorbidity_score, COUNT(*) AS n_persons FROM lifetime GROUP BY comorbidity_score
+"""
+
+TOP_PERSONS_SQL = reference.default_chain() + """
+SELECT CAST(row_number() OVER (ORDER BY comorbidity_score DESC, person_id) AS INTEGER) AS rank,
+       person_id, comorbidity_score
+FROM lifetime QUALIFY rank <= 100
+"""
+
+_ZERO_FILLED_PEOPLE = """, people AS (
+  SELECT p.person_id, MIN(p.gender_concept_id) AS gender_concept_id, MIN(p.year_of_birth) AS year_of_birth,
+         MIN(p.care_site_id) AS care_site_id
+  FROM person p WHERE p.person_id IS NOT NULL GROUP BY p.person_id),
+zf AS (
+  SELECT people.*, COALESCE(l.comorbidity_score, 0) AS comorbidity_score
+  FROM people LEFT JOIN lifetime l ON l.person_id = people.person_id)
+"""
+
+GENDER_AGE_SCORES_SQL = reference.default_chain() + _ZERO_FILLED_PEOPLE + """
+SELECT gender_concept_id, CAST(floor((2025 - year_of_birth) / 10) * 10 AS INTEGER) AS age_band,
+       COUNT(*) AS n_persons, CAST(SUM(CASE WHEN comorbidity_score > 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_scored,
+       AVG(comorbidity_score) AS mean_score
+FROM zf GROUP BY 1, 2
+"""
+
+CARE_SITE_SCORES_SQL = reference.default_chain() + _ZERO_FILLED_PEOPLE + """
+SELECT care_site_id, COUNT(*) AS n_persons, AVG(comorbidity_score) AS mean_score,
+       CAST(MAX(comorbidity_score) AS BIGINT) AS max_score
+FROM zf GROUP BY care_site_id
+"""

@@ -111,3 +111,13 @@ def condition_cdc_merge(spark: SparkSession, data_dir: str, target: str = "condi
     spark.sql(f"DROP TABLE IF EXISTS {log_table}")
     return apply_deliveries(spark, rows, target, log_table).select(*CDC_COLUMNS)
 
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) for the jobs above
+# ---------------------------------------------------------------------------------------
+
+MERGED_RECORDS_SQL = f"""
+SELECT {", ".join(CDC_COLUMNS)} FROM condition_occurrence
+QUALIFY row_number() OVER (PARTITION BY condition_occurrence_id ORDER BY etl_loaded_at DESC) = 1
+"""

@@ -20,6 +20,7 @@ from ..operators import scoring
 from ..operators.eligibility import START
 from ..operators.scoring import MASK, SCORE
 from ..sources.readers import ClinicalTables
+from . import reference
 
 BANDS = (("0", 0, 0), ("1-2", 1, 2), ("3-4", 3, 4), ("5+", 5, None))
 
@@ -137,3 +138,42 @@ def mortality_weight_refit(spark: SparkSession, data_dir: str, index_date=dt.dat
     schema = ("category_id int, category string, weight_1987 int, n_persons bigint, n_died bigint, "
               "coefficient double, odds_ratio double, refit_weight int")
     return spark.createDataFrame(rows, schema)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) for the jobs above
+# ---------------------------------------------------------------------------------------
+
+_COHORT = """, deaths AS (SELECT person_id, MIN(death_date) AS dd FROM death GROUP BY person_id),
+cohort AS (
+  SELECT p.person_id, COALESCE(l.comorbidity_score, 0) AS s,
+         COALESCE(d.dd < DATE '2024-01-01' + 365, false) AS died
+  FROM (SELECT DISTINCT person_id FROM person WHERE CAST(birth_datetime AS DATE) < DATE '2024-01-01') p
+  LEFT JOIN deaths d ON d.person_id = p.person_id
+  LEFT JOIN lifetime l ON l.person_id = p.person_id
+  WHERE d.dd IS NULL OR d.dd >= DATE '2024-01-01')
+"""
+
+_BEFORE_INDEX = "c.condition_start_date < DATE '2024-01-01'"
+
+MORTALITY_BY_BAND_SQL = reference.default_chain(_BEFORE_INDEX) + _COHORT + """
+, banded AS (SELECT CASE WHEN s = 0 THEN '0' WHEN s <= 2 THEN '1-2' WHEN s <= 4 THEN '3-4' ELSE '5+' END AS band,
+                    died FROM cohort)
+SELECT b.band, CAST(COUNT(c.band) AS BIGINT) AS n_persons,
+       CAST(COALESCE(SUM(CASE WHEN c.died THEN 1 ELSE 0 END), 0) AS BIGINT) AS n_died,
+       CAST(CASE WHEN COUNT(c.band) > 0 THEN SUM(CASE WHEN c.died THEN 1 ELSE 0 END) / COUNT(c.band) END
+            AS DOUBLE) AS death_rate
+FROM (VALUES ('0'), ('1-2'), ('3-4'), ('5+')) b(band) LEFT JOIN banded c ON c.band = b.band
+GROUP BY b.band
+"""
+
+CONCORDANCE_SQL = reference.default_chain(_BEFORE_INDEX) + _COHORT + """
+, pairs AS (SELECT SUM(CASE WHEN d.s > v.s THEN 1.0 WHEN d.s = v.s THEN 0.5 ELSE 0.0 END) AS conc
+            FROM cohort d JOIN cohort v ON d.died AND NOT v.died)
+SELECT CAST((SELECT COUNT(*) FROM cohort WHERE died) AS BIGINT) AS n_died,
+       CAST((SELECT COUNT(*) FROM cohort WHERE NOT died) AS BIGINT) AS n_survived,
+       CAST(CASE WHEN (SELECT COUNT(*) FROM cohort WHERE died) * (SELECT COUNT(*) FROM cohort WHERE NOT died) > 0
+                 THEN (SELECT conc FROM pairs) / ((SELECT COUNT(*) FROM cohort WHERE died)
+                                                  * (SELECT COUNT(*) FROM cohort WHERE NOT died)) END
+            AS DOUBLE) AS c_statistic
+"""

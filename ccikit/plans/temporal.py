@@ -21,6 +21,7 @@ from ..operators import eligibility, scoring
 from ..operators.eligibility import START
 from ..operators.scoring import MASK, SCORE
 from ..sources.readers import ClinicalTables
+from . import reference
 from .scores import NEXT_WINDOW, REFERENCE_WINDOW
 
 INPATIENT_VISITS = (9201, 262)
@@ -181,3 +182,70 @@ def cci_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = cum.select("person_id", "load_date", scoring.score_expr(F.col(MASK), cat).alias(SCORE))
     prev = F.coalesce(F.lag(SCORE).over(w), F.lit(0).cast("bigint"))
     return scored.withColumn("_prev", prev).where(F.col(SCORE) > F.col("_prev")).drop("_prev")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views) for the jobs above
+# ---------------------------------------------------------------------------------------
+
+YEARLY_SCORES_SQL = reference.default_chain() + """
+SELECT person_id, year, CAST(SUM(weight) AS BIGINT) AS comorbidity_score
+FROM (SELECT DISTINCT person_id, CAST(year(condition_start_date) AS INTEGER) AS year, category_id, weight
+      FROM guarded)
+GROUP BY person_id, year
+"""
+
+CUMULATIVE_SCORES_SQL = reference.default_chain() + """
+, years AS (SELECT DISTINCT person_id, CAST(year(condition_start_date) AS INTEGER) AS year FROM guarded),
+firsts AS (SELECT person_id, category_id, weight, MIN(year(condition_start_date)) AS first_year
+           FROM guarded GROUP BY person_id, category_id, weight)
+SELECT y.person_id, y.year, CAST(SUM(f.weight) AS BIGINT) AS comorbidity_score
+FROM years y JOIN firsts f ON f.person_id = y.person_id AND f.first_year <= y.year
+GROUP BY y.person_id, y.year
+"""
+
+VISIT_LOOKBACK_SCORES_SQL = reference.default_chain() + """
+, visits AS (SELECT DISTINCT visit_occurrence_id, person_id, visit_start_date
+             FROM visit_occurrence WHERE visit_concept_id IN (9201, 262)),
+hits AS (SELECT DISTINCT v.visit_occurrence_id, g.category_id, g.weight
+         FROM visits v JOIN guarded g ON g.person_id = v.person_id
+          AND g.condition_start_date BETWEEN v.visit_start_date - 365 AND v.visit_start_date)
+SELECT v.visit_occurrence_id, v.person_id, v.visit_start_date,
+       CAST(COALESCE(SUM(h.weight), 0) AS BIGINT) AS comorbidity_score
+FROM visits v LEFT JOIN hits h ON h.visit_occurrence_id = v.visit_occurrence_id
+GROUP BY v.visit_occurrence_id, v.person_id, v.visit_start_date
+"""
+
+OBSERVATION_PERIOD_SCORES_SQL = reference.default_chain() + """
+, periods AS (SELECT DISTINCT observation_period_id, person_id, observation_period_start_date AS s,
+                              observation_period_end_date AS e FROM observation_period),
+hits AS (SELECT DISTINCT p.observation_period_id, g.category_id, g.weight
+         FROM periods p JOIN guarded g ON g.person_id = p.person_id
+          AND g.condition_start_date BETWEEN p.s AND p.e)
+SELECT p.observation_period_id, p.person_id, CAST(COALESCE(SUM(h.weight), 0) AS BIGINT) AS comorbidity_score
+FROM periods p LEFT JOIN hits h ON h.observation_period_id = p.observation_period_id
+GROUP BY p.observation_period_id, p.person_id
+"""
+
+WINDOW_CHANGE_SQL = reference.default_chain() + """
+, a AS (SELECT person_id, SUM(weight) AS s FROM (
+          SELECT DISTINCT person_id, category_id, weight FROM guarded
+          WHERE condition_start_date >= DATE '2015-01-03' AND condition_start_date < DATE '2016-01-03')
+        GROUP BY person_id),
+b AS (SELECT person_id, SUM(weight) AS s FROM (
+          SELECT DISTINCT person_id, category_id, weight FROM guarded
+          WHERE condition_start_date >= DATE '2016-01-03' AND condition_start_date < DATE '2017-01-03')
+        GROUP BY person_id)
+SELECT COALESCE(a.person_id, b.person_id) AS person_id, CAST(COALESCE(a.s, 0) AS BIGINT) AS score_a,
+       CAST(COALESCE(b.s, 0) AS BIGINT) AS score_b, CAST(COALESCE(b.s, 0) - COALESCE(a.s, 0) AS BIGINT) AS delta
+FROM a FULL OUTER JOIN b ON a.person_id = b.person_id
+"""
+
+CHANGE_LOG_SQL = reference.default_chain() + """
+, firsts AS (SELECT person_id, category_id, weight, MIN(CAST(etl_loaded_at AS DATE)) AS d
+             FROM guarded GROUP BY person_id, category_id, weight),
+dates AS (SELECT DISTINCT person_id, d FROM firsts)
+SELECT x.person_id, x.d AS load_date, CAST(SUM(f.weight) AS BIGINT) AS comorbidity_score
+FROM dates x JOIN firsts f ON f.person_id = x.person_id AND f.d <= x.d
+GROUP BY x.person_id, x.d
+"""

@@ -23,6 +23,7 @@ from ..functions.catalog import Catalog, default_catalog
 from ..operators import eligibility, scoring
 from ..operators.eligibility import START
 from ..operators.scoring import MASK, SCORE
+from ..plans import reference
 from ..sources import merge, schemas
 
 STREAM_COLUMNS = (*schemas.SCORING_CONDITION_COLUMNS, "etl_loaded_at")
@@ -107,3 +108,15 @@ def late_rows(spark: SparkSession, late_table: str) -> DataFrame:
     return (spark.table(late_table).groupBy("batch_id").agg(F.max("n_late").alias("n_late"))
                  .agg(F.coalesce(F.sum("n_late"), F.lit(0)).cast("bigint").alias("n_late")))
 
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, raw tables as views): the final state of the onset stream
+# ---------------------------------------------------------------------------------------
+
+ONSET_COUNTS_SQL = reference.default_chain(
+    "c.etl_loaded_at <= CAST(c.condition_start_date + 30 AS TIMESTAMP)") + """
+, onsets AS (SELECT person_id, category_id, MIN(condition_start_date) AS onset_date
+             FROM guarded GROUP BY person_id, category_id)
+SELECT category_id, onset_date, COUNT(*) AS n_persons FROM onsets GROUP BY category_id, onset_date
+"""
