@@ -202,16 +202,21 @@ class Catalog:
 
     # -- DataFrames -----------------------------------------------------------------
     def pairs_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.pairs(), PAIRS_SCHEMA)
+        from .local import local_frame
+        return local_frame(spark, self.pairs(), PAIRS_DDL)
 
     def categories_frame(self, spark: SparkSession) -> DataFrame:
         rows = [
             (c.category_id, c.name, c.weight, list(c.prefixes))
             for c in sorted(self.categories, key=lambda c: c.category_id)
         ]
-        return spark.createDataFrame(rows, CATEGORIES_SCHEMA)
+        from .local import local_frame
+        return local_frame(spark, rows, CATEGORIES_DDL)
 
 
+PAIRS_DDL = "category_id int, category string, weight int, prefix string, prefix_len int"
+CATEGORIES_DDL = "category_id int, category string, weight int, prefixes array<string>"
+
 PAIRS_SCHEMA = T.StructType([
     T.StructField("category_id", T.IntegerType(), False),
     T.StructField("category", T.StringType(), False),

@@ -82,10 +82,13 @@ def _exact_length(key: Column, n: int) -> Column:
     return F.when(F.length(key) == n, key)
 
 
-def match_keys(raw: Column, profile: str | Profile = DEFAULT) -> list[Column]:
-    """The three lookup keys (lengths 3, 4, 5) of a raw code; a key is null if too short."""
+def match_keys(raw: Column, profile: str | Profile = DEFAULT, code: Column | None = None) -> list[Column]:
+    """The three lookup keys (lengths 3, 4, 5) of a raw code; a key is null if too short.
+
+    ``code`` may pass the dot-free code already computed as a column.
+    """
     prof = get_profile(profile)
-    code = strip_dots(raw)
+    code = strip_dots(raw) if code is None else code
     k3 = F.substring(raw if prof.key3_from_raw else code, 1, 3)
     for child, parent in prof.parent_prefixes:
         k3 = F.when(code.startswith(child), F.lit(parent)).otherwise(k3)
@@ -100,16 +103,17 @@ def match_keys(raw: Column, profile: str | Profile = DEFAULT) -> list[Column]:
     return out
 
 
-def keys_array(raw: Column, profile: str | Profile = DEFAULT) -> Column:
-    return F.array(*match_keys(raw, profile))
+def keys_array(raw: Column, profile: str | Profile = DEFAULT, code: Column | None = None) -> Column:
+    return F.array(*match_keys(raw, profile, code))
 
 
-def row_guard(raw: Column, vocabulary: Column, profile: str | Profile = DEFAULT) -> Column:
+def row_guard(raw: Column, vocabulary: Column, profile: str | Profile = DEFAULT,
+              code: Column | None = None) -> Column:
     """True when a row survives a row-level guard (the ``sql`` profile); else always true."""
     prof = get_profile(profile)
     if prof.guard_per_match:
         return F.lit(True)
-    code = strip_dots(raw)
+    code = strip_dots(raw) if code is None else code
     starts = None
     for p in prof.guard_prefixes:
         cond = code.startswith(p)

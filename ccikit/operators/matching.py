@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions import codes
 from ..functions.catalog import Catalog, default_catalog
 from ..functions.codes import DEFAULT, Profile, get_profile
+from ..functions.local import local_frame
 
 CODE = "condition_source_value"
 VOCAB = "condition_source_concept_vocabulary_id"
@@ -43,10 +44,13 @@ def match_categories(df: DataFrame, catalog: Catalog | None = None, profile: str
     prof = get_profile(profile)
     spark = df.sparkSession
     raw = F.col(code_col)
-    src = df
+    # The dot-free code is computed once per row and shared by all keys and the guard.
+    src = df.withColumn("_code", codes.strip_dots(raw))
+    code = F.col("_code")
     if guard:
-        src = src.where(codes.row_guard(raw, F.col(vocab_col), prof))
-    keyed = src.select("*", F.explode(codes.keys_array(raw, prof)).alias("_key")).where(F.col("_key").isNotNull())
+        src = src.where(codes.row_guard(raw, F.col(vocab_col), prof, code))
+    keys = codes.keys_array(raw, prof, code)
+    keyed = src.select("*", F.explode(keys).alias("_key")).where(F.col("_key").isNotNull()).drop("_code")
     side = catalog_side(spark, catalog)
     out = keyed.join(side, keyed["_key"] == side["prefix"], "inner").drop("_key")
     if guard:
@@ -141,7 +145,6 @@ def anti_join_collisions(df: DataFrame, profile: str | Profile = DEFAULT, vocab_
     """The same guard as removal of rows found in a list of (prefix, vocabulary) pairs."""
     prof = get_profile(profile)
     spark = df.sparkSession
-    pairs = spark.createDataFrame([(p, codes.ICD10CM) for p in prof.guard_prefixes],
-                                  "_p string, _v string")
+    pairs = local_frame(spark, [(p, codes.ICD10CM) for p in prof.guard_prefixes], "_p string, _v string")
     cond = (F.col("prefix") == F.col("_p")) & (F.col(vocab_col) == F.col("_v"))
     return df.join(F.broadcast(pairs), cond, "left_anti")

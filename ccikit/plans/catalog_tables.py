@@ -16,6 +16,7 @@ from ..functions import codes
 from ..functions.catalog import Catalog, CatalogError, VALID_PREFIX_LENGTHS, default_catalog
 from ..operators import eligibility, scoring
 from ..operators.eligibility import START
+from ..functions.local import local_frame
 from ..sources.readers import ClinicalTables
 from . import reference
 
@@ -78,7 +79,7 @@ def catalog_by_length(spark: SparkSession, data_dir: str, catalog: Catalog | Non
     for _, _, _, p, n in cat.pairs():
         by_len.setdefault(n, set()).add(p)
     rows = [(n, sorted(ps), len(ps)) for n, ps in sorted(by_len.items())]
-    lengths = spark.createDataFrame(rows, "prefix_len int, prefixes array<string>, n_prefixes bigint")
+    lengths = local_frame(spark, rows, "prefix_len int, prefixes array<string>, n_prefixes bigint")
     cov = concept_coverage(_concepts(spark, data_dir), cat)
     n = cov.groupBy("prefix_len").agg(F.countDistinct("concept_id").alias("n_concepts"))
     return (F.broadcast(lengths).join(n, "prefix_len", "left")
@@ -89,7 +90,7 @@ def catalog_by_length(spark: SparkSession, data_dir: str, catalog: Catalog | Non
 def catalog_overlaps(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
     """Prefixes placing one code in several categories, with the ICD-9 concepts they cover."""
     cat = catalog or default_catalog()
-    overlaps = spark.createDataFrame(list(cat.overlaps().items()), "prefix string, category_ids array<int>")
+    overlaps = local_frame(spark, list(cat.overlaps().items()), "prefix string, category_ids array<int>")
     cov = concept_coverage(_concepts(spark, data_dir), cat)
     ids = cov.groupBy("prefix").agg(F.sort_array(F.collect_set("concept_id")).alias("concept_ids"))
     return (F.broadcast(overlaps).join(ids, "prefix", "left")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.catalog import Catalog, default_catalog
 from ..operators import eligibility, matching, scoring
 from ..operators.scoring import MASK, SCORE
+from ..functions.local import local_frame
 from ..sources.readers import ClinicalTables
 from . import reference
 
@@ -135,7 +136,7 @@ def approx_category_prevalence(spark: SparkSession, data_dir: str, rsd: float =
     eligible = eligibility.eligible_rows(t.conditions(), t.persons())
     m = matching.match_categories(eligible, cat)
     est = m.groupBy("category_id").agg(F.approx_count_distinct("person_id", rsd).alias("_est"))
-    ids = spark.createDataFrame([(c,) for c in cat.category_ids], "category_id int")
+    ids = local_frame(spark, [(c,) for c in cat.category_ids], "category_id int")
     return (F.broadcast(ids).join(est, "category_id", "left")
             .select("category_id", F.coalesce(F.col("_est"), F.lit(0)).cast("double").alias("n_persons_est")))
 

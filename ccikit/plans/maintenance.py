@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.catalog import Catalog, default_catalog
 from ..operators import scoring, versions
 from ..operators.scoring import MASK, SCORE
+from ..functions.local import local_frame
 from ..sources import merge
 from ..sources.readers import ClinicalTables
 
@@ -95,10 +96,10 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, target: str, lo
         step = pending[i:i + days_per_step]
         batch = deliveries.where(load_date.isin(*step))
         merge.merge_keyed(spark, target, batch, "condition_occurrence_id", latest_per_id)
-        log = spark.createDataFrame([(d,) for d in step], "load_date date")
+        log = local_frame(spark, [(d,) for d in step], "load_date date")
         log.write.mode("append").format("parquet").saveAsTable(log_table)
     if not merge.table_exists(spark, target):
-        empty = spark.createDataFrame([], deliveries.schema)
+        empty = deliveries.where(F.lit(False))
         merge.create_keyed_table(empty, target, "condition_occurrence_id")
     return spark.table(target).drop(merge.BUCKET)
 

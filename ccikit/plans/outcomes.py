@@ -19,6 +19,7 @@ from ..functions.catalog import default_catalog
 from ..operators import scoring
 from ..operators.eligibility import START
 from ..operators.scoring import MASK, SCORE
+from ..functions.local import local_frame
 from ..sources.readers import ClinicalTables
 from . import reference
 
@@ -61,7 +62,7 @@ def mortality_by_score(spark: SparkSession, data_dir: str, index_date=dt.date(20
     c = cohort(spark, data_dir, index_date)
     per_band = c.groupBy(_band(F.col(SCORE)).alias("band")).agg(
         F.count("*").alias("n_persons"), F.sum(F.col("died").cast("bigint")).alias("n_died"))
-    bands = spark.createDataFrame([(b[0],) for b in BANDS], "band string")
+    bands = local_frame(spark, [(b[0],) for b in BANDS], "band string")
     out = F.broadcast(bands).join(per_band, "band", "left")
     n = F.coalesce(F.col("n_persons"), F.lit(0)).cast("bigint")
     d = F.coalesce(F.col("n_died"), F.lit(0)).cast("bigint")
@@ -137,7 +138,7 @@ def mortality_weight_refit(spark: SparkSession, data_dir: str, index_date=dt.dat
                      integer_weight(oratio)))
     schema = ("category_id int, category string, weight_1987 int, n_persons bigint, n_died bigint, "
               "coefficient double, odds_ratio double, refit_weight int")
-    return spark.createDataFrame(rows, schema)
+    return local_frame(spark, rows, schema)
 
 
 # ---------------------------------------------------------------------------------------
