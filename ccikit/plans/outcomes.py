@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from ..operators import scoring
 from ..operators.eligibility import START
 from ..operators.scoring import MASK, SCORE
 from ..functions.local import local_frame
+from ..sources import sinks
 from ..sources.readers import ClinicalTables
 from . import reference
 
@@ -104,7 +106,7 @@ def integer_weight(odds_ratio: float) -> int:
 
 
 def mortality_weight_refit(spark: SparkSession, data_dir: str, index_date=dt.date(2024, 1, 1),
-                           reg_param: float = 0.01) -> DataFrame:
+                           reg_param: float = 1e-4) -> DataFrame:
     """Refit integer category weights from one-year mortality.
 
     A logistic regression of death on the 17 category indicators (Spark ML, one
@@ -120,6 +122,11 @@ def mortality_weight_refit(spark: SparkSession, data_dir: str, index_date=dt.dat
     ids = cat.category_ids
     feats = c.select(F.col("died").cast("double").alias("label"),
                      *[scoring.has_category(F.col(MASK), cat, cid).cast("double").alias(f"c{cid}") for cid in ids])
+    # The optimiser passes over the features many times: write them once to the shared
+    # checkpoint folder so each pass (and a lost executor) rereads files, not the lineage.
+    path = sinks.scratch_dir(spark, f"mortality_weight_refit/{uuid.uuid4().hex}")
+    feats.write.parquet(path)
+    feats = spark.read.parquet(path)
     counts = feats.agg(*[F.sum(f"c{cid}").alias(f"n{cid}") for cid in ids],
                        *[F.sum(F.col(f"c{cid}") * F.col("label")).alias(f"d{cid}") for cid in ids],
                        F.count("*").alias("_n"), F.sum("label").alias("_died")).collect()[0]
