@@ -8,6 +8,7 @@ caller-supplied catalogues.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -202,8 +203,8 @@ class Catalog:
 
     # -- DataFrames -----------------------------------------------------------------
     def pairs_frame(self, spark: SparkSession) -> DataFrame:
-        from .local import local_frame
-        return local_frame(spark, self.pairs(), PAIRS_DDL)
+        """The long form as a local relation; built once per session and catalogue."""
+        return _pairs_frame(spark, self)
 
     def categories_frame(self, spark: SparkSession) -> DataFrame:
         rows = [
@@ -214,6 +215,12 @@ class Catalog:
         return local_frame(spark, rows, CATEGORIES_DDL)
 
 
+@functools.lru_cache(maxsize=32)
+def _pairs_frame(spark: SparkSession, catalog: "Catalog") -> DataFrame:
+    from .local import local_frame
+    return local_frame(spark, catalog.pairs(), PAIRS_DDL)
+
+
 PAIRS_DDL = "category_id int, category string, weight int, prefix string, prefix_len int"
 CATEGORIES_DDL = "category_id int, category string, weight int, prefixes array<string>"
 

@@ -58,6 +58,34 @@ def match_categories(df: DataFrame, catalog: Catalog | None = None, profile: str
     return out
 
 
+def match_profiles(df: DataFrame, profiles, catalog: Catalog | None = None, code_col: str = CODE,
+                   vocab_col: str = VOCAB) -> DataFrame:
+    """Matches under several profiles from one pass over ``df``, tagged with ``_profile``.
+
+    Each row's keys for every profile go through a single generator and hash
+    join, so comparing profiles never reads the diagnoses twice. ``_profile``
+    is the position of the profile in ``profiles``; each profile's guard applies.
+    """
+    profs = [get_profile(p) for p in profiles]
+    spark = df.sparkSession
+    raw, vocab = F.col(code_col), F.col(vocab_col)
+    src = df.withColumn("_code", codes.strip_dots(raw))
+    code = F.col("_code")
+    entries = []
+    for i, prof in enumerate(profs):
+        keep = codes.row_guard(raw, vocab, prof, code)
+        for key in codes.match_keys(raw, prof, code):
+            entries.append(F.struct(F.lit(i).alias("_profile"), F.when(keep, key).alias("_key")))
+    keyed = (src.select("*", F.inline(F.array(*entries))).where(F.col("_key").isNotNull()).drop("_code"))
+    side = catalog_side(spark, catalog)
+    out = keyed.join(side, keyed["_key"] == side["prefix"], "inner").drop("_key")
+    guard = None
+    for i, prof in enumerate(profs):
+        g = F.when(F.col("_profile") == i, codes.match_guard(F.col("prefix"), vocab, prof))
+        guard = g if guard is None else F.coalesce(guard, g)
+    return out.where(guard)
+
+
 def filter_comorbid_codes(df: DataFrame, catalog: Catalog | None = None, code_col: str = CODE) -> DataFrame:
     """Rows with at least one default key equal to a catalogue prefix of its length, once each."""
     cat = catalog or default_catalog()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.catalog import Catalog, default_catalog
 from ..functions.codes import DEFAULT, SQL
-from ..operators import eligibility, scoring, versions
+from ..operators import eligibility, matching, scoring, versions
 from ..operators.scoring import MASK, SCORE
 from ..sources import sinks
 from ..sources.readers import ClinicalTables
@@ -197,14 +197,14 @@ def cci_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons whose lifetime score differs between the default and the SQL profile.
 
-    Both profiles come from one scan: each matched row is tagged by the profile
-    that produced it, and one aggregation builds both states.
+    Both profiles come from one scan: each key is tagged by the profile that
+    produced it, one hash join matches them all, and one aggregation builds both
+    states.
     """
     cat = default_catalog()
     t = _tables(spark, data_dir)
     conditions, persons = t.conditions(), t.persons()
-    tagged = (scoring.matched_rows(conditions, cat, DEFAULT).withColumn("_profile", F.lit(0))
-              .unionByName(scoring.matched_rows(conditions, cat, SQL).withColumn("_profile", F.lit(1))))
+    tagged = matching.match_profiles(eligibility.candidate_rows(conditions), [DEFAULT, SQL], cat)
     keys = ["person_id", "_profile"]
     masks = scoring.masks_after_birth(scoring.latest_dates(tagged, cat, keys), persons, cat, keys)
     s = scoring.scores(masks, cat, keys)

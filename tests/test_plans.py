@@ -56,3 +56,8 @@ def test_lifetime_shuffles_diagnoses_once(spark, sf001):
     # One exchange for the diagnoses' per-person state and one for the birth dates.
     assert final.count("Exchange hashpartitioning") <= 2
     assert "partial_max" in final
+
+
+def test_profile_comparison_scans_once(spark, sf001):
+    plan = plan_of(scores.profile_differences(spark, sf001))
+    assert plan.count("condition_occurrence.parquet") == 1
