@@ -8,15 +8,16 @@ combination of categories rather than once per person.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.catalog import Catalog, default_catalog
+from ..functions.local import local_frame
 from ..operators import eligibility, matching, scoring
 from ..operators.scoring import MASK, SCORE
-from ..functions.local import local_frame
 from ..sources.readers import ClinicalTables
 from . import reference
 
@@ -203,3 +204,50 @@ SELECT care_site_id, COUNT(*) AS n_persons, AVG(comorbidity_score) AS mean_score
        CAST(MAX(comorbidity_score) AS BIGINT) AS max_score
 FROM zf GROUP BY care_site_id
 """
+
+
+# Age points of the combined age-comorbidity index: (lowest age in years, points).
+AGE_POINTS = ((50, 1), (60, 2), (70, 3), (80, 4))
+
+
+def cci_age_adjusted(spark: SparkSession, data_dir: str, reference_date=dt.date(2025, 1, 1)) -> DataFrame:
+    """Lifetime index plus age points at a reference date, for every person with a known birth.
+
+    Age is in completed years from the earliest birth date; 50-59 adds 1 point, 60-69 adds 2,
+    70-79 adds 3, 80 and over adds 4. Persons without a matching diagnosis score 0 before the
+    age points.
+    """
+    t = ClinicalTables(spark, data_dir)
+    persons = t.persons()
+    scores = scoring.lifetime_scores(t.conditions(), persons)
+    births = eligibility.birth_dates(persons)
+    ref = F.lit(reference_date)
+    before_birthday = ((F.month(ref) < F.month("birth_date"))
+                       | ((F.month(ref) == F.month("birth_date")) & (F.dayofmonth(ref) < F.dayofmonth("birth_date"))))
+    age = (F.year(ref) - F.year("birth_date") - F.when(before_birthday, 1).otherwise(0)).cast("int")
+    points = F.lit(0)
+    for low, pts in AGE_POINTS:
+        points = F.when(F.col("age_years") >= low, F.lit(pts)).otherwise(points)
+    out = (births.join(scores, "person_id", "left")
+           .select("person_id", F.coalesce(F.col(SCORE), F.lit(0).cast("bigint")).alias(SCORE),
+                   age.alias("age_years"))
+           .withColumn("age_points", points.cast("int")))
+    return out.withColumn("combined_score", (F.col(SCORE) + F.col("age_points")).cast("bigint"))
+
+
+AGE_ADJUSTED_SQL = reference.default_chain() + """
+, ages AS (
+  SELECT person_id, birth_date,
+         CAST(year(DATE '2025-01-01') - year(birth_date)
+              - CASE WHEN month(DATE '2025-01-01') < month(birth_date)
+                       OR (month(DATE '2025-01-01') = month(birth_date)
+                           AND day(DATE '2025-01-01') < day(birth_date)) THEN 1 ELSE 0 END AS INTEGER) AS age_years
+  FROM births)
+SELECT a.person_id, CAST(COALESCE(l.comorbidity_score, 0) AS BIGINT) AS comorbidity_score, a.age_years,
+       CAST(CASE WHEN a.age_years >= 80 THEN 4 WHEN a.age_years >= 70 THEN 3 WHEN a.age_years >= 60 THEN 2
+                 WHEN a.age_years >= 50 THEN 1 ELSE 0 END AS INTEGER) AS age_points,
+       CAST(COALESCE(l.comorbidity_score, 0)
+            + CASE WHEN a.age_years >= 80 THEN 4 WHEN a.age_years >= 70 THEN 3 WHEN a.age_years >= 60 THEN 2
+                   WHEN a.age_years >= 50 THEN 1 ELSE 0 END AS BIGINT) AS combined_score
+FROM ages a LEFT JOIN lifetime l ON l.person_id = a.person_id
+"""

@@ -63,6 +63,7 @@ CASES = {
     "top_persons": (cohorts.cci_top_persons, cohorts.TOP_PERSONS_SQL),
     "gender_age": (cohorts.cci_by_gender_age, cohorts.GENDER_AGE_SCORES_SQL),
     "care_site": (cohorts.cci_by_care_site, cohorts.CARE_SITE_SCORES_SQL),
+    "age_adjusted": (cohorts.cci_age_adjusted, cohorts.AGE_ADJUSTED_SQL),
     "yearly": (temporal.cci_yearly, temporal.YEARLY_SCORES_SQL),
     "cumulative": (temporal.cci_cumulative_by_year, temporal.CUMULATIVE_SCORES_SQL),
     "visit_lookback": (temporal.cci_visit_lookback, temporal.VISIT_LOOKBACK_SCORES_SQL),
