@@ -137,12 +137,12 @@ def read_jdbc(spark: SparkSession, url: str, *, table: str | None = None, query:
     reader = spark.read.format("jdbc").option("url", url).options(**opts)
     if partition_column and num_partitions and num_partitions > 1:
         if lower_bound is None or upper_bound is None:
-            # Quote the column as the database's dialect does when Spark creates tables.
-            quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(partition_column)
+            # One MIN/MAX aggregate, pushed down to the database when its dialect allows it;
+            # otherwise Spark reads just this column to compute it.
             bounds = (
                 spark.read.format("jdbc").option("url", url).options(**opts)
-                .option("query", f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {source}")
-                .load().collect()[0]
+                .option("dbtable", source).option("pushDownAggregate", "true").load()
+                .agg(F.min(partition_column), F.max(partition_column)).first()
             )
             lower_bound = int(bounds[0]) if bounds[0] is not None else 0
             upper_bound = int(bounds[1]) + 1 if bounds[1] is not None else 1
