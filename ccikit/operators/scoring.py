@@ -142,6 +142,15 @@ def sum_weights(weighted: DataFrame) -> DataFrame:
     return weighted.groupBy("person_id").agg(F.sum("weight").cast("bigint").alias(SCORE))
 
 
+def person_code_lists(matches: DataFrame) -> DataFrame:
+    """(person_id, prefixes): each person's matched prefixes, distinct and sorted.
+
+    A list holds at most the catalogue's prefixes, so its size is bounded by the
+    catalogue, not by how many rows a person has.
+    """
+    return matches.groupBy("person_id").agg(F.sort_array(F.collect_set("prefix")).alias("prefixes"))
+
+
 def score_code_lists(prefixes: Column, catalog: Catalog | None = None) -> Column:
     """Score of an array of matched prefixes: the weight of each category it overlaps."""
     cat = catalog or default_catalog()

@@ -19,6 +19,7 @@ from ..operators import eligibility, matching, scoring, versions
 from ..operators.scoring import MASK, SCORE
 from ..sources import sinks
 from ..sources.readers import ClinicalTables
+from ..sources.schemas import SCORE_SCHEMA
 from . import reference
 
 REFERENCE_WINDOW = (dt.date(2015, 1, 3), dt.date(2016, 1, 3))
@@ -177,7 +178,7 @@ def with_codes(conditions: DataFrame, persons: DataFrame, catalog: Catalog | Non
     state = m.groupBy("person_id", "prefix").agg(F.max(eligibility.START).alias("_last"))
     births = eligibility.birth_dates(persons)
     kept = state.join(births, "person_id").where(F.col("_last") >= F.col("birth_date"))
-    lists = kept.groupBy("person_id").agg(F.sort_array(F.collect_set("prefix")).alias("prefixes"))
+    lists = scoring.person_code_lists(kept)
     return lists.select("person_id", "prefixes", scoring.score_code_lists(F.col("prefixes"), cat).alias(SCORE))
 
 
@@ -219,7 +220,6 @@ def cci_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Lifetime scores written as comma-separated files with a header; returns them read back."""
     out = output_dir or sinks.scratch_dir(spark, "cci_csv_export")
     sinks.write_csv(lifetime(spark, data_dir), out)
-    from ..sources.schemas import SCORE_SCHEMA
     return sinks.read_csv(spark, out, SCORE_SCHEMA)
 
 

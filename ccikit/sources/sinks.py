@@ -52,7 +52,13 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     The location comes from ``spark.checkpoint.dir``, falling back to the warehouse
     folder, so on a cluster it always names shared storage.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            # Sessions without a local SparkContext (Spark Connect) expose only the conf.
+            base = None
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{str(base).rstrip('/')}/{name}"
