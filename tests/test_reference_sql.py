@@ -149,3 +149,20 @@ def test_onset_reference_matches_batch_equivalent(spark, sf001):
     got = streams.onset_counts(firsts).toPandas()
     want = run_reference(sf001, streams.ONSET_COUNTS_SQL)
     assert rows_of(got) == rows_of(want)
+
+
+# The core jobs again on the small copy with nulls, repeated rows and repeated keys.
+ODD_CASES = ["lifetime", "sql_profile", "date_window", "with_codes", "zero_filled", "profile_differences",
+             "classify", "match", "canonical", "distinct_diagnoses", "guard", "onsets", "quarantine",
+             "visit_lookback", "observation_period", "change_log", "latest_versions", "duplicates",
+             "outside_observation", "monthly_volumes", "mortality", "age_adjusted"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_reference_on_odd_rows(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
+    job, sql = CASES[name]
+    got = job(spark, odd).toPandas()
+    want = run_reference(odd, sql)
+    assert list(got.columns) == list(want.columns)
+    assert rows_of(got) == rows_of(want)
