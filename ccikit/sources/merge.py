@@ -63,8 +63,20 @@ def merge_keyed(spark: SparkSession, name: str, updates: DataFrame, key: str,
     stage = f"{name}__merge_stage"
     spark.sql(f"DROP TABLE IF EXISTS {stage}")
     merged.write.format("parquet").saveAsTable(stage)
-    (spark.table(stage).select(*cols, BUCKET).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").insertInto(name))
+    staged = spark.table(stage).select(*cols, BUCKET)
+    if not staged.isEmpty():
+        # insertInto honours only the session's overwrite mode: switch it to dynamic so that
+        # just the buckets present in the stage are replaced, then restore it.
+        key_conf = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(key_conf, None)
+        spark.conf.set(key_conf, "dynamic")
+        try:
+            staged.write.mode("overwrite").insertInto(name)
+        finally:
+            if before is None:
+                spark.conf.unset(key_conf)
+            else:
+                spark.conf.set(key_conf, before)
     spark.sql(f"DROP TABLE IF EXISTS {stage}")
     spark.catalog.refreshTable(name)
     return spark.table(name).drop(BUCKET)

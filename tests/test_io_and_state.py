@@ -141,3 +141,19 @@ def test_onset_stream_counts_late_rows(spark, sf001):
     n_late = rows.where(~F.coalesce(F.col("etl_loaded_at") <= deadline, F.lit(False))).count()
     assert streams.late_rows(spark, late).first()[0] == n_late
     assert streams.onset_counts(spark.table(table)).count() > 0
+
+
+def test_merge_replaces_only_touched_buckets(spark):
+    # Made-up keyed rows: a large table, then a one-row merge that touches a single bucket.
+    name = f"keyed_{uuid.uuid4().hex[:8]}"
+    base = spark.range(1000).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+
+    def combine(rows):
+        return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+    merge.create_keyed_table(base, name, "k", n_buckets=16)
+    merge.merge_keyed(spark, name, spark.range(1).select(F.lit(5).cast("bigint").alias("k"), F.lit(9).alias("v")),
+                      "k", combine)
+    merge.merge_keyed(spark, name, spark.range(0).select(F.col("id").alias("k"), F.lit(0).alias("v")), "k", combine)
+    got = {r["k"]: r["v"] for r in spark.table(name).collect()}
+    assert len(got) == 1000 and got[5] == 9 and sum(got.values()) == 999 + 9
