@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # The 17 categories of Quan et al. (2005) with the Charlson et al. (1987) weights.
-# Ids follow the SQL numbering. Each code list is written as published: ICD-9-CM
+# Ids 1 to 17 in the usual order. Each code list is written as published: ICD-9-CM
 # and ICD-10-CM prefixes without dots, and "a-b" is an inclusive range at fixed
 # width ("042-044" is 042, 043, 044).
 CATEGORY_DEFINITIONS: tuple[tuple[int, str, int, str], ...] = (
@@ -58,7 +58,7 @@ CATEGORY_DEFINITIONS: tuple[tuple[int, str, int, str], ...] = (
 # rule drops a match on one of them when the row is labelled exactly ICD10CM.
 GUARDED_PREFIXES: tuple[str, ...] = ("V434", "V427", "V420", "V451", "V56")
 
-# The SQL program's form of the same guard: code prefixes it tests, including its
+# The ``sql`` profile's form of the same guard: code prefixes it tests, including its
 # "V4276" spelling, applied when the label is ICD10CM or missing.
 SQL_GUARDED_PREFIXES: tuple[str, ...] = ("V434", "V4276", "V420", "V451", "V56")
 
@@ -191,7 +191,7 @@ class Catalog:
         return dict(sorted(result.items()))
 
     def dual_categories(self) -> list[tuple[str, int]]:
-        """(prefix, extra category) rows the SQL program adds after a first match.
+        """(prefix, extra category) rows the ``sql`` profile adds after a first match.
 
         A code starting with an overlapping prefix is classified to its lowest
         category; each other category of that prefix becomes an extra row.

@@ -1,6 +1,6 @@
 """Column expressions that turn raw diagnosis codes into catalogue lookup keys.
 
-Two profiles exist because the published programs disagree on a few inputs:
+The index is computed under one of two profiles, which differ only on a few edge inputs:
 
 * ``default`` cuts the three-character key from the raw value, but gives every
   code starting with ``4373`` the key ``437`` as well; it drops a match on one of

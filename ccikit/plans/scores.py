@@ -99,7 +99,7 @@ def cci_date_window(spark: SparkSession, data_dir: str, start=REFERENCE_WINDOW[0
 
 
 def cci_sql_profile(spark: SparkSession, data_dir: str, table: str | None = "cci") -> DataFrame:
-    """Lifetime index with the SQL program's edge behaviour, stored as table ``table``."""
+    """Lifetime index under the ``sql`` profile, stored as table ``table``."""
     df = lifetime(spark, data_dir, profile=SQL)
     return sinks.write_table(df, table) if table else df
 

@@ -110,7 +110,7 @@ def category_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct classified eligible rows, as the SQL program keeps them before expansion.
+    """Distinct classified eligible rows: the ``sql`` profile's deduplication before expansion.
 
     Rows are classified and deduplicated before the birth test, which then runs
     on the (usually much smaller) distinct rows.

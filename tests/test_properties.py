@@ -1,4 +1,4 @@
-"""Laws the jobs must obey, and agreement between the reference programs' formulations."""
+"""Laws the jobs must obey, and agreement between alternative formulations of the same index."""
 
 from __future__ import annotations
 
