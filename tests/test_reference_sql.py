@@ -155,7 +155,9 @@ def test_onset_reference_matches_batch_equivalent(spark, sf001):
 ODD_CASES = ["lifetime", "sql_profile", "date_window", "with_codes", "zero_filled", "profile_differences",
              "classify", "match", "canonical", "distinct_diagnoses", "guard", "onsets", "quarantine",
              "visit_lookback", "observation_period", "change_log", "latest_versions", "duplicates",
-             "outside_observation", "monthly_volumes", "mortality", "age_adjusted"]
+             "outside_observation", "monthly_volumes", "mortality", "age_adjusted", "catalog_coverage",
+             "cooccurrence", "prevalence", "top_persons", "cumulative", "window_change", "by_code_system",
+             "cdc_merge"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
