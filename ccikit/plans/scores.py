@@ -85,30 +85,34 @@ def lifetime(spark: SparkSession, data_dir: str, catalog: Catalog | None = None,
     return scoring.lifetime_scores(t.conditions(), t.persons(), catalog, profile, start=start, end=end)
 
 
+def _store(df: DataFrame, table: str | None) -> DataFrame:
+    """Store scores bucketed by person_id, so later joins on the person key need no shuffle."""
+    if not table:
+        return df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sinks.write_table(df, table, bucket_by=(n, "person_id"))
+
+
 def cci_lifetime(spark: SparkSession, data_dir: str, table: str | None = "cci") -> DataFrame:
     """Lifetime index per person (default profile), stored as the score table ``table``."""
-    df = lifetime(spark, data_dir)
-    return sinks.write_table(df, table) if table else df
+    return _store(lifetime(spark, data_dir), table)
 
 
 def cci_date_window(spark: SparkSession, data_dir: str, start=REFERENCE_WINDOW[0], end=REFERENCE_WINDOW[1],
                     table: str | None = "cci_window") -> DataFrame:
     """Index over one global window of start dates, [start, end)."""
-    df = lifetime(spark, data_dir, start=start, end=end)
-    return sinks.write_table(df, table) if table else df
+    return _store(lifetime(spark, data_dir, start=start, end=end), table)
 
 
 def cci_sql_profile(spark: SparkSession, data_dir: str, table: str | None = "cci") -> DataFrame:
     """Lifetime index under the ``sql`` profile, stored as table ``table``."""
-    df = lifetime(spark, data_dir, profile=SQL)
-    return sinks.write_table(df, table) if table else df
+    return _store(lifetime(spark, data_dir, profile=SQL), table)
 
 
 def cci_sql_profile_window(spark: SparkSession, data_dir: str, start=REFERENCE_WINDOW[0],
                            end=REFERENCE_WINDOW[1], table: str | None = "cci") -> DataFrame:
     """SQL-profile index with the optional global window switched on."""
-    df = lifetime(spark, data_dir, profile=SQL, start=start, end=end)
-    return sinks.write_table(df, table) if table else df
+    return _store(lifetime(spark, data_dir, profile=SQL, start=start, end=end), table)
 
 
 def cci_custom_weights(spark: SparkSession, data_dir: str, weights: Mapping[int, int] | None = None) -> DataFrame:

@@ -61,3 +61,16 @@ def test_lifetime_shuffles_diagnoses_once(spark, sf001):
 def test_profile_comparison_scans_once(spark, sf001):
     plan = plan_of(scores.profile_differences(spark, sf001))
     assert plan.count("condition_occurrence.parquet") == 1
+
+
+def test_stored_scores_join_without_shuffle(spark, sf001):
+    import uuid
+    name = f"cci_{uuid.uuid4().hex[:8]}"
+    scores.cci_lifetime(spark, sf001, table=name).count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        other = spark.table(name).withColumnRenamed("comorbidity_score", "again")
+        plan = plan_of(spark.table(name).join(other, "person_id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
