@@ -102,3 +102,17 @@ def test_person_window(person_tables, profile):
     conds, persons = person_tables
     got = scoring.lifetime_scores(conds, persons, profile=profile, start=dt.date(2015, 1, 3), end=dt.date(2016, 1, 3))
     assert as_dict(got) == WINDOW
+
+
+# Lowest category under the sql profile, 0 when none; the guard plays no part here.
+CLASSIFIED = {"I21.4": 1, "I5022": 2, "404.03": 2, "404.02": 13, "404.01": 2, "437.3": 3, "437.1": 4,
+              "4.373": 3, "V42.7XXA": 9, "362.34": 4, "362.341": 0, "42.8": 2, "294.1": 0, "C44.91": 0,
+              "I25": 0, "i21.4": 0, " I21.4": 0, "": 0, None: 0}
+
+
+def test_classification_of_single_codes(spark):
+    from ccikit.operators import matching
+    rows = [(i, 32840, DEFAULT_START, None, code, "ICD10CM") for i, code in enumerate(CLASSIFIED)]
+    got = matching.classify_diagnoses(conditions_frame(spark, rows)).select("person_id", "category_id").collect()
+    codes = list(CLASSIFIED)
+    assert {codes[r["person_id"]]: r["category_id"] for r in got} == CLASSIFIED
