@@ -73,14 +73,18 @@ def lookback_masks(days: DataFrame, anchors: DataFrame, lookback_days: int,
     return marked.select("person_id", F.date_from_unix_date("_d").alias("anchor_date"), mask.alias(MASK))
 
 
-def cci_visit_lookback(spark: SparkSession, data_dir: str, lookback_days: int = 365,
-                       visit_concepts=INPATIENT_VISITS) -> DataFrame:
-    """Index as of each inpatient admission, from diagnoses in the preceding ``lookback_days``."""
+def visit_lookback_scores(spark: SparkSession, data_dir: str, lookback_days: int = 365,
+                          visit_concepts=INPATIENT_VISITS) -> DataFrame:
+    """(visit_occurrence_id, person_id, visit_concept_id, visit_start_date, comorbidity_score).
+
+    ``visit_concepts=None`` scores visits of every type.
+    """
     cat = default_catalog()
     t = ClinicalTables(spark, data_dir)
-    visits = (t.read("visit_occurrence", ["visit_occurrence_id", "person_id", "visit_concept_id", "visit_start_date"])
-              .where(F.col("visit_concept_id").isin(*visit_concepts))
-              .dropDuplicates(["visit_occurrence_id"]))
+    visits = t.read("visit_occurrence", ["visit_occurrence_id", "person_id", "visit_concept_id", "visit_start_date"])
+    if visit_concepts is not None:
+        visits = visits.where(F.col("visit_concept_id").isin(*visit_concepts))
+    visits = visits.dropDuplicates(["visit_occurrence_id"])
     anchors = visits.select("person_id", F.col("visit_start_date").alias("anchor_date")).distinct()
     days = scoring.day_masks(t.conditions(), t.persons(), cat)
     masks = lookback_masks(days, anchors, lookback_days, cat)
@@ -88,10 +92,33 @@ def cci_visit_lookback(spark: SparkSession, data_dir: str, lookback_days: int =
     cond = ((visits["person_id"].eqNullSafe(scored["person_id"]))
             & (visits["visit_start_date"] == scored["anchor_date"]))
     joined = visits.join(scored, cond, "left")
-    return joined.select("visit_occurrence_id", visits["person_id"], "visit_start_date",
+    return joined.select("visit_occurrence_id", visits["person_id"], "visit_concept_id", "visit_start_date",
                          F.coalesce(F.col(SCORE), F.lit(0).cast("bigint")).alias(SCORE))
 
 
+def cci_visit_lookback(spark: SparkSession, data_dir: str, lookback_days: int = 365,
+                       visit_concepts=INPATIENT_VISITS) -> DataFrame:
+    """Index as of each inpatient admission, from diagnoses in the preceding ``lookback_days``."""
+    return visit_lookback_scores(spark, data_dir, lookback_days, visit_concepts).drop("visit_concept_id")
+
+
+def cci_by_visit_type(spark: SparkSession, data_dir: str, lookback_days: int = 365) -> DataFrame:
+    """Per visit type, how comorbid the patients are at their visits.
+
+    Every distinct visit gets the index from diagnoses in the ``lookback_days``
+    up to its start date; per visit_concept_id: visits, mean index and the shares
+    of visits with an index of at least 1, 3 and 5.
+    """
+    v = visit_lookback_scores(spark, data_dir, lookback_days, visit_concepts=None)
+    s = F.col(SCORE)
+
+    def share(threshold: int):
+        return F.avg(F.when(s >= threshold, 1.0).otherwise(0.0)).alias(f"share_{threshold}_plus")
+
+    return v.groupBy("visit_concept_id").agg(F.count("*").alias("n_visits"), F.avg(s).alias("mean_score"),
+                                             share(1), share(3), share(5))
+
+
 def period_masks(days: DataFrame, periods: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     """For each distinct (person_id, start, end), the categories recorded within [start, end].
 
@@ -249,3 +276,19 @@ SELECT x.person_id, x.d AS load_date, CAST(SUM(f.weight) AS BIGINT) AS comorbidi
 FROM dates x JOIN firsts f ON f.person_id = x.person_id AND f.d <= x.d
 GROUP BY x.person_id, x.d
 """
+
+VISIT_TYPE_SCORES_SQL = reference.default_chain() + """
+, visits AS (SELECT DISTINCT visit_occurrence_id, person_id, visit_concept_id, visit_start_date
+             FROM visit_occurrence),
+hits AS (SELECT DISTINCT v.visit_occurrence_id, g.category_id, g.weight
+         FROM visits v JOIN guarded g ON g.person_id = v.person_id
+          AND g.condition_start_date BETWEEN v.visit_start_date - 365 AND v.visit_start_date),
+scored AS (SELECT v.visit_occurrence_id, v.visit_concept_id, COALESCE(SUM(h.weight), 0) AS s
+           FROM visits v LEFT JOIN hits h ON h.visit_occurrence_id = v.visit_occurrence_id
+           GROUP BY v.visit_occurrence_id, v.visit_concept_id)
+SELECT visit_concept_id, COUNT(*) AS n_visits, AVG(s) AS mean_score,
+       AVG(CASE WHEN s >= 1 THEN 1.0 ELSE 0.0 END) AS share_1_plus,
+       AVG(CASE WHEN s >= 3 THEN 1.0 ELSE 0.0 END) AS share_3_plus,
+       AVG(CASE WHEN s >= 5 THEN 1.0 ELSE 0.0 END) AS share_5_plus
+FROM scored GROUP BY visit_concept_id
+"""

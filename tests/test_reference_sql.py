@@ -67,6 +67,7 @@ CASES = {
     "yearly": (temporal.cci_yearly, temporal.YEARLY_SCORES_SQL),
     "cumulative": (temporal.cci_cumulative_by_year, temporal.CUMULATIVE_SCORES_SQL),
     "visit_lookback": (temporal.cci_visit_lookback, temporal.VISIT_LOOKBACK_SCORES_SQL),
+    "visit_type": (temporal.cci_by_visit_type, temporal.VISIT_TYPE_SCORES_SQL),
     "observation_period": (temporal.cci_observation_period, temporal.OBSERVATION_PERIOD_SCORES_SQL),
     "window_change": (temporal.cci_window_change, temporal.WINDOW_CHANGE_SQL),
     "change_log": (temporal.cci_change_log, temporal.CHANGE_LOG_SQL),
@@ -157,7 +158,7 @@ ODD_CASES = ["lifetime", "sql_profile", "date_window", "with_codes", "zero_fille
              "visit_lookback", "observation_period", "change_log", "latest_versions", "duplicates",
              "outside_observation", "monthly_volumes", "mortality", "age_adjusted", "catalog_coverage",
              "cooccurrence", "prevalence", "top_persons", "cumulative", "window_change", "by_code_system",
-             "cdc_merge"]
+             "cdc_merge", "visit_type"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
