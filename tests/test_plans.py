@@ -19,7 +19,8 @@ LAZY_JOBS = [
     temporal.cci_observation_period, temporal.cci_window_change, temporal.cci_change_log,
     outcomes.mortality_by_score, outcomes.cci_concordance, feed.unmatched_code_top,
     feed.outside_observation_report, feed.diagnosis_volume_monthly, feed.duplicate_diagnosis_report,
-    feed.visit_reference_check, feed.condition_latest_version,
+    feed.visit_reference_check, feed.condition_latest_version, temporal.cci_by_visit_type,
+    cohorts.cci_age_adjusted,
 ]
 
 
