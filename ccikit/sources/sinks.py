@@ -47,18 +47,12 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A folder for intermediate tables, under the session's shared checkpoint location.
+    """A folder for intermediate tables, under the session's ``spark.checkpoint.dir``.
 
-    The location comes from ``spark.checkpoint.dir``, falling back to the warehouse
-    folder, so on a cluster it always names shared storage.
+    That setting names storage every executor reads. Without it there is no folder that is
+    sure to be shared, so an error says what to set.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        try:
-            base = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            # Sessions without a local SparkContext (Spark Connect) expose only the conf.
-            base = None
-    if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return f"{str(base).rstrip('/')}/{name}"
