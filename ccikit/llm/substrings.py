@@ -203,7 +203,7 @@ def _compare_surroundings(shard: pa.Table, length: int) -> pa.Table:
         place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         inside = place < size[part][owner]
         symbols = np.where(inside, text[np.minimum(at[part][owner] + place, len(text) - 1)].astype(np.int64) + 1, 0)
-        suffixes = suffix_array(symbols)
+        suffixes = suffix_array(symbols, length)
         equal = permuted_prefixes(symbols, suffixes, length)[suffixes] >= length
         owners = doc[part][owner[suffixes]]
         again = suffixes[owners > _first_of(np.cumsum(~equal), owners)]

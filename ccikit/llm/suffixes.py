@@ -5,12 +5,12 @@ from __future__ import annotations
 import numpy as np
 
 
-def _ranks(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order by ``keys`` (first key first) and each element's rank, equal for equal keys."""
-    order = np.lexsort(keys[::-1])
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by ``keys`` and each element's rank from 1, equal for equal keys."""
+    order = np.argsort(keys)
+    placed = keys[order]
     new = np.ones(len(order), bool)
-    if len(order):
-        new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
+    new[1:] = placed[1:] != placed[:-1]
     ranks = np.empty(len(order), np.int64)
     ranks[order] = np.cumsum(new)
     return order, ranks
@@ -21,12 +21,12 @@ def sort_by_doubling(symbols: np.ndarray, depth: int | None = None) -> np.ndarra
 
     Suits large alphabets and sequences with few long repeats.
     """
-    order, ranks = _ranks(np.asarray(symbols))
+    order, ranks = _ranks(np.asarray(symbols, np.int64))
     length, n = 1, len(order)
     while length < (depth or n) and n and ranks[order[-1]] < n:
-        later = np.zeros(n, np.int64)
-        later[:n - length] = ranks[length:]
-        order, ranks = _ranks(ranks, later)
+        pairs = ranks * (n + 1)
+        pairs[:n - length] += ranks[length:]
+        order, ranks = _ranks(pairs)
         length *= 2
     return order
 
@@ -90,17 +90,18 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, starts: np
     return order
 
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """All suffixes of ``symbols`` (small non-negative integers) in order, by induced sorting.
+def suffix_array(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """All suffixes of ``symbols`` (non-negative integers below 65535) in order, by induced sorting.
 
     Suffixes are classified as smaller or larger than their successor. The leftmost of each
     smaller run are sorted first: inducing once sorts the pieces between them, equal pieces
     get equal names, and the sequence of names is sorted in turn. Inducing again from their
-    final order places every other suffix.
+    final order places every other suffix. With ``depth``, suffixes that agree in so many
+    symbols may stand in any order.
     """
-    text = np.r_[np.asarray(symbols, np.int64) + 1, 0]
+    text = np.r_[np.asarray(symbols, np.int64) + 1, 0].astype(np.uint16)  # short numbers sort in linear time
     n = len(text)
-    step = np.sign(np.diff(text))
+    step = np.sign(np.diff(text.astype(np.int32)))
     change = np.minimum.accumulate(np.where(step != 0, np.arange(n - 1), n - 1)[::-1])[::-1]
     smaller = np.r_[np.r_[step, -1][change] > 0, True]
     first = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
@@ -122,25 +123,28 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
             active = active[equal & (length[a[active]] > k)]
         names = np.zeros(n, np.int64)
         names[pieces] = np.cumsum(np.r_[True, ~same])
-        first = first[sort_by_doubling(names[first])]
+        # A piece advances by two symbols at least.
+        first = first[sort_by_doubling(names[first], depth and depth // 2 + 1)]
     return _induce(text, smaller, first, starts)[1:]
 
 
 def permuted_prefixes(symbols: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
     """For each suffix, in text order, how many symbols it shares with the one sorted before it.
 
-    Counting stops at ``limit``. The first suffix in order shares none.
+    Symbols are below 65535. Counting stops at ``limit``. The first suffix in order shares none.
     """
     n = len(order)
     previous = np.full(n, -1, np.int64)
     previous[order[1:]] = order[:-1]
-    padded = np.r_[np.asarray(symbols, np.int64), np.full(limit, -1)]
+    padded = np.r_[np.asarray(symbols, np.int64), np.full(limit + 4, 65535)].astype("<u2")
+    four = np.ndarray((len(padded) - 3,), "<u8", padded, strides=(2,))  # four symbols from each place on
     shared = np.zeros(n, np.int64)
     active = np.flatnonzero(previous >= 0)
-    for k in range(limit):
-        here, there = active + k, previous[active] + k
-        active = active[(padded[here] == padded[there]) & (padded[here] >= 0)]
+    for k in range(0, limit, 4):
+        unequal = four[active + k] ^ four[previous[active] + k]
+        lowest = unequal & (~unequal + np.uint64(1))
+        shared[active] += np.where(unequal == 0, 4, np.bitwise_count(lowest - np.uint64(1)) // 16)
+        active = active[unequal == 0]
         if not len(active):
             break
-        shared[active] += 1
-    return shared
+    return np.minimum(shared, limit)
