@@ -28,6 +28,7 @@ PACK_BYTES = 2 << 20
 SLICE = 1 << 19
 GROUP_BYTES = 1 << 20
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)  # the first k bytes of a number
 PACK = "pack long, docs array<long>, missing array<boolean>, sizes array<long>, text binary, gaps binary"
 
 
@@ -107,7 +108,9 @@ class Pack(NamedTuple):
             near = _sliding(np.maximum, lowest, reach + 1)[:len(hashes)]
             places = first + np.flatnonzero(near == hashes[:len(near)])
             found.append(places[(places >= start) & (places < start + SLICE)])
-        return np.concatenate(found)
+        places = np.concatenate(found)
+        _, first, last = self.rooms(places, self.keys(places))
+        return places[last - first >= self.length]
 
     def keys(self, places: np.ndarray) -> np.ndarray:
         """The hash of each anchor."""
@@ -115,21 +118,38 @@ class Pack(NamedTuple):
         total = _mix(eight[places], np.uint64(1), 0)
         return _mix(_mix(total, eight[places + 8], 1), four[places + 16].astype(np.uint64), 2)
 
-    def room(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(document, first, last + 1) of the surroundings of each anchor that runs with it can cover."""
+    def rooms(self, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(document, first, last + 1) of the surroundings of each anchor: what its own runs cover.
+
+        A run that also holds a smaller anchor, or an equal one further left, belongs to that one.
+        """
         doc = np.searchsorted(self.starts, places, side="right") - 1
         start = self.starts[doc]
-        return doc, np.maximum(start, places - self.length + GRAM), np.minimum(start + self.sizes[doc], places + self.length)
-
-    def surroundings(self, places: np.ndarray) -> np.ndarray:
-        """A hash of everything that runs with each anchor can cover."""
-        _, first, last = self.room(places)
+        first, last = np.maximum(start, places - self.length + GRAM), np.minimum(start + self.sizes[doc], places + self.length)
+        active, k = np.arange(len(places)), 0
+        while len(active := active[active > k]):
+            k += 1
+            active = active[places[active - k] >= first[active]]
+            stops = keys[active - k] <= keys[active]
+            first[active[stops]] = places[active[stops] - k] + 1
+            active = active[~stops]
+        active, k = np.arange(len(places)), 0
+        while len(active := active[active + k + 1 < len(places)]):
+            k += 1
+            active = active[places[active + k] + GRAM <= last[active]]
+            stops = keys[active + k] < keys[active]
+            last[active[stops]] = places[active[stops] + k] + GRAM - 1
+            active = active[~stops]
+        return doc, first, last
+
+    def surroundings(self, places: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """A hash of the surroundings of each anchor and of where it stands in them."""
         total = _mix((places - first).astype(np.uint64), ((last - places) << 8).astype(np.uint64), 0)
         eight = _words_at(np.r_[self.data, np.zeros(8, np.uint8)], 8)
         for k, at in enumerate(range(GRAM - self.length, self.length, 8)):
-            word = eight[np.maximum(places + at, 0)]
-            spare = at + 8 - self.length
-            total = _mix(total, word << np.uint64(8 * spare) if spare > 0 else word, k)
+            here = places + at
+            inside = _BYTES[np.clip(last - here, 0, 8)] & ~_BYTES[np.clip(first - here, 0, 8)]
+            total = _mix(total, eight[np.maximum(here, 0)] & inside, k)
         return total
 
     def row(self, number: int, places: np.ndarray) -> pa.RecordBatch:
@@ -246,7 +266,9 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in _single_rows(b)):
             own, places = Pack.read(row, length)
-            keys, around, doc = own.keys(places), own.surroundings(places), own.docs[own.room(places)[0]]
+            keys = own.keys(places)
+            doc, first, last = own.rooms(places, keys)
+            around, doc = own.surroundings(places, first, last), own.docs[doc]
             for shard, at in _by_shard(keys, shards):
                 yield pa.record_batch([
                     pa.array([shard]), pa.array([row["pack"]]), pa.array([keys[at].astype(np.uint32).tobytes()], pa.binary()),
@@ -268,8 +290,8 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
             own, places = Pack.read(row, length)
             keys = own.keys(places)
             open_ = verdict_of(row, keys) == 2
-            places, keys = places[open_], keys[open_]
-            doc, first, last = own.room(places)
+            doc, first, last = (x[open_] for x in own.rooms(places, keys))
+            keys = keys[open_]
             for shard, at in _by_shard(keys, shards):
                 size = last[at] - first[at]
                 bytes_at = np.repeat(first[at] - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -288,8 +310,9 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for row in (r for b in batches for r in _single_rows(b)):
             own, places = Pack.read(row, length)
-            again = places[verdict_of(row, own.keys(places)) == 1]
-            _, first, last = own.room(again)
+            keys = own.keys(places)
+            again = verdict_of(row, keys) == 1
+            _, first, last = (x[again] for x in own.rooms(places, keys))
             starts = np.concatenate([np.frombuffer(r, np.int64) for r in row["runs"] or ()] or [np.empty(0, np.int64)])
             change = np.zeros(len(own.data) + 1, np.int32)
             np.add.at(change, np.r_[first, starts], 1)
