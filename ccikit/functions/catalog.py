@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 import hashlib
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -114,7 +114,6 @@ class Catalog:
     """A validated set of categories, each with a weight and distinct prefixes."""
 
     categories: tuple[Category, ...]
-    guarded_prefixes: tuple[str, ...] = field(default=GUARDED_PREFIXES)
 
     def __post_init__(self) -> None:
         validate(self.categories)
@@ -140,7 +139,7 @@ class Catalog:
             Category(c.category_id, c.name, int(weights[c.category_id]), c.prefixes)
             for c in self.categories
         )
-        return Catalog(cats, self.guarded_prefixes)
+        return Catalog(cats)
 
     # -- views ----------------------------------------------------------------------
     @property

@@ -54,8 +54,13 @@ def birth_dates(persons: DataFrame) -> DataFrame:
 
 
 def filter_since_birth(conditions: DataFrame, persons: DataFrame) -> DataFrame:
-    """Rows starting on or after their person's birth date; unknown persons are dropped."""
-    births = birth_dates(persons).withColumnRenamed("person_id", "_bp")
+    """Rows starting on or after their person's birth date; unknown persons are dropped.
+
+    A semi-join never multiplies rows, so persons need no reduction first; both sides are
+    then plain shuffles, and Spark can split a person who holds a large part of all rows.
+    """
+    births = (persons.where(F.col("birth_datetime").isNotNull())
+              .select(F.col("person_id").alias("_bp"), F.to_date("birth_datetime").alias("birth_date")))
     cond = (F.col("person_id") == F.col("_bp")) & (F.col(START) >= F.col("birth_date"))
     return conditions.join(births, cond, "left_semi")
 

@@ -140,26 +140,20 @@ def expand_dual_categories(df: DataFrame, catalog: Catalog | None = None, code_c
     The extra rows come from the catalogue's overlaps: a code starting with an
     overlapping prefix gets one more row per category beyond its first.
     """
-    cat = catalog or default_catalog()
-    dual = cat.dual_categories()
     code = codes.strip_dots(F.col(code_col))
-    extra = None
-    for prefix, cid in dual:
-        branch = F.when(code.startswith(prefix), F.lit(cid))
-        extra = branch if extra is None else F.coalesce(extra, branch)
-    if extra is None:
+    extra = [F.when(code.startswith(prefix), F.lit(cid)) for prefix, cid in (catalog or default_catalog()).dual_categories()]
+    if not extra:
         return df
-    added = (df.withColumn("_extra", extra).where(F.col("_extra").isNotNull())
-               .withColumn("category_id", F.col("_extra")).drop("_extra"))
-    return df.unionByName(added)
+    added = F.filter(F.array(*extra), lambda c: c.isNotNull())
+    return df.withColumn("category_id", F.explode(F.concat(F.array("category_id"), added)))
 
 
 def expand_parent_prefix(df: DataFrame, profile: str | Profile = DEFAULT, distinct: bool = False) -> DataFrame:
     """Appends a parent-prefix row (``437``) for each child-prefix row (``4373``)."""
     prof = get_profile(profile)
-    out = df
-    for child, parent in prof.parent_prefixes:
-        out = out.unionByName(df.where(F.col("prefix") == child).withColumn("prefix", F.lit(parent)))
+    parents = [F.when(F.col("prefix") == child, F.lit(parent)) for child, parent in prof.parent_prefixes]
+    added = F.filter(F.array(*parents), lambda p: p.isNotNull()) if parents else F.array().cast("array<string>")
+    out = df.withColumn("prefix", F.explode(F.concat(F.array("prefix"), added)))
     return out.distinct() if distinct else out
 
 

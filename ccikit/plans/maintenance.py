@@ -9,12 +9,13 @@ order-free, so a replayed or reordered batch leaves the table unchanged.
 from __future__ import annotations
 
 import datetime as dt
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.catalog import Catalog, default_catalog
-from ..functions.local import local_frame
+from ..functions.local import local_frame, sql_literal
 from ..operators import scoring, versions
 from ..operators.scoring import MASK, SCORE
 from ..sources import merge
@@ -57,7 +58,7 @@ def cci_upsert(spark: SparkSession, data_dir: str, cutoff=dt.datetime(2026, 1, 1
     t = ClinicalTables(spark, data_dir)
     rows = t.conditions(extra=["etl_loaded_at"])
     persons = t.persons()
-    before = F.col("etl_loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    before = F.col("etl_loaded_at") < F.expr(sql_literal(cutoff))  # a literal without a time zone
     merge.create_keyed_table(score_state(rows.where(before), persons), table, "person_id")
     merged = upsert_scores(spark, table, rows.where(~before), persons)
     return merged.select("person_id", SCORE)
@@ -72,46 +73,58 @@ CDC_COLUMNS = ("condition_occurrence_id", "person_id", "condition_start_date", "
                "condition_source_concept_vocabulary_id", "etl_loaded_at")
 
 
-def applied_dates(spark: SparkSession, log_table: str) -> set[dt.date]:
+LOG_SCHEMA = "load_date date, last_loaded_at timestamp_ntz, n_rows bigint, digest bigint"
+
+
+def applied_days(spark: SparkSession, log_table: str) -> set[tuple]:
+    """(load date, latest load time, rows, digest of the rows) of every day as it was applied."""
     if not merge.table_exists(spark, log_table):
         return set()
-    return {r[0] for r in spark.table(log_table).select("load_date").distinct().collect()}
+    return {tuple(r) for r in spark.table(log_table).distinct().collect()}
 
 
 def apply_deliveries(spark: SparkSession, deliveries: DataFrame, target: str, log_table: str,
                      days_per_step: int = 366) -> DataFrame:
     """Apply each load day's deliveries to ``target`` keyed by condition_occurrence_id.
 
-    Days already in ``log_table`` are skipped, so a restarted run resumes after
-    the last applied step. Pending days are applied in date order, up to
-    ``days_per_step`` days per merge: latest-wins is order-free, so merging
-    several days at once equals applying them one by one. The list of pending
-    dates (one value per calendar day) is the only thing collected.
+    ``log_table`` records what each day held when it was applied. A day that still holds the
+    same is skipped, so a restarted run resumes after the last applied step; a day to which
+    rows were added since is applied again. Pending days are applied in date order, up to
+    ``days_per_step`` days per merge: latest-wins is order-free, so merging several days at
+    once equals applying them one by one. Only one row per calendar day is collected.
     """
     load_date = F.to_date("etl_loaded_at")
-    done = applied_dates(spark, log_table)
-    days = sorted(r[0] for r in deliveries.select(load_date.alias("d")).distinct().collect() if r[0] is not None)
-    pending = [d for d in days if d not in done]
+    done = applied_days(spark, log_table)
+    days = (deliveries.where("etl_loaded_at IS NOT NULL").groupBy(load_date.alias("load_date"))
+            .agg(F.max("etl_loaded_at"), F.count("*"), F.bit_xor(F.xxhash64("condition_occurrence_id", "etl_loaded_at"))))
+    pending = sorted({tuple(r) for r in days.collect()} - done)
     for i in range(0, len(pending), days_per_step):
         step = pending[i:i + days_per_step]
-        batch = deliveries.where(load_date.isin(*step))
+        # The range lets the reader skip whole row groups; the list leaves out days between that are done.
+        first, end = step[0][0], step[-1][0] + dt.timedelta(days=1)
+        batch = deliveries.where((F.col("etl_loaded_at") >= F.lit(first).cast("timestamp_ntz"))
+                                 & (F.col("etl_loaded_at") < F.lit(end).cast("timestamp_ntz"))
+                                 & load_date.isin(*[d[0] for d in step]))
         merge.merge_keyed(spark, target, batch, "condition_occurrence_id", latest_per_id)
-        log = local_frame(spark, [(d,) for d in step], "load_date date")
-        log.write.mode("append").format("parquet").saveAsTable(log_table)
+        local_frame(spark, step, LOG_SCHEMA).write.mode("append").format("parquet").saveAsTable(log_table)
     if not merge.table_exists(spark, target):
         empty = deliveries.where(F.lit(False))
         merge.create_keyed_table(empty, target, "condition_occurrence_id")
     return spark.table(target).drop(merge.BUCKET)
 
 
-def condition_cdc_merge(spark: SparkSession, data_dir: str, target: str = "condition_current",
-                        log_table: str = "condition_current_batches") -> DataFrame:
-    """Apply every day's diagnosis deliveries to the current-version table; return the target."""
-    rows = ClinicalTables(spark, data_dir).read("condition_occurrence", list(CDC_COLUMNS))
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"DROP TABLE IF EXISTS {log_table}")
-    return apply_deliveries(spark, rows, target, log_table).select(*CDC_COLUMNS)
+def condition_cdc_merge(spark: SparkSession, data_dir: str, target: str | None = None, rebuild: bool = False) -> DataFrame:
+    """Apply every day's diagnosis deliveries to the current-version table; return the target.
 
+    The target and its log stay between calls, so a call applies only what is new. Each feed
+    folder has a target of its own unless ``target`` names one. ``rebuild`` starts afresh.
+    """
+    rows = ClinicalTables(spark, data_dir).read("condition_occurrence", list(CDC_COLUMNS))
+    target = target or f"condition_current_{crc32(data_dir.rstrip('/').encode()):08x}"
+    if rebuild:
+        for table in (target, f"{target}_batches"):
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return apply_deliveries(spark, rows, target, f"{target}_batches").select(*CDC_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------

@@ -9,6 +9,8 @@ other. ``{catalog}`` stands for the catalogue's long form and is filled in by
 
 from __future__ import annotations
 
+from ..functions.catalog import SQL_GUARDED_PREFIXES
+
 CATALOG = "catalog AS (SELECT * FROM {catalog})"
 
 BIRTHS = """births AS (
@@ -58,11 +60,11 @@ GUARDED_MATCH_EXISTS = f"""EXISTS (SELECT 1 FROM catalog k WHERE {DEFAULT_MATCH}
                AND e.condition_source_concept_vocabulary_id IS NOT DISTINCT FROM 'ICD10CM'))"""
 
 # The SQL profile: row guard on the code, every prefix by starts_with, 36234 whole.
-SQL_KEPT = """sql_kept AS (
+# A guarded prefix counts only where the label is known not to be ICD-10-CM.
+SQL_KEPT = f"""sql_kept AS (
   SELECT * FROM eligible
-  WHERE NOT ((code LIKE 'V434%' OR code LIKE 'V4276%' OR code LIKE 'V420%'
-              OR code LIKE 'V451%' OR code LIKE 'V56%')
-             AND condition_source_concept_vocabulary_id = 'ICD10CM'))"""
+  WHERE NOT regexp_matches(code, '^({"|".join(SQL_GUARDED_PREFIXES)})')
+     OR condition_source_concept_vocabulary_id <> 'ICD10CM')"""
 
 SQL_LIFETIME = """sql_cats AS (
   SELECT DISTINCT e.person_id, k.category_id, k.weight

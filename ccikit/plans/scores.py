@@ -25,53 +25,13 @@ from . import reference
 REFERENCE_WINDOW = (dt.date(2015, 1, 3), dt.date(2016, 1, 3))
 NEXT_WINDOW = (dt.date(2016, 1, 3), dt.date(2017, 1, 3))
 
-# Reference SQL for the lifetime score: match by prefix tests rather than key
-# equality; runs on DuckDB over the raw tables.
-LIFETIME_SCORES_SQL = """
-WITH catalog AS (SELECT * FROM {catalog}), births AS (
-  SELECT person_id, MIN(CAST(birth_datetime AS DATE)) AS birth_date
-  FROM person WHERE birth_datetime IS NOT NULL GROUP BY person_id
-), eligible AS (
-  SELECT c.person_id, c.condition_source_value AS raw,
-         replace(c.condition_source_value, '.', '') AS code,
-         c.condition_source_concept_vocabulary_id AS vocabulary
-  FROM condition_occurrence c JOIN births b ON b.person_id = c.person_id
-  WHERE c.condition_type_concept_id = 32840 AND c.condition_start_date >= b.birth_date
-), matched AS (
-  SELECT DISTINCT e.person_id, k.category_id, k.weight
-  FROM eligible e JOIN catalog k
-    ON (length(k.prefix) = 3
-        AND (CASE WHEN starts_with(e.code, '4373') THEN '437' ELSE substr(e.raw, 1, 3) END) = k.prefix)
-    OR (length(k.prefix) > 3 AND starts_with(e.code, k.prefix))
-  WHERE NOT (k.prefix IN ('V434', 'V427', 'V420', 'V451', 'V56')
-             AND e.vocabulary IS NOT DISTINCT FROM 'ICD10CM')
-)
-SELECT CAST(person_id AS BIGINT) AS person_id, CAST(SUM(weight) AS BIGINT) AS comorbidity_score
-FROM matched GROUP BY person_id
-"""
+# Reference SQL for the lifetime scores of both profiles (DuckDB, raw tables as views).
+LIFETIME_SCORES_SQL = reference.default_chain() + "SELECT person_id, comorbidity_score FROM lifetime"
+SQL_PROFILE_SCORES_SQL = reference.sql_chain() + "SELECT person_id, comorbidity_score FROM sql_lifetime"
 
-# Reference SQL for the SQL profile's score, with its row-level guard.
-SQL_PROFILE_SCORES_SQL = """
-WITH catalog AS (SELECT * FROM {catalog}), births AS (
-  SELECT person_id, MIN(CAST(birth_datetime AS DATE)) AS birth_date
-  FROM person WHERE birth_datetime IS NOT NULL GROUP BY person_id
-), eligible AS (
-  SELECT c.person_id, replace(c.condition_source_value, '.', '') AS code,
-         c.condition_source_concept_vocabulary_id AS vocabulary
-  FROM condition_occurrence c JOIN births b ON b.person_id = c.person_id
-  WHERE c.condition_type_concept_id = 32840 AND c.condition_start_date >= b.birth_date
-), kept AS (
-  SELECT * FROM eligible
-  WHERE NOT ((code LIKE 'V434%' OR code LIKE 'V4276%' OR code LIKE 'V420%'
-              OR code LIKE 'V451%' OR code LIKE 'V56%') AND vocabulary = 'ICD10CM')
-), matched AS (
-  SELECT DISTINCT e.person_id, k.category_id, k.weight
-  FROM kept e JOIN catalog k
-    ON starts_with(e.code, k.prefix) AND (k.prefix <> '36234' OR e.code = '36234')
-)
-SELECT CAST(person_id AS BIGINT) AS person_id, CAST(SUM(weight) AS BIGINT) AS comorbidity_score
-FROM matched GROUP BY person_id
-"""
+# Weights by category as re-derived in 2011 from in-hospital and one-year mortality.
+WEIGHTS_2011 = {1: 0, 2: 2, 3: 0, 4: 0, 5: 2, 6: 1, 7: 1, 8: 0, 9: 2, 10: 0, 11: 1, 12: 2, 13: 1, 14: 2, 15: 4, 16: 6, 17: 4}
+WEIGHT_SETS = {"1987": None, "2011": WEIGHTS_2011}
 
 
 def _tables(spark: SparkSession, data_dir: str) -> ClinicalTables:
@@ -125,6 +85,11 @@ def cci_custom_weights(spark: SparkSession, data_dir: str, weights: Mapping[int,
     return scoring.scores(masks, cat)
 
 
+def cci_2011_weights(spark: SparkSession, data_dir: str, weights: str = "2011") -> DataFrame:
+    """Lifetime index with a weight set chosen by name, for every person with a matching diagnosis."""
+    return cci_custom_weights(spark, data_dir, WEIGHT_SETS[weights])
+
+
 def cci_hierarchical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opt-in index in which a severe category replaces its mild form."""
     cat = default_catalog()

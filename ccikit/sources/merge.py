@@ -4,7 +4,8 @@ A merge target is stored partitioned by a hash bucket of its key. Merging a
 batch reads only the buckets the batch touches (partition pruning), combines
 old and new rows per key, stages the result, and replaces just those buckets
 with a dynamic partition overwrite. Untouched buckets are never read or
-rewritten, so a merge costs in proportion to the batch, not the table.
+rewritten, so a merge costs in proportion to the batch, not the table. A stage that
+was complete when a job stopped is put in place before the next merge begins.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def create_keyed_table(df: DataFrame, name: str, key: str, n_buckets: int | None
     spark = df.sparkSession
     n = n_buckets or default_buckets(spark)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    with_bucket(df, key, n).write.format("parquet").partitionBy(BUCKET).saveAsTable(name)
+    with_bucket(df, key, n).repartition(n, BUCKET).write.format("parquet").partitionBy(BUCKET).saveAsTable(name)
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('merge.buckets' = '{n}', 'merge.key' = '{key}')")
 
 
@@ -43,40 +44,53 @@ def _buckets_of(spark: SparkSession, name: str) -> int:
     return int(props["merge.buckets"])
 
 
-def merge_keyed(spark: SparkSession, name: str, updates: DataFrame, key: str,
-                combine: Callable[[DataFrame], DataFrame], n_buckets: int | None = None) -> DataFrame:
-    """Merge ``updates`` into table ``name`` keyed by ``key``; return the table.
-
-    ``combine`` receives the touched old rows united with the updates (same
-    columns) and returns one row per key. It must be idempotent and order-free
-    (latest-wins, max, bitwise OR), so replaying a batch changes nothing.
-    """
-    if not table_exists(spark, name):
-        create_keyed_table(combine(updates), name, key, n_buckets)
-        return spark.table(name).drop(BUCKET)
-    n = _buckets_of(spark, name)
-    cols = [c for c in spark.table(name).columns if c != BUCKET]
-    upd = with_bucket(updates.select(*cols), key, n)
-    touched = upd.select(BUCKET).distinct()
-    old = spark.table(name).join(touched, BUCKET, "left_semi").select(*cols, BUCKET)
-    merged = with_bucket(combine(old.drop(BUCKET).unionByName(upd.drop(BUCKET))), key, n)
+def _finish_merge(spark: SparkSession, name: str) -> None:
+    """Replace the buckets of ``name`` that a complete stage holds; an incomplete stage is void."""
     stage = f"{name}__merge_stage"
-    spark.sql(f"DROP TABLE IF EXISTS {stage}")
-    merged.write.format("parquet").saveAsTable(stage)
-    staged = spark.table(stage).select(*cols, BUCKET)
-    if not staged.isEmpty():
+    if not table_exists(spark, stage):
+        return
+    complete = any(r["key"] == "merge.complete" for r in spark.sql(f"SHOW TBLPROPERTIES {stage}").collect())
+    staged = spark.table(stage).select(*spark.table(name).columns)
+    if complete and not staged.isEmpty():
         # insertInto honours only the session's overwrite mode: switch it to dynamic so that
         # just the buckets present in the stage are replaced, then restore it.
         key_conf = "spark.sql.sources.partitionOverwriteMode"
         before = spark.conf.get(key_conf, None)
         spark.conf.set(key_conf, "dynamic")
         try:
-            staged.write.mode("overwrite").insertInto(name)
+            staged.repartition(BUCKET).write.mode("overwrite").insertInto(name)
         finally:
             if before is None:
                 spark.conf.unset(key_conf)
             else:
                 spark.conf.set(key_conf, before)
-    spark.sql(f"DROP TABLE IF EXISTS {stage}")
+    spark.sql(f"DROP TABLE {stage}")
     spark.catalog.refreshTable(name)
+
+
+def merge_keyed(spark: SparkSession, name: str, updates: DataFrame, key: str,
+                combine: Callable[[DataFrame], DataFrame], n_buckets: int | None = None) -> DataFrame:
+    """Merge ``updates`` into table ``name`` keyed by ``key``; return the table.
+
+    ``combine`` receives the touched old rows united with the updates (same
+    columns) and returns one row per key. It must be idempotent and order-free
+    (latest-wins, max, bitwise OR), so replaying a batch changes nothing. The
+    updates are computed once: they are stored before they are compared and merged.
+    """
+    if not table_exists(spark, name):
+        create_keyed_table(combine(updates), name, key, n_buckets)
+        return spark.table(name).drop(BUCKET)
+    _finish_merge(spark, name)
+    n = _buckets_of(spark, name)
+    cols = [c for c in spark.table(name).columns if c != BUCKET]
+    incoming, stage = f"{name}__merge_updates", f"{name}__merge_stage"
+    spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+    with_bucket(updates.select(*cols), key, n).write.format("parquet").saveAsTable(incoming)
+    upd = spark.table(incoming)
+    old = spark.table(name).join(upd.select(BUCKET).distinct(), BUCKET, "left_semi").select(*cols)
+    merged = with_bucket(combine(old.unionByName(upd.select(*cols))), key, n)
+    merged.write.format("parquet").saveAsTable(stage)
+    spark.sql(f"ALTER TABLE {stage} SET TBLPROPERTIES ('merge.complete' = 'true')")
+    _finish_merge(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {incoming}")
     return spark.table(name).drop(BUCKET)

@@ -8,7 +8,7 @@ read, and later filters on them reach the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +23,16 @@ class SchemaError(ValueError):
 
 def _check_columns(df: DataFrame, table: str, columns: Iterable[str], strict: bool) -> None:
     declared = schemas.TABLES[table]
-    present = {f.name: f.dataType for f in df.schema.fields}
-    lowered = {k.lower(): k for k in present}
-    missing = [c for c in columns if c not in present and c.lower() not in lowered]
+    present = {f.name.lower(): f.dataType for f in df.schema.fields}
+    columns = list(columns)
+    missing = [c for c in columns if c.lower() not in present]
     if missing:
         raise SchemaError(f"{table}: required columns missing: {missing}")
     if strict:
         wrong = {
-            c: present[c].simpleString()
+            c: present[c.lower()].simpleString()
             for c in columns
-            if c in present and present[c] != declared[c]
+            if present[c.lower()] != declared[c]
         }
         if wrong:
             want = {c: declared[c].simpleString() for c in wrong}
@@ -123,27 +123,28 @@ def scan_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_jdbc(spark: SparkSession, url: str, *, table: str | None = None, query: str | None = None,
               properties: Mapping[str, str] | None = None, partition_column: str | None = None,
               lower_bound: int | None = None, upper_bound: int | None = None,
-              num_partitions: int | None = None) -> DataFrame:
+              num_partitions: int | None = None, predicates: Sequence[str] | None = None) -> DataFrame:
     """Read a table or query result over JDBC, in parallel ranges of ``partition_column``.
 
-    Column names come from the source. When bounds are not given they are read
-    from the source with one small aggregate query, so each of the
-    ``num_partitions`` tasks pulls one range of the key.
+    Column names come from the source. When bounds are not given, the database computes
+    them and returns one row; each of the ``num_partitions`` tasks then pulls one range of
+    the key. ``predicates`` instead names each task's rows by a condition of its own, which
+    also divides the rows of a single large key; together they must cover every row once.
     """
     if (table is None) == (query is None):
         raise ValueError("give exactly one of table or query")
     opts = dict(properties or {})
     source = table if table is not None else f"({query}) src"
     reader = spark.read.format("jdbc").option("url", url).options(**opts)
+    if predicates:
+        df = spark.read.jdbc(url, source, predicates=list(predicates), properties=opts)
+        return df.toDF(*[c.lower() for c in df.columns])
     if partition_column and num_partitions and num_partitions > 1:
         if lower_bound is None or upper_bound is None:
-            # One MIN/MAX aggregate, pushed down to the database when its dialect allows it;
-            # otherwise Spark reads just this column to compute it.
-            bounds = (
-                spark.read.format("jdbc").option("url", url).options(**opts)
-                .option("dbtable", source).option("pushDownAggregate", "true").load()
-                .agg(F.min(partition_column), F.max(partition_column)).first()
-            )
+            columns = {c.lower(): c for c in reader.option("dbtable", source).load().columns}
+            dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+            key = dialect.quoteIdentifier(columns[partition_column.lower()])
+            bounds = reader.option("dbtable", f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {source}) bounds").load().first()
             lower_bound = int(bounds[0]) if bounds[0] is not None else 0
             upper_bound = int(bounds[1]) + 1 if bounds[1] is not None else 1
         reader = (reader.option("dbtable", source)

@@ -9,6 +9,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from ccikit.functions.catalog import Catalog
+from ccikit.operators import matching
 from ccikit.plans import database, maintenance, scores
 from ccikit.sources import merge, schemas, sinks
 from ccikit.sources.readers import ClinicalTables, SchemaError, conform
@@ -109,6 +111,58 @@ def test_delivery_merge_resumes_and_ignores_order(spark, sf001):
     assert merge.table_exists(spark, log)
 
 
+def test_a_day_delivered_in_parts_keeps_all_its_rows(spark):
+    # Made-up deliveries: one day whose second part arrives after the first was applied.
+    names = ("condition_occurrence_id long, person_id long, stop_reason string, etl_loaded_at timestamp_ntz")
+    day = dt.datetime(2024, 5, 1, 8)
+    rows = [(1, 7, None, day), (2, 7, None, day), (1, 7, "corrected", day.replace(hour=20)), (3, 8, None, day + dt.timedelta(days=1))]
+    target = f"cur_{uuid.uuid4().hex[:8]}"
+    log = f"{target}_log"
+    for n in (1, 2, 4):
+        got = maintenance.apply_deliveries(spark, spark.createDataFrame(rows[:n], names), target, log)
+    assert {(r[0], r[2]) for r in got.collect()} == {(1, "corrected"), (2, None), (3, None)}
+    entries = spark.table(log).count()
+    maintenance.apply_deliveries(spark, spark.createDataFrame(rows, names), target, log)
+    assert entries == 4 and spark.table(log).count() == entries  # the second call skipped both days
+
+
+def test_interrupted_merge_is_finished_first(spark, monkeypatch):
+    name = f"keyed_{uuid.uuid4().hex[:8]}"
+    combine = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    frame = lambda k, v: spark.range(1).select(F.lit(k).cast("long").alias("k"), F.lit(v).alias("v"))
+    merge.create_keyed_table(spark.range(400).select(F.col("id").alias("k"), F.lit(1).alias("v")), name, "k", n_buckets=8)
+    assert len(spark.table(name).inputFiles()) == 8
+    finish, calls = merge._finish_merge, []
+
+    def stop_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped between staging and replacing")
+        finish(*args)
+
+    monkeypatch.setattr(merge, "_finish_merge", stop_second)
+    try:
+        merge.merge_keyed(spark, name, frame(5, 9), "k", combine)
+    except RuntimeError:
+        pass
+    merge.merge_keyed(spark, name, frame(6, 7), "k", combine)
+    got = {r["k"]: r["v"] for r in spark.table(name).collect()}
+    assert len(got) == 400 and (got[5], got[6], got[7]) == (9, 7, 1)
+    assert len(spark.table(name).inputFiles()) == 8
+
+
+def test_type_check_ignores_the_case_of_names(spark):
+    person = spark.createDataFrame([("1", dt.datetime(1960, 1, 1))], "PERSON_ID string, birth_datetime timestamp_ntz")
+    with pytest.raises(SchemaError):
+        conform(person, "person", ["person_id", "birth_datetime"])
+
+
+def test_every_owner_of_a_prefix_gets_a_row(spark):
+    three = Catalog.from_definitions([(1, "a", 1, "123"), (2, "b", 1, "123"), (3, "c", 1, "123")])
+    rows = spark.createDataFrame([("1234", 1), ("999", 0)], "condition_source_value string, category_id int")
+    assert sorted(r.category_id for r in matching.expand_dual_categories(rows, three).collect()) == [0, 1, 2, 3]
+
+
 def test_score_stream_survives_restart(spark, sf001):
     base = scratch()
     feed_dir, ckpt = f"{base}/feed", f"{base}/checkpoint"
