@@ -51,7 +51,8 @@ def cohort(spark: SparkSession, data_dir: str, index_date=dt.date(2024, 1, 1),
     return joined.select("person_id", MASK, scoring.score_expr(F.col(MASK), cat).alias(SCORE), died.alias("died"))
 
 
-def _band(score):
+def band(score):
+    """The name of the score band ('0', '1-2', '3-4', '5+') that holds ``score``."""
     expr = None
     for name, lo, hi in BANDS:
         cond = (score >= lo) if hi is None else score.between(lo, hi)
@@ -62,7 +63,7 @@ def _band(score):
 def mortality_by_score(spark: SparkSession, data_dir: str, index_date=dt.date(2024, 1, 1)) -> DataFrame:
     """One-year mortality per score band '0', '1-2', '3-4', '5+' (always four rows)."""
     c = cohort(spark, data_dir, index_date)
-    per_band = c.groupBy(_band(F.col(SCORE)).alias("band")).agg(
+    per_band = c.groupBy(band(F.col(SCORE)).alias("band")).agg(
         F.count("*").alias("n_persons"), F.sum(F.col("died").cast("bigint")).alias("n_died"))
     bands = local_frame(spark, [(b[0],) for b in BANDS], "band string")
     out = F.broadcast(bands).join(per_band, "band", "left")

@@ -12,6 +12,7 @@ two rows per calendar day, however many rows the person has.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,17 +74,23 @@ def lookback_masks(days: DataFrame, anchors: DataFrame, lookback_days: int,
     return marked.select("person_id", F.date_from_unix_date("_d").alias("anchor_date"), mask.alias(MASK))
 
 
+def inpatient(visits: DataFrame, visit_concepts=INPATIENT_VISITS) -> DataFrame:
+    """Visits that admitted the patient."""
+    return visits.where(F.col("visit_concept_id").isin(*visit_concepts))
+
+
 def visit_lookback_scores(spark: SparkSession, data_dir: str, lookback_days: int = 365,
-                          visit_concepts=INPATIENT_VISITS) -> DataFrame:
-    """(visit_occurrence_id, person_id, visit_concept_id, visit_start_date, comorbidity_score).
+                          visit_concepts=INPATIENT_VISITS, keep: Sequence[str] = ()) -> DataFrame:
+    """(visit_occurrence_id, person_id, visit_concept_id, visit_start_date, [keep], comorbidity_score).
 
-    ``visit_concepts=None`` scores visits of every type.
+    ``visit_concepts=None`` scores visits of every type; ``keep`` names more visit columns to return.
     """
     cat = default_catalog()
     t = ClinicalTables(spark, data_dir)
-    visits = t.read("visit_occurrence", ["visit_occurrence_id", "person_id", "visit_concept_id", "visit_start_date"])
+    visits = t.read("visit_occurrence", ["visit_occurrence_id", "person_id", "visit_concept_id", "visit_start_date",
+                                         *keep])
     if visit_concepts is not None:
-        visits = visits.where(F.col("visit_concept_id").isin(*visit_concepts))
+        visits = inpatient(visits, visit_concepts)
     visits = visits.dropDuplicates(["visit_occurrence_id"])
     anchors = visits.select("person_id", F.col("visit_start_date").alias("anchor_date")).distinct()
     days = scoring.day_masks(t.conditions(), t.persons(), cat)
@@ -93,7 +100,7 @@ def visit_lookback_scores(spark: SparkSession, data_dir: str, lookback_days: int
             & (visits["visit_start_date"] == scored["anchor_date"]))
     joined = visits.join(scored, cond, "left")
     return joined.select("visit_occurrence_id", visits["person_id"], "visit_concept_id", "visit_start_date",
-                         F.coalesce(F.col(SCORE), F.lit(0).cast("bigint")).alias(SCORE))
+                         *keep, F.coalesce(F.col(SCORE), F.lit(0).cast("bigint")).alias(SCORE))
 
 
 def cci_visit_lookback(spark: SparkSession, data_dir: str, lookback_days: int = 365,

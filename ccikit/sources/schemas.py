@@ -86,6 +86,21 @@ CONCEPT = {
     "invalid_reason": STRING,
 }
 
+VISIT_ADMISSION = {
+    "visit_occurrence_id": BIGINT,
+    "admitting_source_concept_id": INT,
+    "admitting_source_value": STRING,
+    "discharge_to_concept_id": INT,
+    "discharge_to_source_value": STRING,
+}
+
+COHORT = {
+    "cohort_definition_id": BIGINT,
+    "subject_id": BIGINT,
+    "cohort_start_date": DATE,
+    "cohort_end_date": DATE,
+}
+
 TABLES = {
     "condition_occurrence": CONDITION_OCCURRENCE,
     "person": PERSON,
@@ -93,6 +108,8 @@ TABLES = {
     "observation_period": OBSERVATION_PERIOD,
     "death": DEATH,
     "concept": CONCEPT,
+    "visit_admission": VISIT_ADMISSION,
+    "cohort": COHORT,
 }
 
 # The six diagnosis columns every scoring job reads.

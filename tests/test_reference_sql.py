@@ -12,10 +12,11 @@ import pandas as pd
 import pytest
 
 from ccikit.functions.catalog import render_sql
-from ccikit.plans import catalog_tables, cohorts, feed, maintenance, outcomes, scores, steps, temporal
+from ccikit.plans import catalog_tables, cohorts, feed, maintenance, outcomes, scores, steps, studies, temporal
 from ccikit.streaming import scores as streams
 
-TABLES = ("condition_occurrence", "person", "visit_occurrence", "observation_period", "death", "concept")
+TABLES = ("condition_occurrence", "person", "visit_occurrence", "observation_period", "death", "concept",
+          "visit_admission", "cohort")
 
 CASES = {
     "lifetime": (scores.cci_lifetime, scores.LIFETIME_SCORES_SQL),
@@ -71,6 +72,12 @@ CASES = {
     "observation_period": (temporal.cci_observation_period, temporal.OBSERVATION_PERIOD_SCORES_SQL),
     "window_change": (temporal.cci_window_change, temporal.WINDOW_CHANGE_SQL),
     "change_log": (temporal.cci_change_log, temporal.CHANGE_LOG_SQL),
+    "person_windows": (studies.cci_person_windows, studies.PERSON_WINDOW_SCORES_SQL),
+    "survival_intervals": (studies.cci_survival_intervals, studies.SURVIVAL_INTERVALS_SQL),
+    "readmissions": (studies.readmission_by_admission_source, studies.READMISSIONS_SQL),
+    "care_site_mortality": (studies.care_site_adjusted_mortality, studies.CARE_SITE_MORTALITY_SQL),
+    "matched_controls": (lambda spark, d: studies.cohort_matched_controls(spark, d).drop("control_id"),
+                         studies.MATCHED_CONTROL_COUNTS_SQL),
     "mortality": (outcomes.mortality_by_score, outcomes.MORTALITY_BY_BAND_SQL),
     "concordance": (outcomes.cci_concordance, outcomes.CONCORDANCE_SQL),
     "quarantine": (feed.condition_quarantine, feed.QUARANTINE_REASONS_SQL),
@@ -158,7 +165,8 @@ ODD_CASES = ["lifetime", "sql_profile", "date_window", "with_codes", "zero_fille
              "visit_lookback", "observation_period", "change_log", "latest_versions", "duplicates",
              "outside_observation", "monthly_volumes", "mortality", "age_adjusted", "catalog_coverage",
              "cooccurrence", "prevalence", "top_persons", "cumulative", "window_change", "by_code_system",
-             "cdc_merge", "visit_type"]
+             "cdc_merge", "visit_type", "person_windows", "survival_intervals", "readmissions",
+             "care_site_mortality", "matched_controls"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
