@@ -10,7 +10,7 @@ rows before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import codes
@@ -86,19 +86,24 @@ def match_profiles(df: DataFrame, profiles, catalog: Catalog | None = None, code
     return out.where(guard)
 
 
-def filter_comorbid_codes(df: DataFrame, catalog: Catalog | None = None, code_col: str = CODE) -> DataFrame:
-    """Rows with at least one default key equal to a catalogue prefix of its length, once each."""
+def matches_any(raw: Column, vocabulary: Column, catalog: Catalog | None = None, guard: bool = True) -> Column:
+    """True when some default key of the code equals a catalogue prefix surviving the guard."""
     cat = catalog or default_catalog()
-    by_len: dict[int, list[str]] = {}
+    by_len: dict[int, set[str]] = {}
     for _, _, _, p, n in cat.pairs():
-        by_len.setdefault(n, []).append(p)
-    keys = codes.match_keys(F.col(code_col), DEFAULT)
-    cond = None
-    for n, key in zip(codes.KEY_LENGTHS, keys):
-        if n in by_len:
-            c = F.coalesce(key.isin(*sorted(set(by_len[n]))), F.lit(False))
-            cond = c if cond is None else (cond | c)
-    return df.where(cond)
+        by_len.setdefault(n, set()).add(p)
+    out = F.lit(False)
+    for n, key in zip(codes.KEY_LENGTHS, codes.match_keys(raw, DEFAULT)):
+        hit = key.isin(*sorted(by_len.get(n, ())))
+        if guard:
+            hit = hit & codes.match_guard(key, vocabulary, DEFAULT)
+        out = out | F.coalesce(hit, F.lit(False))
+    return out
+
+
+def filter_comorbid_codes(df: DataFrame, catalog: Catalog | None = None, code_col: str = CODE) -> DataFrame:
+    """Rows with at least one default key equal to a catalogue prefix of its length, once each."""
+    return df.where(matches_any(F.col(code_col), F.lit(None), catalog, guard=False))
 
 
 def canonical_prefix(df: DataFrame, catalog: Catalog | None = None, code_col: str = CODE) -> DataFrame:

@@ -47,7 +47,7 @@ def catalog_categories(spark: SparkSession, data_dir: str, catalog: Catalog | No
     cat = catalog or default_catalog()
     cov = concept_coverage(_concepts(spark, data_dir), cat)
     ids = cov.groupBy("category_id").agg(F.sort_array(F.collect_set("concept_id")).alias("concept_ids"))
-    cats = F.broadcast(cat.categories_frame(spark))
+    cats = cat.categories_frame(spark)
     return (cats.join(ids, "category_id", "left")
                 .select("category_id", "category", "weight", "prefixes",
                         F.coalesce(F.col("concept_ids"), _empty_ids()).alias("concept_ids")))
@@ -58,8 +58,8 @@ def catalog_prefixes(spark: SparkSession, data_dir: str, catalog: Catalog | None
     cat = catalog or default_catalog()
     cov = concept_coverage(_concepts(spark, data_dir), cat)
     n = cov.groupBy("category_id", "prefix").agg(F.countDistinct("concept_id").alias("n_concepts"))
-    pairs = F.broadcast(cat.pairs_frame(spark))
-    return (pairs.join(n, ["category_id", "prefix"], "left")
+    pairs = cat.pairs_frame(spark)
+    return (pairs.join(F.broadcast(n), ["category_id", "prefix"], "left")
                  .select("category_id", "category", "weight", "prefix", "prefix_len",
                          F.coalesce(F.col("n_concepts"), F.lit(0)).cast("bigint").alias("n_concepts")))
 
@@ -82,7 +82,7 @@ def catalog_by_length(spark: SparkSession, data_dir: str, catalog: Catalog | Non
     lengths = local_frame(spark, rows, "prefix_len int, prefixes array<string>, n_prefixes bigint")
     cov = concept_coverage(_concepts(spark, data_dir), cat)
     n = cov.groupBy("prefix_len").agg(F.countDistinct("concept_id").alias("n_concepts"))
-    return (F.broadcast(lengths).join(n, "prefix_len", "left")
+    return (lengths.join(F.broadcast(n), "prefix_len", "left")
             .select("prefix_len", "prefixes", "n_prefixes",
                     F.coalesce(F.col("n_concepts"), F.lit(0)).cast("bigint").alias("n_concepts")))
 
@@ -93,7 +93,7 @@ def catalog_overlaps(spark: SparkSession, data_dir: str, catalog: Catalog | None
     overlaps = local_frame(spark, list(cat.overlaps().items()), "prefix string, category_ids array<int>")
     cov = concept_coverage(_concepts(spark, data_dir), cat)
     ids = cov.groupBy("prefix").agg(F.sort_array(F.collect_set("concept_id")).alias("concept_ids"))
-    return (F.broadcast(overlaps).join(ids, "prefix", "left")
+    return (overlaps.join(ids, "prefix", "left")
             .select("prefix", "category_ids", F.coalesce(F.col("concept_ids"), _empty_ids()).alias("concept_ids")))
 
 
@@ -111,8 +111,8 @@ def catalog_coverage(spark: SparkSession, data_dir: str, catalog: Catalog | None
     kept = per_day.join(births, "person_id").where(F.col(START) >= F.col("birth_date"))
     hits = kept.groupBy("category_id", "prefix").agg(F.sum("_n").alias("n_rows"),
                                                      F.countDistinct("person_id").alias("n_persons"))
-    pairs = F.broadcast(cat.pairs_frame(spark).select("category_id", "prefix"))
-    return (pairs.join(hits, ["category_id", "prefix"], "left")
+    pairs = cat.pairs_frame(spark).select("category_id", "prefix")
+    return (pairs.join(F.broadcast(hits), ["category_id", "prefix"], "left")
                  .select("category_id", "prefix",
                          F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
                          F.coalesce(F.col("n_persons"), F.lit(0)).cast("bigint").alias("n_persons")))

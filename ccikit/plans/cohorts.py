@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.catalog import Catalog, default_catalog
 from ..functions.local import local_frame
-from ..operators import eligibility, matching, scoring
+from ..operators import eligibility, scoring
 from ..operators.scoring import MASK, SCORE
 from ..sources.readers import ClinicalTables
 from . import reference
@@ -56,15 +56,10 @@ def cooccurrence(masks: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     cat = catalog or default_catalog()
     ids = cat.category_ids
     per_mask = masks.groupBy(MASK).agg(F.count("*").alias("_n"))
-    m = F.col(MASK)
-    pairs = F.array(*[
-        F.when(scoring.has_category(m, cat, a) & scoring.has_category(m, cat, b),
-               F.struct(F.lit(a).alias("category_a"), F.lit(b).alias("category_b")))
-        for i, a in enumerate(ids) for b in ids[i + 1:]
-    ])
-    exploded = per_mask.select("_n", F.explode(pairs).alias("_p")).where(F.col("_p").isNotNull())
-    return (exploded.groupBy(F.col("_p.category_a").alias("category_a"), F.col("_p.category_b").alias("category_b"))
-                    .agg(F.sum("_n").cast("bigint").alias("n_persons")))
+    held = F.array_compact(F.array(*[F.when(scoring.has_category(F.col(MASK), cat, c), F.lit(c)) for c in ids]))
+    firsts = per_mask.select("_n", held.alias("_held")).select("_n", "_held", F.explode("_held").alias("category_a"))
+    pairs = firsts.select("_n", "category_a", F.explode("_held").alias("category_b")).where("category_a < category_b")
+    return pairs.groupBy("category_a", "category_b").agg(F.sum("_n").cast("bigint").alias("n_persons"))
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,17 +123,16 @@ def cci_by_care_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_category_prevalence(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate persons per category from HyperLogLog++ sketches.
 
-    Eligible matched rows go straight into one sketch per category: the
-    aggregation state is 17 sketches, whatever the number of persons, and
-    repeated or re-sent rows cannot inflate a distinct count.
+    Codes are matched before the birth test, so only matched rows are shuffled. They go
+    straight into one sketch per category: the aggregation state is 17 sketches, whatever
+    the number of persons, and repeated or re-sent rows cannot inflate a distinct count.
     """
     cat = default_catalog()
     t = ClinicalTables(spark, data_dir)
-    eligible = eligibility.eligible_rows(t.conditions(), t.persons())
-    m = matching.match_categories(eligible, cat)
+    m = eligibility.filter_since_birth(scoring.matched_rows(t.conditions(), cat), t.persons())
     est = m.groupBy("category_id").agg(F.approx_count_distinct("person_id", rsd).alias("_est"))
     ids = local_frame(spark, [(c,) for c in cat.category_ids], "category_id int")
-    return (F.broadcast(ids).join(est, "category_id", "left")
+    return (ids.join(F.broadcast(est), "category_id", "left")
             .select("category_id", F.coalesce(F.col("_est"), F.lit(0)).cast("double").alias("n_persons_est")))
 
 

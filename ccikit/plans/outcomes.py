@@ -3,8 +3,8 @@
 The cohort is every person alive and born at an index date; scores use only
 diagnoses starting before that date. The concordance statistic is computed
 from per-score counts of deaths and survivors, never from explicit pairs.
-The weight refit runs a logistic regression in Spark ML over one row per
-person with 17 category indicators.
+The weight refit runs a logistic regression in Spark ML over the distinct
+combinations of categories, weighted by how many persons have them.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def mortality_by_score(spark: SparkSession, data_dir: str, index_date=dt.date(20
     per_band = c.groupBy(band(F.col(SCORE)).alias("band")).agg(
         F.count("*").alias("n_persons"), F.sum(F.col("died").cast("bigint")).alias("n_died"))
     bands = local_frame(spark, [(b[0],) for b in BANDS], "band string")
-    out = F.broadcast(bands).join(per_band, "band", "left")
+    out = bands.join(F.broadcast(per_band), "band", "left")
     n = F.coalesce(F.col("n_persons"), F.lit(0)).cast("bigint")
     d = F.coalesce(F.col("n_died"), F.lit(0)).cast("bigint")
     return out.select("band", n.alias("n_persons"), d.alias("n_died"),
@@ -110,8 +110,8 @@ def mortality_weight_refit(spark: SparkSession, data_dir: str, index_date=dt.dat
                            reg_param: float = 1e-4) -> DataFrame:
     """Refit integer category weights from one-year mortality.
 
-    A logistic regression of death on the 17 category indicators (Spark ML, one
-    row per cohort person) gives an odds ratio per category, rounded to an
+    A logistic regression of death on the 17 category indicators (Spark ML, one row per
+    distinct combination of categories and outcome, weighted by its persons) gives an odds ratio per category, rounded to an
     integer weight as the original index was derived. Returns one row per
     category with counts, the fitted coefficient, odds ratio and new weight.
     """
@@ -121,20 +121,22 @@ def mortality_weight_refit(spark: SparkSession, data_dir: str, index_date=dt.dat
     cat = default_catalog()
     c = cohort(spark, data_dir, index_date)
     ids = cat.category_ids
-    feats = c.select(F.col("died").cast("double").alias("label"),
-                     *[scoring.has_category(F.col(MASK), cat, cid).cast("double").alias(f"c{cid}") for cid in ids])
+    groups = c.groupBy(MASK, "died").agg(F.count("*").cast("double").alias("n"))
+    feats = groups.select("n", F.col("died").cast("double").alias("label"),
+                          *[scoring.has_category(F.col(MASK), cat, cid).cast("double").alias(f"c{cid}") for cid in ids])
     # The optimiser passes over the features many times: write them once to the shared
     # checkpoint folder so each pass (and a lost executor) rereads files, not the lineage.
     path = sinks.scratch_dir(spark, f"mortality_weight_refit/{uuid.uuid4().hex}")
     feats.write.parquet(path)
     feats = spark.read.parquet(path)
-    counts = feats.agg(*[F.sum(f"c{cid}").alias(f"n{cid}") for cid in ids],
-                       *[F.sum(F.col(f"c{cid}") * F.col("label")).alias(f"d{cid}") for cid in ids],
-                       F.count("*").alias("_n"), F.sum("label").alias("_died")).collect()[0]
+    n = F.col("n")
+    counts = feats.agg(*[F.sum(F.col(f"c{cid}") * n).alias(f"n{cid}") for cid in ids],
+                       *[F.sum(F.col(f"c{cid}") * F.col("label") * n).alias(f"d{cid}") for cid in ids],
+                       F.sum("n").alias("_n"), F.sum(F.col("label") * n).alias("_died")).collect()[0]
     coefs = [float("nan")] * len(ids)
     if counts["_n"] and counts["_died"] and counts["_died"] < counts["_n"]:
         data = VectorAssembler(inputCols=[f"c{cid}" for cid in ids], outputCol="features").transform(feats)
-        model = LogisticRegression(regParam=reg_param, elasticNetParam=0.0, maxIter=100,
+        model = LogisticRegression(regParam=reg_param, elasticNetParam=0.0, maxIter=100, weightCol="n",
                                    standardization=False).fit(data)
         coefs = [float(v) for v in model.coefficients.toArray()]
     rows = []

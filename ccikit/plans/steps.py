@@ -68,7 +68,9 @@ def _eligible(t: ClinicalTables, extra=()) -> DataFrame:
 
 def filter_comorbid_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible rows whose code matches at least one catalogue prefix (before the guard)."""
-    return matching.filter_comorbid_codes(_eligible(_t(spark, data_dir))).select(*SCAN_COLUMNS)
+    t = _t(spark, data_dir)
+    matched = matching.filter_comorbid_codes(eligibility.candidate_rows(t.conditions()))
+    return eligibility.filter_since_birth(matched, t.persons()).select(*SCAN_COLUMNS)
 
 
 def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +93,13 @@ def classify_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (eligible row, catalogue pair) match, many to many, without the guard."""
-    df = _eligible(_t(spark, data_dir), extra=["condition_occurrence_id"])
-    m = matching.match_categories(df, guard=False)
+    """Every (eligible row, catalogue pair) match, many to many, without the guard.
+
+    Codes are matched first, so only rows with a match are shuffled for the birth test.
+    """
+    t = _t(spark, data_dir)
+    matched = scoring.matched_rows(t.conditions(extra=["condition_occurrence_id"]), guard=False)
+    m = eligibility.filter_since_birth(matched, t.persons())
     return m.select("condition_occurrence_id", "person_id", "condition_source_value",
                     F.col(VOCAB).alias("vocabulary"), "prefix", "category_id", "weight")
 
@@ -203,14 +209,21 @@ def first_onset_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many person/prefix rows were matched and how many persons were scored."""
+    """How many person/prefix rows were matched and how many persons were scored.
+
+    Both numbers come from one state per person, prefix and label: its latest start date, and
+    the latest one that also scores, since the guard takes some matches out of the score.
+    """
     t = _t(spark, data_dir)
-    conditions, persons = t.conditions(), t.persons()
-    rows = person_prefixes(conditions, persons).select(F.lit(1).alias("_r"), F.lit(0).alias("_p"))
-    scored = scoring.lifetime_scores(conditions, persons).select(F.lit(0).alias("_r"), F.lit(1).alias("_p"))
-    both = rows.unionByName(scored)
-    return both.agg(F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("n_rows"),
-                    F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("n_persons"))
+    matched = matching.canonical_prefix(matching.filter_comorbid_codes(eligibility.candidate_rows(t.conditions())))
+    scores = matching.matches_any(F.col("condition_source_value"), F.col(VOCAB))
+    state = matched.groupBy("person_id", "prefix", VOCAB).agg(
+        F.max(START).alias("_last"), F.max(F.when(scores, F.col(START))).alias("_last_scored"))
+    per_person = (state.join(eligibility.birth_dates(t.persons()), "person_id").groupBy("person_id")
+                  .agg(F.count_if((F.col("_last") >= F.col("birth_date")) & F.col("prefix").isNotNull()).alias("_rows"),
+                       F.max(F.col("_last_scored") >= F.col("birth_date")).alias("_scored")))
+    return per_person.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
+                          F.count_if("_scored").alias("n_persons"))
 
 
 # ---------------------------------------------------------------------------------------

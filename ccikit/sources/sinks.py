@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, name: str, *, partition_by: list[str] | None = None,
@@ -26,6 +27,15 @@ def write_table(df: DataFrame, name: str, *, partition_by: list[str] | None = No
     return spark.table(name)
 
 
+def table_over_part(schema: StructType, name: str, parted_table: str, part: str) -> DataFrame:
+    """Recreate table ``name`` over the files of one partition (``column=value``) of another table."""
+    spark = SparkSession.active()
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {parted_table}").where("col_name = 'Location'")
+    location = described.first()["data_type"]
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return spark.catalog.createTable(name, path=f"{location}/{part}", source="parquet", schema=schema)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write comma-separated files with one header line each, replacing ``path``'s contents."""
     (df.write.mode("overwrite")

@@ -75,3 +75,41 @@ def test_stored_scores_join_without_shuffle(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("job", [feed.condition_quarantine, steps.filter_since_birth, steps.match_categories,
+                                 steps.cohort_counts], ids=lambda j: j.__name__)
+def test_diagnoses_are_scanned_at_most_once(spark, sf001, job):
+    assert plan_of(job(spark, sf001)).count("condition_occurrence.parquet") <= 1
+
+
+def test_a_person_with_most_rows_is_split(spark, sf001):
+    """With broadcasts off, the birth join of every row-level job splits a person who has most rows."""
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from ccikit.sources import sinks
+    from ccikit.sources.readers import ClinicalTables
+
+    t = ClinicalTables(spark, sf001)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    hot = F.when(F.col("person_id") % 3 > 0, 42).otherwise(F.col("person_id")).cast("long")
+    t.read("condition_occurrence").withColumn("person_id", hot).repartition(12).write.parquet(f"{root}/conditions")
+    conditions = spark.read.parquet(f"{root}/conditions")
+    name = f"persons_{root[-6:].lower().replace('-', '_')}"
+    summary = sinks.write_table(feed.person_summary(t.persons()), name)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        for df in (feed.quarantine_reasons(conditions, summary),
+                   steps.eligibility.filter_since_birth(conditions, t.persons())):
+            df.collect()
+            assert "skew=true" in plan_of(df)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
