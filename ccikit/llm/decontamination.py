@@ -135,19 +135,25 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
     counts as one window; one without words never matches. Returns one row per document:
     doc_id, n_words, spans (start and end in words), n_hit, longest (words of the longest
     run) and items (ids of the items found, distinct and sorted). A null text has no words;
-    an item without an id marks words but is not listed.
+    an item without an id marks words but is not listed. Rows that
+    share a doc_id, or have none, each get a row of their own.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text")).where("text IS NOT NULL")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_BYTES
     rows = None
+    if blocks > 1:  # each block reads every row: numbers tell apart rows that share a doc_id
+        work = Workspace(documents.sparkSession, "decontamination")
+        numbered = work.store(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "documents")
+        documents = numbered.select(F.col("row").alias("doc_id"), "text")
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         part = _find_passages(documents, Passages([(r[0], bytes(r[1])) for r in block], window))
         rows = part if rows is None else rows.unionAll(part)
-    if blocks > 1:  # each block has read every document: put a document's matches together again
-        rows = Workspace(documents.sparkSession, "decontamination").store(rows, "matches")
-        rows = rows.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *(
+    if blocks > 1:  # put each row's matches together again
+        rows = work.store(rows, "matches").groupBy(F.col("doc_id").alias("row")).agg(F.max("n_words").alias("n_words"), *(
             F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "lengths", "items")))
+        rows = (numbered.select("row", F.col("doc_id").cast("long")).join(rows, "row")
+                .select("doc_id", "n_words", "starts", "lengths", "items"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -43,6 +43,7 @@ def made_up_tables():
             parts.insert(random.randint(0, 1), ", ".join(passage[random.randint(0, 3):]).upper())
         docs.append((i, "\n".join(parts)))
     docs += [(200, None), (201, ""), (202, "a tiny-item here"), (203, "tiny"), (204, "no id but two words more"), (205, "of " * 3000)]
+    docs += [(206, "tiny item"), (206, "another text"), (206, "tiny item"), (None, "a tiny item"), (None, None)]
     return docs, items
 
 
@@ -57,7 +58,7 @@ def test_matches_equal_a_plain_search(spark, monkeypatch):
     expected = plain_matches(docs, items)
     assert as_rows(benchmark_matches(documents, benchmark)) == expected
     kept = {r.doc_id for r in without_benchmark(documents, benchmark).collect()}
-    assert kept == {d for d, _, n, _ in expected if not n}
+    assert kept == {d for d, _, n, _ in expected if not n} - {d for d, _, n, _ in expected if n and d is not None}
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 200)
     assert as_rows(benchmark_matches(documents, benchmark)) == expected
 
