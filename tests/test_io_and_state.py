@@ -211,3 +211,16 @@ def test_merge_replaces_only_touched_buckets(spark):
     merge.merge_keyed(spark, name, spark.range(0).select(F.col("id").alias("k"), F.lit(0).alias("v")), "k", combine)
     got = {r["k"]: r["v"] for r in spark.table(name).collect()}
     assert len(got) == 1000 and got[5] == 9 and sum(got.values()) == 999 + 9
+
+
+def test_quarantine_parts_hold_every_row_once(spark, sf0001):
+    from ccikit.plans import feed
+
+    checked = feed.condition_quarantine(spark, sf0001, "q_clean", "q_bad", "q_counts", "q_checked", "q_persons")
+    reasons = {r["reason"]: r["count"] for r in checked.groupBy("reason").count().collect()}
+    clean, bad = spark.table("q_clean"), spark.table("q_bad")
+    assert "reason" not in clean.columns and clean.count() == reasons.pop(None)
+    assert {r["reason"]: r["count"] for r in bad.groupBy("reason").count().collect()} == reasons
+    assert {r["reason"]: r["n_rows"] for r in spark.table("q_counts").where("reason IS NOT NULL").collect()} == reasons
+    again = feed.condition_quarantine(spark, sf0001, "q_clean", "q_bad", "q_counts", "q_checked", "q_persons")
+    assert again.count() == spark.table("q_clean").count() + spark.table("q_bad").count()
