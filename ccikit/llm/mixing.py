@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .workspace import Workspace
@@ -47,6 +47,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], volume: float, max_
                     .otherwise(F.least("cap", F.col("final") * F.col("weight"))).alias("target")))
 
 
+def copies_at(place: Column, units: Column, offset: Column) -> Column:
+    """Whole copies crossed by the running sum at ``place`` (from 1) when each place adds ``units``.
+
+    Only what the sum holds beyond whole copies matters, so nothing overflows in a source of any length.
+    """
+    one = F.lit(1 << UNIT_BITS)
+    rest = F.pmod(units, one)
+    start = F.pmod(F.pmod(place - 1, one) * rest + offset, one)
+    return F.shiftright(units, UNIT_BITS) + F.shiftright(start + rest, UNIT_BITS)
+
+
 def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, volume: float = 1.5, max_repeat: int = 2,
                 seed: int = 42) -> DataFrame:
     """How often the mix takes each document: one row per row of ``documents`` (doc_id, text, source).
@@ -73,8 +84,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, volume:
     within = Window.partitionBy("part", "source").orderBy("size", "doc_id")
     placed = dealt.withColumn("place", F.row_number().over(within))
     offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(2**UNIT_BITS))
-    end = (F.col("before") + F.col("place")) * F.col("units") + offset
-    copies = F.shiftright(end, UNIT_BITS) - F.shiftright(end - F.col("units"), UNIT_BITS)
+    copies = copies_at(F.col("before") + F.col("place"), F.col("units"), offset)
     same = (placed["part"] == pieces["part"]) & F.col("source").eqNullSafe(F.col("of"))
     return (placed.join(pieces, same)
             .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ccikit.llm.mixing import mix_sources, mixed_documents
+from pyspark.sql import functions as F
+
+from ccikit.llm.mixing import UNIT_BITS, copies_at, mix_sources, mixed_documents
 
 
 def expected_targets(totals, weights=(3, 1, 2), volume=1.5):
@@ -45,3 +47,11 @@ def test_everything_repeats_when_the_volume_allows(spark):
     docs = spark.createDataFrame([(1, "a b", "x"), (2, "c", "y"), (None, "d", None)], "doc_id long, text string, source string")
     assert {r.copies for r in mix_sources(docs, volume=5.0).collect()} == {2}
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_copies_in_a_source_of_billions_of_documents(spark):
+    units, offset = int(1.37 * 2**UNIT_BITS), 12345
+    places = [1, 2, 3, 10**6, 2**32, 2**32 + 1, 10**11, 10**11 + 1]
+    frame = spark.createDataFrame([(p,) for p in places], "place long")
+    got = {r.place: r.copies for r in frame.select("place", copies_at(F.col("place"), F.lit(units), F.lit(offset)).alias("copies")).collect()}
+    assert got == {p: (p * units + offset >> UNIT_BITS) - ((p - 1) * units + offset >> UNIT_BITS) for p in places}
