@@ -6,6 +6,10 @@ share an anchor can share a run. Anchors meet in shards by their hash. Where eve
 surroundings of an anchor are equal, all but the first document lose what they have in
 common. Where surroundings differ, they are gathered once each, and a suffix array of the
 shard, with the prefixes neighbours share, tells exactly which runs are equal.
+
+An anchor that stands in a large part of all documents would fill one task. Each pack reports
+such a crowded anchor once, and its runs are dealt out by their own hashes instead: a pack sends
+each distinct run once, with the first document that has it.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from .workspace import Workspace
 GRAM = 20
 PACK_BYTES = 2 << 20
 SLICE = 1 << 19
-GROUP_BYTES = 1 << 20
+NOTHING, REPEATED, COMPARE, CROWDED = range(4)  # what is to be done about an anchor
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)  # the first k bytes of a number
 PACK = "pack long, docs array<long>, missing array<boolean>, sizes array<long>, text binary, gaps binary"
@@ -152,6 +156,22 @@ class Pack(NamedTuple):
             total = _mix(total, eight[np.maximum(here, 0)] & inside, k)
         return total
 
+    def runs(self, first: np.ndarray, last: np.ndarray) -> "Runs":
+        """All runs inside the given surroundings, equal ones grouped."""
+        count = last - first - self.length + 1
+        starts = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        eight = _words_at(self.data, 8)
+        high, low = np.full(len(starts), 1, np.uint64), np.full(len(starts), 2, np.uint64)
+        for k, at in enumerate([*range(0, self.length - 8, 8), self.length - 8]):
+            part = eight[starts + at]
+            high, low = _mix(high, part, k), _mix(low, part, k + 1)
+        order = np.argsort(high)
+        starts, high, low = starts[order], high[order], low[order]
+        new = np.flatnonzero(np.r_[True, (high[1:] != high[:-1]) | (low[1:] != low[:-1])][:len(starts)])
+        group = np.repeat(np.arange(len(new)), np.diff(np.r_[new, len(starts)]))
+        doc = self.docs[np.searchsorted(self.starts, starts, side="right") - 1]
+        return Runs(starts, group, doc, high[new], low[new], np.minimum.reduceat(doc, new) if len(new) else doc)
+
     def row(self, number: int, places: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([
             pa.array([number]), pa.array([self.docs]), pa.array([self.missing]), pa.array([self.sizes]),
@@ -165,6 +185,26 @@ class Pack(NamedTuple):
         return pack, np.cumsum(_expand(row["gaps"], np.uint32), dtype=np.int64)
 
 
+class Runs(NamedTuple):
+    """Runs of a pack with the number of their group, and each group's hash and first document."""
+
+    starts: np.ndarray
+    group: np.ndarray
+    doc: np.ndarray
+    high: np.ndarray
+    low: np.ndarray
+    first_doc: np.ndarray
+
+
+def _reported(keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """(crowded, reported): which anchors stand in a pack more than ``most`` times, and positions of all others and one of each of these."""
+    _, first, which, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    crowded = count[which] > most
+    reported = ~crowded
+    reported[first] = True
+    return crowded, np.flatnonzero(reported)
+
+
 def _by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard's number with the positions of its anchors, in order."""
     shard = (keys >> np.uint64(32)) % np.uint64(shards)
@@ -181,8 +221,11 @@ def _first_of(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.repeat(np.minimum.reduceat(values, starts), np.diff(np.r_[starts, len(groups)]))
 
 
-def _judge_anchors(shard: pa.Table) -> pa.Table:
-    """For each pack's anchors: 1 if an earlier document has equal surroundings, 2 if others differ, else 0."""
+def _judge_anchors(shard: pa.Table, most: int) -> pa.Table:
+    """For each pack's anchors: whether an earlier document has equal surroundings, or which way to compare them.
+
+    Surroundings of 0 mark an anchor that is crowded in some pack; one reported more than ``most`` times is crowded too.
+    """
     packs = shard.column("pack").to_pylist()
     keys = [np.frombuffer(x.as_py(), np.uint32) for x in shard.column("keys")]
     around = [np.frombuffer(x.as_py(), np.uint64) for x in shard.column("around")]
@@ -196,13 +239,15 @@ def _judge_anchors(shard: pa.Table) -> pa.Table:
     repeat = np.diff(np.r_[starts, len(key)])
     many = np.repeat(np.maximum.reduceat(group, starts) != np.minimum.reduceat(group, starts), repeat)
     shared = np.repeat(np.maximum.reduceat(doc, starts) != np.minimum.reduceat(doc, starts), repeat)
+    crowded = np.repeat(np.minimum.reduceat(context, starts) == 0, repeat)
+    way = np.where(crowded | (many & shared & (np.repeat(repeat, repeat) > most)), CROWDED, np.where(many & shared, COMPARE, NOTHING))
     verdict = np.empty(len(key), np.uint8)
-    verdict[order] = np.where(doc > _first_of(group, doc), 1, np.where(many & shared, 2, 0))
+    verdict[order] = np.where((context > 0) & (doc > _first_of(group, doc)), REPEATED, way)
     parts = np.split(verdict, np.cumsum(sizes)[:-1])
     return pa.table({"pack": pa.array(packs, pa.int64()), "shard": shard.column("shard"), "verdict": pa.array([p.tobytes() for p in parts], pa.binary())})
 
 
-def _compare_surroundings(shard: pa.Table, length: int) -> pa.Table:
+def _compare_surroundings(shard: pa.Table, length: int, group_bytes: int) -> pa.Table:
     """Runs that also stand in an earlier document, as (pack, start) of their first bytes."""
     rows = shard.to_pylist()
     key = np.concatenate([np.frombuffer(r["keys"], np.uint32) for r in rows])
@@ -216,7 +261,7 @@ def _compare_surroundings(shard: pa.Table, length: int) -> pa.Table:
     found: list[tuple[np.ndarray, np.ndarray]] = []
     # Anchors are taken in groups whose texts fit one suffix array; equal anchors stay together.
     new = np.r_[True, key[order][1:] != key[order][:-1]]
-    filled = (np.cumsum(size[order] + 1) // GROUP_BYTES)[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+    filled = (np.cumsum(size[order] + 1) // group_bytes)[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
     for part in np.split(order, np.flatnonzero(np.diff(filled)) + 1):
         sizes = size[part] + 1
         owner = np.repeat(np.arange(len(part)), sizes)
@@ -234,7 +279,8 @@ def _compare_surroundings(shard: pa.Table, length: int) -> pa.Table:
                      "runs": pa.array([np.unique(start[origin == k]).tobytes() for k in range(len(rows))], pa.binary())})
 
 
-def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 50, crowded_in_pack: int = 64, crowded_in_all: int = 1 << 14,
+                   group_bytes: int = 1 << 20) -> DataFrame:
     """Each document without the bytes it shares with an earlier one, in runs of ``length`` bytes or more.
 
     ``documents`` has doc_id and text; text counts as UTF-8 bytes, null as empty. A byte goes
@@ -242,6 +288,10 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     doc_id, judged on the texts as given. Returns doc_id, n_bytes, spans (start and end of
     each removed stretch) and kept (the remaining bytes). Rows without a doc_id, and rows with
     the same doc_id among themselves, lose nothing to each other.
+
+    An anchor that stands more than ``crowded_in_pack`` times in one pack, or in more than
+    ``crowded_in_all`` reports, is compared run by run. Suffix arrays take about ``group_bytes``
+    of surroundings at a time. Neither changes the result.
     """
     spark = documents.sparkSession
     work = Workspace(spark, "substrings")
@@ -268,7 +318,9 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
             own, places = Pack.read(row, length)
             keys = own.keys(places)
             doc, first, last = own.rooms(places, keys)
-            around, doc = own.surroundings(places, first, last), own.docs[doc]
+            crowded, reported = _reported(keys, crowded_in_pack)
+            around = np.where(crowded, np.uint64(0), own.surroundings(places, first, last))[reported]
+            keys, doc = keys[reported], own.docs[doc[reported]]
             for shard, at in _by_shard(keys, shards):
                 yield pa.record_batch([
                     pa.array([shard]), pa.array([row["pack"]]), pa.array([keys[at].astype(np.uint32).tobytes()], pa.binary()),
@@ -276,20 +328,22 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
                 ], names=["shard", "pack", "keys", "around", "owners"])
 
     judged = work.store(packs.mapInArrow(send_anchors, "shard long, pack long, keys binary, around binary, owners binary")
-                        .groupBy("shard").applyInArrow(_judge_anchors, "pack long, shard long, verdict binary"), "judged")
+                        .groupBy("shard").applyInArrow(lambda shard: _judge_anchors(shard, crowded_in_all), "pack long, shard long, verdict binary"), "judged")
     verdicts = judged.groupBy("pack").agg(F.map_from_entries(F.collect_list(F.struct("shard", "verdict"))).alias("verdicts"))
 
     def verdict_of(row: dict, keys: np.ndarray) -> np.ndarray:
         verdict, known = np.zeros(len(keys), np.uint8), dict(row["verdicts"] or ())
-        for shard, at in _by_shard(keys, shards):
-            verdict[at] = np.frombuffer(known[shard], np.uint8)
+        crowded, reported = _reported(keys, crowded_in_pack)
+        for shard, at in _by_shard(keys[reported], shards):
+            verdict[reported[at]] = np.frombuffer(known[shard], np.uint8)
+        verdict[crowded] = CROWDED
         return verdict
 
     def send_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in _single_rows(b)):
             own, places = Pack.read(row, length)
             keys = own.keys(places)
-            open_ = verdict_of(row, keys) == 2
+            open_ = verdict_of(row, keys) == COMPARE
             doc, first, last = (x[open_] for x in own.rooms(places, keys))
             keys = keys[open_]
             for shard, at in _by_shard(keys, shards):
@@ -303,17 +357,45 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
 
     compared = work.store(
         packs.join(verdicts, "pack").mapInArrow(send_surroundings, "shard long, pack long, keys binary, owners binary, first binary, size binary, text binary")
-        .groupBy("shard").applyInArrow(lambda shard: _compare_surroundings(shard, length), "pack long, runs binary"), "compared")
+        .groupBy("shard").applyInArrow(lambda shard: _compare_surroundings(shard, length, group_bytes), "pack long, runs binary"), "compared")
     runs = compared.groupBy("pack").agg(F.collect_list("runs").alias("runs"))
 
+    def crowded_runs(own: Pack, places: np.ndarray, keys: np.ndarray, verdict: np.ndarray) -> Runs:
+        _, first, last = own.rooms(places, keys)
+        return own.runs(first[verdict == CROWDED], last[verdict == CROWDED])
+
+    def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for r in _single_rows(b)):
+            own, places = Pack.read(row, length)
+            keys = own.keys(places)
+            verdict = verdict_of(row, keys)
+            if (verdict == CROWDED).any():
+                found = crowded_runs(own, places, keys, verdict)
+                yield pa.record_batch([
+                    pa.array(np.full(len(found.high), row["pack"])), pa.array(np.arange(len(found.high), dtype=np.int32)),
+                    pa.array(found.high.view(np.int64)), pa.array(found.low.view(np.int64)), pa.array(found.first_doc),
+                ], names=["pack", "number", "high", "low", "doc"])
+
+    # Both sides of the join are stored tables, so Spark can split a run that most packs hold.
+    crowds = work.store(packs.join(verdicts, "pack").mapInArrow(send_runs, "pack long, number int, high long, low long, doc long"), "crowds")
+    origins = work.store(crowds.groupBy("high", "low").agg(F.min("doc").alias("origin"), F.max("doc").alias("latest"))
+                         .where("latest > origin").drop("latest"), "origins")
+    later = (crowds.join(origins, ["high", "low"]).where("doc > origin")
+             .groupBy("pack").agg(F.collect_list("number").alias("later")))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for row in (r for b in batches for r in _single_rows(b)):
             own, places = Pack.read(row, length)
             keys = own.keys(places)
-            again = verdict_of(row, keys) == 1
-            _, first, last = (x[again] for x in own.rooms(places, keys))
+            verdict = verdict_of(row, keys)
+            _, first, last = (x[verdict == REPEATED] for x in own.rooms(places, keys))
             starts = np.concatenate([np.frombuffer(r, np.int64) for r in row["runs"] or ()] or [np.empty(0, np.int64)])
+            if (verdict == CROWDED).any():
+                found = crowded_runs(own, places, keys, verdict)
+                elsewhere = np.zeros(len(found.high), bool)
+                elsewhere[row["later"] or []] = True
+                starts = np.r_[starts, found.starts[elsewhere[found.group] | (found.doc > found.first_doc[found.group])]]
             change = np.zeros(len(own.data) + 1, np.int32)
             np.add.at(change, np.r_[first, starts], 1)
             np.add.at(change, np.r_[last, starts + length], -1)
@@ -327,7 +409,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
             yield pa.record_batch([pa.array(own.docs, mask=own.missing), pa.array(own.sizes), pa.array(spans, kind), pa.array(kept, pa.binary())],
                                   names=["doc_id", "n_bytes", "spans", "kept"])
 
-    return (packs.join(verdicts, "pack", "left").join(runs, "pack", "left")
+    return (packs.join(verdicts, "pack", "left").join(runs, "pack", "left").join(later, "pack", "left")
             .mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"))
 
 

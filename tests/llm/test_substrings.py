@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from ccikit.llm import substrings
 from ccikit.llm.substrings import remove_repeats, without_repeats
 
@@ -45,11 +47,18 @@ def made_up_texts():
     return rows
 
 
-def test_removal_equals_a_plain_search(spark, monkeypatch):
-    monkeypatch.setattr(substrings, "GROUP_BYTES", 3000)
+def test_removal_equals_a_plain_search(spark):
     rows = made_up_texts()
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, pack string").repartition(5)
-    got = sorted(((r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in remove_repeats(docs).collect()), key=str)
+    got = sorted(((r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in remove_repeats(docs, group_bytes=3000).collect()), key=str)
+    assert got == plain_removal(rows)
+
+
+@pytest.mark.parametrize("in_pack, in_all", [(0, 1 << 14), (6, 1 << 14), (64, 5), (6, 20)])
+def test_crowded_anchors_are_compared_run_by_run(spark, in_pack, in_all):
+    rows = made_up_texts()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = sorted(((r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in remove_repeats(docs, crowded_in_pack=in_pack, crowded_in_all=in_all).collect()), key=str)
     assert got == plain_removal(rows)
 
 
