@@ -33,6 +33,8 @@ SLICE = 1 << 19
 NOTHING, REPEATED, COMPARE, CROWDED = range(4)  # what is to be done about an anchor
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)  # the first k bytes of a number
+OPEN = pa.schema([*((c, pa.int64()) for c in ("pack", "shard", "number", "high", "low", "doc")),
+                  *((c, pa.binary()) for c in ("keys", "owners", "first", "size", "text"))])
 PACK = "pack long, docs array<long>, missing array<boolean>, sizes array<long>, text binary, gaps binary"
 
 
@@ -339,45 +341,42 @@ def remove_repeats(documents: DataFrame, length: int = 50, crowded_in_pack: int
         verdict[crowded] = CROWDED
         return verdict
 
-    def send_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in _single_rows(b)):
-            own, places = Pack.read(row, length)
-            keys = own.keys(places)
-            open_ = verdict_of(row, keys) == COMPARE
-            doc, first, last = (x[open_] for x in own.rooms(places, keys))
-            keys = keys[open_]
-            for shard, at in _by_shard(keys, shards):
-                size = last[at] - first[at]
-                bytes_at = np.repeat(first[at] - np.cumsum(size) + size, size) + np.arange(size.sum())
-                yield pa.record_batch([
-                    pa.array([shard]), pa.array([row["pack"]]), pa.array([keys[at].astype(np.uint32).tobytes()], pa.binary()),
-                    pa.array([own.docs[doc[at]].tobytes()], pa.binary()), pa.array([first[at].tobytes()], pa.binary()),
-                    pa.array([size.astype(np.uint8).tobytes()], pa.binary()), pa.array([own.data[bytes_at].tobytes()], pa.binary()),
-                ], names=["shard", "pack", "keys", "owners", "first", "size", "text"])
-
-    compared = work.store(
-        packs.join(verdicts, "pack").mapInArrow(send_surroundings, "shard long, pack long, keys binary, owners binary, first binary, size binary, text binary")
-        .groupBy("shard").applyInArrow(lambda shard: _compare_surroundings(shard, length, group_bytes), "pack long, runs binary"), "compared")
-    runs = compared.groupBy("pack").agg(F.collect_list("runs").alias("runs"))
-
     def crowded_runs(own: Pack, places: np.ndarray, keys: np.ndarray, verdict: np.ndarray) -> Runs:
         _, first, last = own.rooms(places, keys)
         return own.runs(first[verdict == CROWDED], last[verdict == CROWDED])
 
-    def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Surroundings to compare, by shard, and the distinct runs of crowded anchors, by number."""
+        def rows(count: int, **columns: pa.Array) -> pa.RecordBatch:
+            return pa.record_batch([columns.get(c.name, pa.nulls(count, c.type)) for c in OPEN], schema=OPEN)
+
         for row in (r for b in batches for r in _single_rows(b)):
             own, places = Pack.read(row, length)
             keys = own.keys(places)
             verdict = verdict_of(row, keys)
             if (verdict == CROWDED).any():
                 found = crowded_runs(own, places, keys, verdict)
-                yield pa.record_batch([
-                    pa.array(np.full(len(found.high), row["pack"])), pa.array(np.arange(len(found.high), dtype=np.int32)),
-                    pa.array(found.high.view(np.int64)), pa.array(found.low.view(np.int64)), pa.array(found.first_doc),
-                ], names=["pack", "number", "high", "low", "doc"])
+                n = len(found.high)
+                yield rows(n, pack=pa.array(np.full(n, row["pack"])), number=pa.array(np.arange(n)), high=pa.array(found.high.view(np.int64)),
+                           low=pa.array(found.low.view(np.int64)), doc=pa.array(found.first_doc))
+            doc, first, last = (x[verdict == COMPARE] for x in own.rooms(places, keys))
+            keys = keys[verdict == COMPARE]
+            for shard, at in _by_shard(keys, shards):
+                size = last[at] - first[at]
+                bytes_at = np.repeat(first[at] - np.cumsum(size) + size, size) + np.arange(size.sum())
+                parts = {"keys": keys[at].astype(np.uint32), "owners": own.docs[doc[at]], "first": first[at], "size": size.astype(np.uint8),
+                         "text": own.data[bytes_at]}
+                yield rows(1, pack=pa.array([row["pack"]]), shard=pa.array([shard]),
+                           **{name: pa.array([x.tobytes()], pa.binary()) for name, x in parts.items()})
 
+    kinds = ", ".join(f"{c.name} {'long' if c.type == pa.int64() else 'binary'}" for c in OPEN)
+    sent = work.store(packs.join(verdicts, "pack").mapInArrow(send_open, kinds), "open")
+    compared = work.store(
+        sent.where("shard IS NOT NULL").select("shard", "pack", "keys", "owners", "first", "size", "text")
+        .groupBy("shard").applyInArrow(lambda shard: _compare_surroundings(shard, length, group_bytes), "pack long, runs binary"), "compared")
+    runs = compared.groupBy("pack").agg(F.collect_list("runs").alias("runs"))
     # Both sides of the join are stored tables, so Spark can split a run that most packs hold.
-    crowds = work.store(packs.join(verdicts, "pack").mapInArrow(send_runs, "pack long, number int, high long, low long, doc long"), "crowds")
+    crowds = sent.where("number IS NOT NULL").select("pack", "number", "high", "low", "doc")
     origins = work.store(crowds.groupBy("high", "low").agg(F.min("doc").alias("origin"), F.max("doc").alias("latest"))
                          .where("latest > origin").drop("latest"), "origins")
     later = (crowds.join(origins, ["high", "low"]).where("doc > origin")
