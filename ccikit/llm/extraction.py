@@ -107,6 +107,8 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether a tag opens page furniture; an article's own header belongs to the article."""
     if tag in FURNITURE_TAGS and not (tag == "header" and in_article):
         return True
+    if tag in ("article", "body", "main"):  # their names tell of the page's layout, as in "has-sidebar"
+        return False
     names = " ".join(filter(None, (x for found in NAMED.findall(attributes) for x in found))) if attributes else ""
     return bool(names) and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
 

@@ -33,6 +33,14 @@ def test_page_without_article_markup():
     assert main_text(page, TREE) == f"A short title here {text} {text}"
 
 
+def test_names_of_the_page_and_the_article_mark_nothing():
+    text = " ".join(["word"] * 60)
+    for name in ("has-sidebar", "no-sidebar", "header-fixed", "search-result"):
+        for inside in (f"<p>{text}</p>", f"<article class='{name}'><p>{text}</p></article>", f"<main id={name}><p>{text}</p></main>"):
+            page = f'<body class="{name}">{inside}<div class="sidebar"><p>{text} aside</p></div></body>'
+            assert main_text(page, TREE) == text
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "x"), (None, "u", "plain < text", "x"), (4, "u", "<article>" + "long " * 100_000, "x"),
             (5, "u", "<article><p>cut <a href='", "x"), (6, "u", "<p " * 5000, "x"), (7, "u", "<article>a&nbsp;\n b<", "x"), (7, "u", "</div></p>", "x")]
