@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .linear import Row, SparseRegression, softmax
+from .sampling import hash_limit, hash_place
 
 FEATURES = 1 << 15
 LEARNED_ROWS = 4000
@@ -90,9 +91,9 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], rarity, np.zeros((FEATURES + 1, 0), np.float32), 1.0)
-    share = F.create_map(*[F.lit(x) for lang in languages
-                           for x in (lang, int((1 << 20) * min(1.0, LEARNED_ROWS / len(languages) / sizes[lang])))])
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 20)) < share[F.col("lang")])
+    limit = F.create_map(*[x for lang in languages
+                           for x in (F.lit(lang), F.lit(hash_limit(LEARNED_ROWS / len(languages), sizes[lang])).cast("long"))])
+    chosen = labelled.where(hash_place("doc_id", "lang") < limit[F.col("lang")])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
