@@ -174,8 +174,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents that repeat no benchmark passage."""
-    hit = benchmark_matches(documents, benchmark, window).where("n_hit > 0").select("doc_id")
-    return documents.join(hit, "doc_id", "left_anti").select(*documents.columns)
+    numbered = Workspace(documents.sparkSession, "decontamination").store_numbered(documents, "rows")
+    found = benchmark_matches(numbered.select(F.col("_row").alias("doc_id"), "text"), benchmark, window)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("_row"))
+    return numbered.join(hit, "_row", "left_anti").select(*documents.columns)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,5 +143,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_known_language(documents: DataFrame) -> DataFrame:
     """The documents whose language can be told; those without any letter go."""
-    unknown = identify_from_own_labels(documents).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return documents.join(unknown, "doc_id", "left_anti").select(*documents.columns)
+    model = train_language_model(documents.where(~is_held_out(F.col("doc_id"))))
+    place = documents.columns.index("text")
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.predict(text.as_py())[0] != UNKNOWN for text in batch.column(place)], pa.bool_()))
+
+    return documents.mapInArrow(known, documents.schema)

@@ -59,20 +59,21 @@ def copies_at(place: Column, units: Column, offset: Column) -> Column:
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, volume: float = 1.5, max_repeat: int = 2,
-                seed: int = 42) -> DataFrame:
+                seed: int = 42, also: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document: one row per row of ``documents`` (doc_id, text, source).
 
     Returns doc_id, source, size (words in the text, 0 if null), source_size, target (words
     wanted from its source), copies and taken (words the mix takes). A source without words
-    has target 0 and is not taken. Repeated rows count as documents of their own.
+    has target 0 and is not taken. Repeated rows count as documents of their own; columns named
+    in ``also`` are returned too and order rows that share size and doc_id.
     """
     work = Workspace(documents.sparkSession, "mixing")
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sizes = work.store(documents.select("doc_id", "source", words.alias("size")), "sizes")
+    sizes = work.store(documents.select("doc_id", "source", words.alias("size"), *also), "sizes")
     targets = work.store(source_targets(sizes, weights, volume, max_repeat), "targets")
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Stored in sorted parts, so that a source of any size is summed in pieces.
-    dealt = work.store(sizes.repartitionByRange(parts, F.col("source"), F.col("size"), F.col("doc_id"))
+    dealt = work.store(sizes.repartitionByRange(parts, "source", "size", "doc_id", *also)
                        .withColumn("part", F.spark_partition_id()), "sorted")
     rate = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * 2**UNIT_BITS)).otherwise(0)
     rates = targets.withColumn("units", rate.cast("long"))
@@ -81,24 +82,22 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, volume:
               .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).drop("rows"))
     pieces = work.store(starts.alias("s").join(rates.alias("r"), F.col("s.source").eqNullSafe(F.col("r.source")))
                         .select("part", F.col("s.source").alias("of"), "before", "source_size", "target", "units"), "pieces")
-    within = Window.partitionBy("part", "source").orderBy("size", "doc_id")
+    within = Window.partitionBy("part", "source").orderBy("size", "doc_id", *also)
     placed = dealt.withColumn("place", F.row_number().over(within))
     offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(2**UNIT_BITS))
     copies = copies_at(F.col("before") + F.col("place"), F.col("units"), offset)
     same = (placed["part"] == pieces["part"]) & F.col("source").eqNullSafe(F.col("of"))
     return (placed.join(pieces, same)
-            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
+            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), *also)
             .withColumn("taken", F.col("copies") * F.col("size")))
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself: each document as many times as it is taken.
-
-    Rows that share a doc_id are taken alike; a row without one is not taken.
-    """
-    taken = (mix_sources(documents, **options).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-             .where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")))
-    return documents.join(taken, "doc_id").select(*documents.columns)
+    """The mix itself: each row as many times as it is taken, whatever its doc_id."""
+    numbered = Workspace(documents.sparkSession, "mixing").store_numbered(documents, "rows")
+    taken = (mix_sources(numbered, also=["_row"], **options).where("copies > 0")
+             .select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")))
+    return numbered.join(taken, "_row").select(*documents.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

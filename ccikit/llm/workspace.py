@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.sinks import scratch_dir
 
@@ -27,3 +28,7 @@ class Workspace:
         self._stored += 1
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def store_numbered(self, df: DataFrame, name: str) -> DataFrame:
+        """Like :meth:`store`, with a column ``_row`` that tells apart rows with the same or no id."""
+        return self.store(df.withColumn("_row", F.monotonically_increasing_id()), name)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from ccikit.llm.decontamination import without_benchmark
+from ccikit.llm.language import with_known_language
+from ccikit.llm.mixing import mixed_documents
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -32,3 +35,17 @@ def test_stages_take_effect(spark, tmp_path):
     assert set(kept["decontamination"]) == everything - {100, 101, 102, 103}
     mix = corpus_pipeline.run(spark, str(tmp_path))
     assert mix.columns == documents.columns and {r.doc_id for r in mix.collect()} <= set(kept["decontamination"])
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    leak = "one two three four five six seven eight nine ten"
+    rows = [(1, "clean text", "en", "a"), (1, leak, "en", "a"), (None, leak, "en", "a"), (None, "more clean text", "en", "b"), (1, "12 !", "en", "b")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    benchmark = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    texts = lambda df: sorted(r.text for r in df.collect())
+    assert texts(without_benchmark(documents, benchmark)) == ["12 !", "clean text", "more clean text"]
+    letters = [(None if k % 2 else k, "the cat and the dog", "en", "a") for k in range(20)]
+    known = with_known_language(documents.unionAll(spark.createDataFrame(letters, documents.schema)))
+    assert known.count() == len(letters) + 4 and "12 !" not in texts(known)
+    mix = mixed_documents(documents, weights=[1], volume=2, max_repeat=2)
+    assert texts(mix) == sorted(2 * [r[1] for r in rows])
