@@ -8,6 +8,7 @@ covers enough of it. Exact phrases are read off the same walk.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import repeat
@@ -36,17 +37,8 @@ TEMPLATES = {
     ),
     "apache-2": (
         "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    ),
-    "cc-by-nc": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "cc-by": ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
-    "gpl-3": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -54,6 +46,27 @@ TEMPLATES = {
     ),
     "mpl-2": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
 }
+# Runs of words that tell a licence from its neighbours; a template that has one is found only with it.
+TELLING = {"mit": ["MIT License"], "apache-2": ["Apache License, Version 2", "apache.org/licenses"], "mpl-2": ["Mozilla Public License, v. 2"]}
+
+for _label, _name, _version in (
+        ("gpl-2", "General", "2"), ("gpl-3", "General", "3"), ("lgpl-2", "Library General", "2"), ("lgpl-2.1", "Lesser General", "2.1"),
+        ("lgpl-3", "Lesser General", "3"), ("agpl-3", "Affero General", "3")):
+    TEMPLATES[_label] = (
+        f"This work is licensed under the GNU {_name} Public License, version {_version}",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} "
+        f"Public License as published by the Free Software Foundation, either version {_version} of the License",
+        f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License version {_version} "
+        "as published by the Free Software Foundation",
+    )
+    TELLING[_label] = [f"GNU {_name} Public License", f"version {_version}"]
+
+for _label, _name in (
+        ("cc-by", "Attribution"), ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-nd", "Attribution-NoDerivatives"),
+        ("cc-by-nc", "Attribution-NonCommercial"), ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+        ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives")):
+    TEMPLATES[_label] = (f"Licensed under {_label} 4.0", f"This work is licensed under a Creative Commons {_name} 4.0 International License")
+    TELLING[_label] = [f"{_label} 4", f"Commons {_name} 4"]
 
 FOUND = ("n_words long, places array<struct<start: long, phrase: string>>, "
          "spans array<struct<start: long, end: long, label: string, coverage: double>>")
@@ -62,11 +75,16 @@ FOUND = ("n_words long, places array<struct<start: long, phrase: string>>, "
 class LicenseAutomaton:
     """Every run of words of the templates and phrases, with where it stands in them."""
 
-    def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, Sequence[str]]):
+    def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, Sequence[str]],
+                 telling: Mapping[str, Sequence[str]] = TELLING):
         self.phrases = list(phrases)
         self.labels = [label for label, texts in templates.items() for _ in texts]
         texts = [plain_words(t.encode()) for t in [*(t for ts in templates.values() for t in ts), *phrases]]
         self.sizes = [len(t) for t in texts]
+        self.telling: list[set[tuple[int, int]]] = []  # by template, first and last word of the runs that must be found
+        for label, words in zip(self.labels, texts):
+            runs = [plain_words(t.encode()) for t in telling.get(label, ())]
+            self.telling.append({(i, i + len(r) - 1) for r in runs for i in range(len(words)) if words[i:i + len(r)] == r})
         self.vocabulary: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -154,15 +172,17 @@ class LicenseAutomaton:
         return len(words), places, self._chain(runs, largest_gap, least_cover) if runs else []
 
     def _chain(self, runs: list[tuple[int, int, int]], largest_gap: int, least_cover: float) -> list[dict]:
-        """Runs of one template, in its order and close together, as spans that cover enough of it."""
-        open_: dict[int, list[int]] = {}  # by text: first and last word, last template word, words covered
+        """Runs of one template, in its order and close together, as spans that cover enough of it.
+
+        Of spans that overlap only the best covered stays, the one with more words if equal.
+        """
+        open_: dict[int, tuple[int, int, int, int, set]] = {}  # first and last word, last template word, words covered, telling runs
         spans = []
 
         def close(text: int) -> None:
-            start, last, _, covered = open_.pop(text)
-            if covered >= least_cover * self.sizes[text]:
-                spans.append({"start": start, "end": last + 1, "label": self.labels[text],
-                              "coverage": min(1.0, covered / self.sizes[text])})
+            start, last, _, covered, told = open_.pop(text)
+            if covered >= least_cover * self.sizes[text] and told == self.telling[text]:
+                spans.append((min(1.0, covered / self.sizes[text]), covered, start, last + 1, self.labels[text]))
 
         for place, state, length in runs:
             for text, at in self.ends[state].items():
@@ -170,14 +190,20 @@ class LicenseAutomaton:
                 if chain and (place - length - chain[1] > largest_gap or at <= chain[2]):
                     close(text)
                     chain = None
+                told = {(a, b) for a, b in self.telling[text] if at - length < a and b <= at}
                 if chain:
                     fresh = min(length, place - chain[1], at - chain[2])
-                    open_[text] = [chain[0], place, at, chain[3] + fresh]
+                    open_[text] = chain[0], place, at, chain[3] + fresh, chain[4] | told
                 else:
-                    open_[text] = [place - length + 1, place, at, length]
+                    open_[text] = place - length + 1, place, at, length, told
         for text in list(open_):
             close(text)
-        return sorted(spans, key=lambda s: (s["start"], s["end"], s["label"]))
+        kept: list[tuple[int, int, str, float]] = []  # sorted and disjoint
+        for coverage, _, start, end, label in sorted(spans, key=lambda s: (-s[0], -s[1], *s[2:])):
+            k = bisect_left(kept, (start,))
+            if (not k or kept[k - 1][1] <= start) and (k == len(kept) or end <= kept[k][0]):
+                kept.insert(k, (start, end, label, coverage))
+        return [dict(zip(("start", "end", "label", "coverage"), s)) for s in kept]
 
 
 def scan_licenses(files: DataFrame, phrases: Mapping[str, str] = PHRASES,

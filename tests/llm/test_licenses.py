@@ -28,6 +28,20 @@ def test_walk_gives_matching_statistics():
                 assert known[text][at - length + 1:at + 1] == run
 
 
+def test_neighbouring_licences_are_told_apart():
+    automaton = LicenseAutomaton(PHRASES, TEMPLATES)
+    found = lambda text: [s["label"] for s in automaton.scan(text.encode(), 3, 4, 0.8)[2]]
+    for label, texts in TEMPLATES.items():
+        for text in texts:
+            assert found(text) == found(f"see below. {text}. All of it") == [label]
+    notice = TEMPLATES["gpl-3"][1]
+    assert found(notice.replace("version 3", "version 2")) == ["gpl-2"]
+    assert found(notice.replace("program", "library").replace("General", "Lesser General")) == ["lgpl-3"]
+    assert found(notice.replace("version 3", "version 9")) == []
+    assert found("This work is licensed under a Creative Commons Attribution-Other 4.0 International License") == []
+    assert found(f"{notice}. {TEMPLATES['mit'][1]}") == ["gpl-3", "mit"]
+
+
 def test_phrases_and_templates(spark, tmp_path):
     grant = TEMPLATES["mit"][1]
     rows = [
