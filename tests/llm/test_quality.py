@@ -33,6 +33,23 @@ def test_unlabelled_documents_are_told_apart(spark):
     assert all(got[r[0]].keep == (got[r[0]].score >= 0.5 and got[r[0]].toxicity < 0.5) for r in rows)
 
 
+def test_rare_words_without_labels_are_learned(spark):
+    random.seed(4)
+    words = [f"w{k}" for k in range(60)]
+    rows = []
+    for i in range(14_000):
+        bad = i < 300 or i % 500 == 0
+        text = random.choices(words, k=12) + (["junk###"] if bad and i < 1000 else ["flimflam"] if bad else [])
+        rows.append((i, " ".join(text), "spam" if bad else f"s{i % 3}", "en"))
+    schema = "doc_id long, text string, source string, lang string"
+    labels = spark.createDataFrame([(r[0], int(r[2] != "spam"), None) for r in rows[:1000]], "doc_id long, quality int, toxic int")
+    models = train_quality_model(spark.createDataFrame(rows, schema), labels)
+    fresh = [(k, " ".join(random.choices(words, k=12) + ["flimflam"] * (k % 2)), "s1", "en") for k in range(100)]
+    view = models["quality"].text
+    odds = [float(view[text_features(r[1].encode())].sum() + view[-1]) for r in fresh]
+    assert sum((x < 0) == bool(r[0] % 2) for x, r in zip(odds, fresh)) > 0.9 * len(fresh)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None, None), (2, "", "a", "en"), (None, "x " * 90_000, "a", None), (2, "", "a", "en")],
                                  "doc_id long, text string, source string, lang string")
