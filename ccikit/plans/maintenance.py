@@ -18,7 +18,7 @@ from ..functions.catalog import Catalog, default_catalog
 from ..functions.local import local_frame, sql_literal
 from ..operators import scoring, versions
 from ..operators.scoring import MASK, SCORE
-from ..sources import merge
+from ..sources import merge, tables
 from ..sources.readers import ClinicalTables
 
 STATE_COLUMNS = ("person_id", MASK, SCORE)
@@ -78,7 +78,7 @@ LOG_SCHEMA = "load_date date, last_loaded_at timestamp_ntz, n_rows bigint, diges
 
 def applied_days(spark: SparkSession, log_table: str) -> set[tuple]:
     """(load date, latest load time, rows, digest of the rows) of every day as it was applied."""
-    if not merge.table_exists(spark, log_table):
+    if not tables.table_exists(spark, log_table):
         return set()
     return {tuple(r) for r in spark.table(log_table).distinct().collect()}
 
@@ -106,8 +106,8 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, target: str, lo
                                  & (F.col("etl_loaded_at") < F.lit(end).cast("timestamp_ntz"))
                                  & load_date.isin(*[d[0] for d in step]))
         merge.merge_keyed(spark, target, batch, "condition_occurrence_id", latest_per_id)
-        local_frame(spark, step, LOG_SCHEMA).write.mode("append").format("parquet").saveAsTable(log_table)
-    if not merge.table_exists(spark, target):
+        tables.append_rows(local_frame(spark, step, LOG_SCHEMA), log_table)
+    if not tables.table_exists(spark, target):
         empty = deliveries.where(F.lit(False))
         merge.create_keyed_table(empty, target, "condition_occurrence_id")
     return spark.table(target).drop(merge.BUCKET)
@@ -116,14 +116,14 @@ def apply_deliveries(spark: SparkSession, deliveries: DataFrame, target: str, lo
 def condition_cdc_merge(spark: SparkSession, data_dir: str, target: str | None = None, rebuild: bool = False) -> DataFrame:
     """Apply every day's diagnosis deliveries to the current-version table; return the target.
 
-    The target and its log stay between calls, so a call applies only what is new. Each feed
+    The target and its log stay between calls and sessions, so a call applies only what is new. Each feed
     folder has a target of its own unless ``target`` names one. ``rebuild`` starts afresh.
     """
     rows = ClinicalTables(spark, data_dir).read("condition_occurrence", list(CDC_COLUMNS))
     target = target or f"condition_current_{crc32(data_dir.rstrip('/').encode()):08x}"
     if rebuild:
         for table in (target, f"{target}_batches"):
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            tables.drop_table(spark, table)
     return apply_deliveries(spark, rows, target, f"{target}_batches").select(*CDC_COLUMNS)
 
 

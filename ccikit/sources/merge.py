@@ -10,16 +10,15 @@ was complete when a job stopped is put in place before the next merge begins.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
-
+from . import tables
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+BUCKET = "_bucket"
 
 
 def with_bucket(df: DataFrame, key: str, n_buckets: int) -> DataFrame:
@@ -31,12 +30,10 @@ def default_buckets(spark: SparkSession) -> int:
 
 
 def create_keyed_table(df: DataFrame, name: str, key: str, n_buckets: int | None = None) -> None:
-    """Drop and recreate ``name`` from ``df``, partitioned by the key's hash bucket."""
-    spark = df.sparkSession
-    n = n_buckets or default_buckets(spark)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    with_bucket(df, key, n).repartition(n, BUCKET).write.format("parquet").partitionBy(BUCKET).saveAsTable(name)
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('merge.buckets' = '{n}', 'merge.key' = '{key}')")
+    """Replace ``name`` by the rows of ``df``, partitioned by the key's hash bucket."""
+    n = n_buckets or default_buckets(df.sparkSession)
+    tables.create_table(with_bucket(df, key, n).repartition(n, BUCKET), name, partition_by=[BUCKET],
+                        properties={"merge.buckets": n, "merge.key": key})
 
 
 def _buckets_of(spark: SparkSession, name: str) -> int:
@@ -44,28 +41,34 @@ def _buckets_of(spark: SparkSession, name: str) -> int:
     return int(props["merge.buckets"])
 
 
+def _merges(spark: SparkSession, name: str) -> str:
+    """The folder for merges in progress, beside the table's own files, where readers do not look."""
+    return f"{tables.location(spark, name)}/_merges"
+
+
 def _finish_merge(spark: SparkSession, name: str) -> None:
     """Replace the buckets of ``name`` that a complete stage holds; an incomplete stage is void."""
-    stage = f"{name}__merge_stage"
-    if not table_exists(spark, stage):
-        return
-    complete = any(r["key"] == "merge.complete" for r in spark.sql(f"SHOW TBLPROPERTIES {stage}").collect())
-    staged = spark.table(stage).select(*spark.table(name).columns)
-    if complete and not staged.isEmpty():
-        # insertInto honours only the session's overwrite mode: switch it to dynamic so that
-        # just the buckets present in the stage are replaced, then restore it.
-        key_conf = "spark.sql.sources.partitionOverwriteMode"
-        before = spark.conf.get(key_conf, None)
-        spark.conf.set(key_conf, "dynamic")
-        try:
-            staged.repartition(BUCKET).write.mode("overwrite").insertInto(name)
-        finally:
-            if before is None:
-                spark.conf.unset(key_conf)
-            else:
-                spark.conf.set(key_conf, before)
-    spark.sql(f"DROP TABLE {stage}")
-    spark.catalog.refreshTable(name)
+    for step in tables.children(spark, _merges(spark, name)):
+        done = f"{step}/_done"
+        if tables.file_exists(spark, done) or not tables.file_exists(spark, f"{step}/merged/_SUCCESS"):
+            continue
+        schema = spark.table(name).schema
+        staged = spark.read.schema(schema).parquet(f"{step}/merged")
+        if not staged.isEmpty():
+            # insertInto honours only the session's overwrite mode: switch it to dynamic so that
+            # just the buckets present in the stage are replaced, then restore it.
+            key_conf = "spark.sql.sources.partitionOverwriteMode"
+            before = spark.conf.get(key_conf, None)
+            spark.conf.set(key_conf, "dynamic")
+            try:
+                staged.repartition(BUCKET).write.mode("overwrite").insertInto(name)
+            finally:
+                if before is None:
+                    spark.conf.unset(key_conf)
+                else:
+                    spark.conf.set(key_conf, before)
+        tables.write_note(spark, done)
+        spark.catalog.refreshTable(name)
 
 
 def merge_keyed(spark: SparkSession, name: str, updates: DataFrame, key: str,
@@ -76,21 +79,20 @@ def merge_keyed(spark: SparkSession, name: str, updates: DataFrame, key: str,
     columns) and returns one row per key. It must be idempotent and order-free
     (latest-wins, max, bitwise OR), so replaying a batch changes nothing. The
     updates are computed once: they are stored before they are compared and merged.
+    A table that another session left is found and merged into.
     """
-    if not table_exists(spark, name):
+    if not tables.table_exists(spark, name):
         create_keyed_table(combine(updates), name, key, n_buckets)
         return spark.table(name).drop(BUCKET)
     _finish_merge(spark, name)
     n = _buckets_of(spark, name)
     cols = [c for c in spark.table(name).columns if c != BUCKET]
-    incoming, stage = f"{name}__merge_updates", f"{name}__merge_stage"
-    spark.sql(f"DROP TABLE IF EXISTS {incoming}")
-    with_bucket(updates.select(*cols), key, n).write.format("parquet").saveAsTable(incoming)
-    upd = spark.table(incoming)
+    step = f"{_merges(spark, name)}/{uuid.uuid4().hex}"
+    incoming = with_bucket(updates.select(*cols), key, n)
+    incoming.write.parquet(f"{step}/updates")
+    upd = spark.read.schema(incoming.schema).parquet(f"{step}/updates")
     old = spark.table(name).join(upd.select(BUCKET).distinct(), BUCKET, "left_semi").select(*cols)
-    merged = with_bucket(combine(old.unionByName(upd.select(*cols))), key, n)
-    merged.write.format("parquet").saveAsTable(stage)
-    spark.sql(f"ALTER TABLE {stage} SET TBLPROPERTIES ('merge.complete' = 'true')")
+    with_bucket(combine(old.unionByName(upd.select(*cols))), key, n).write.parquet(f"{step}/merged")
     _finish_merge(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {incoming}")
+    tables.remove_own(spark, step)
     return spark.table(name).drop(BUCKET)

@@ -5,35 +5,18 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from . import tables
 
 
 def write_table(df: DataFrame, name: str, *, partition_by: list[str] | None = None,
                 bucket_by: tuple[int, str] | None = None) -> DataFrame:
-    """Drop and recreate catalog table ``name`` with the rows of ``df``; return the table.
+    """Replace table ``name`` by one with the rows of ``df``; return the table.
 
     ``bucket_by=(n, "person_id")`` stores the table bucketed on the person key so a
     later join or merge on it reads co-located buckets without a shuffle.
     """
-    spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer = df.write.format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if bucket_by:
-        n, col = bucket_by
-        writer = writer.bucketBy(n, col).sortBy(col)
-    writer.saveAsTable(name)
-    return spark.table(name)
-
-
-def table_over_part(schema: StructType, name: str, parted_table: str, part: str) -> DataFrame:
-    """Recreate table ``name`` over the files of one partition (``column=value``) of another table."""
-    spark = SparkSession.active()
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {parted_table}").where("col_name = 'Location'")
-    location = described.first()["data_type"]
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.catalog.createTable(name, path=f"{location}/{part}", source="parquet", schema=schema)
+    return tables.create_table(df, name, partition_by or (), bucket_by)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

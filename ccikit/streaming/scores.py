@@ -24,7 +24,7 @@ from ..operators import eligibility, scoring
 from ..operators.eligibility import START
 from ..operators.scoring import MASK, SCORE
 from ..plans import reference
-from ..sources import merge, schemas
+from ..sources import merge, schemas, tables
 
 STREAM_COLUMNS = (*schemas.SCORING_CONDITION_COLUMNS, "etl_loaded_at")
 
@@ -39,12 +39,8 @@ def feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
 
 def _births_table(persons: DataFrame, name: str) -> DataFrame:
     """Persist one birth date per person, bucketed by person_id for per-batch joins."""
-    spark = persons.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    n = merge.default_buckets(spark)
-    (eligibility.birth_dates(persons).write.format("parquet")
-        .bucketBy(n, "person_id").sortBy("person_id").saveAsTable(name))
-    return spark.table(name)
+    buckets = merge.default_buckets(persons.sparkSession)
+    return tables.create_table(eligibility.birth_dates(persons), name, bucket_by=(buckets, "person_id"))
 
 
 def score_stream(spark: SparkSession, stream: DataFrame, persons: DataFrame, checkpoint: str,
@@ -80,8 +76,7 @@ def onset_stream(spark: SparkSession, stream: DataFrame, persons: DataFrame, che
     def apply(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.withColumn("_on_time", on_time)
         late = flagged.where(~F.col("_on_time")).agg(F.count("*").alias("n_late"))
-        (late.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "n_late")
-             .write.mode("append").format("parquet").saveAsTable(late_table))
+        tables.append_rows(late.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "n_late"), late_table)
         m = scoring.matched_rows(flagged.where(F.col("_on_time")), cat)
         # The earliest start alone cannot pass the birth test: reduce per (person,
         # category, start) first, keep dates on or after birth, then take the minimum.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ccikit.functions.catalog import Catalog
 from ccikit.operators import matching
 from ccikit.plans import database, maintenance, scores
-from ccikit.sources import merge, schemas, sinks
+from ccikit.sources import merge, schemas, sinks, tables
 from ccikit.sources.readers import ClinicalTables, SchemaError, conform
 from ccikit.streaming import scores as streams
 
@@ -108,7 +108,7 @@ def test_delivery_merge_resumes_and_ignores_order(spark, sf001):
     key = "condition_occurrence_id"
     assert sorted(out.select(*rows.columns).collect(), key=lambda r: r[key]) == \
         sorted(want.collect(), key=lambda r: r[key])
-    assert merge.table_exists(spark, log)
+    assert tables.table_exists(spark, log)
 
 
 def test_a_day_delivered_in_parts_keeps_all_its_rows(spark):
