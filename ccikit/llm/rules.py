@@ -165,7 +165,7 @@ def judge_documents(documents: DataFrame, max_class_distance: float = 0.1, class
         _let(F.array_remove(F.split(F.lower(text), NO_LETTERS), ""),
              lambda w: F.struct(F.size(w).alias("n"), F.filter(w, lambda x: x.isin(common)).alias("common"))).alias("plain"))
     compared = counted.join(F.broadcast(known.withColumnRenamed("lang", "of")), F.col("lang").eqNullSafe(F.col("of")), "left")
-    enough = (F.col("words.n") >= least_words) & (F.col("plain.n") > 0)
+    enough = (F.col("words.n") >= least_words) & (F.col("plain.n") > 0) & F.col("shares").isNotNull()
     far = {"class_distance": class_distance(class_shares(F.col("characters")), F.col("classes")),
            "word_distance": word_distance(F.col("plain.common"), F.col("plain.n"), F.col("shares"))}
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
