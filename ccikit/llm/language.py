@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,13 +142,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
-def with_known_language(documents: DataFrame) -> DataFrame:
-    """The documents whose language can be told; those without any letter go."""
+def with_known_language(documents: DataFrame, least_score: float = 0.4) -> DataFrame:
+    """The documents whose language can be told; a missing ``lang`` is filled in.
+
+    A text without a letter has no language and goes, as does one whose likeliest language has
+    a probability under ``least_score``. Without any labelled document there is no model: then
+    all texts with a letter stay, as they are. Each row stands for itself, whatever its doc_id.
+    """
     model = train_language_model(documents.where(~is_held_out(F.col("doc_id"))))
-    place = documents.columns.index("text")
+    text_at, lang_at = documents.columns.index("text"), documents.columns.index("lang")
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([model.predict(text.as_py())[0] != UNKNOWN for text in batch.column(place)], pa.bool_()))
+            texts = [text.as_py() for text in batch.column(text_at)]
+            if not model.languages:
+                yield batch.filter(pa.array(map(has_letter, texts), pa.bool_()))
+                continue
+            found = [model.predict(text) for text in texts]
+            langs = pc.coalesce(batch.column(lang_at), pa.array([lang for lang, _ in found], batch.column(lang_at).type))
+            keep = pa.array([lang != UNKNOWN and score >= least_score for lang, score in found], pa.bool_())
+            yield batch.set_column(lang_at, batch.schema.field(lang_at), langs).filter(keep)
 
     return documents.mapInArrow(known, documents.schema)

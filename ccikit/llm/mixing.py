@@ -94,10 +94,10 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, volume:
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: each row as many times as it is taken, whatever its doc_id."""
-    numbered = Workspace(documents.sparkSession, "mixing").store_numbered(documents, "rows")
-    taken = (mix_sources(numbered, also=["_row"], **options).where("copies > 0")
-             .select("_row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")))
-    return numbered.join(taken, "_row").select(*documents.columns)
+    numbered, row = Workspace(documents.sparkSession, "mixing").store_numbered(documents, "rows")
+    taken = (mix_sources(numbered, also=[row], **options).where("copies > 0")
+             .withColumn(row, F.explode(F.array_repeat(row, F.col("copies").cast("int")))).select(row))
+    return numbered.join(taken, row).select(*documents.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from .workspace import Workspace
 HASH_SEED = 42
 SAMPLE = 8192
 BLOCK = 256
+GROUP_LOTS = 32
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -184,9 +185,23 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
-    """The documents without all near-duplicates but the one with the smallest doc_id."""
-    spare = near_duplicates(documents, **options).where("doc_id <> component_id").select("doc_id")
-    return documents.join(spare, "doc_id", "left_anti").select(*documents.columns)
+    """The documents without all near-duplicates but one of each group: that with the smallest doc_id.
+
+    Each row stands for itself, whatever its doc_id: of rows that share the smallest one, one
+    stays, and a row without a doc_id stays only where no row of its group has one.
+    """
+    work = Workspace(documents.sparkSession, "simhash")
+    numbered, row = work.store_numbered(documents, "rows")
+    found = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), **options).select(F.col("doc_id").alias("row"), "component_id")
+    ids = numbered.select(F.col(row).alias("row"), "doc_id")
+    members = work.store(found.join(ids, "row"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))["row"]
+    # A group may be a large part of all rows: its rows meet the one that stays in lots.
+    firsts = (members.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+              .select("component_id", "first", F.explode(F.sequence(F.lit(0), F.lit(GROUP_LOTS - 1))).alias("lot")))
+    spare = (members.withColumn("lot", F.pmod(F.xxhash64("row"), F.lit(GROUP_LOTS)).cast("int")).join(firsts, ["component_id", "lot"])
+             .where("row <> first").select(F.col("row").alias(row)))
+    return numbered.join(spare, row, "left_anti").select(*documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

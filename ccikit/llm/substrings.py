@@ -35,7 +35,8 @@ _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B
 _BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)  # the first k bytes of a number
 OPEN = pa.schema([*((c, pa.int64()) for c in ("pack", "shard", "number", "high", "low", "doc")),
                   *((c, pa.binary()) for c in ("keys", "owners", "first", "size", "text"))])
-PACK = "pack long, docs array<long>, missing array<boolean>, sizes array<long>, text binary, gaps binary"
+PACK = "pack long, rows array<long>, docs array<long>, missing array<boolean>, sizes array<long>, text binary, gaps binary"
+SHARD_BYTES = 64 << 20
 
 
 def _squeeze(values: np.ndarray) -> bytes:
@@ -76,6 +77,7 @@ def _sliding(pick, values: np.ndarray, width: int) -> np.ndarray:
 class Pack(NamedTuple):
     """Texts one after the other, each followed by ``length`` zero bytes, as is the start."""
 
+    rows: np.ndarray  # what the caller calls each document
     docs: np.ndarray
     missing: np.ndarray  # documents without an id
     sizes: np.ndarray
@@ -87,10 +89,10 @@ class Pack(NamedTuple):
         return self.length + np.cumsum(self.sizes + self.length) - self.sizes - self.length
 
     @staticmethod
-    def of(texts: list[tuple[int | None, bytes]], length: int) -> "Pack":
-        gap = bytes(length)
-        return Pack(np.array([d or 0 for d, _ in texts], np.int64), np.array([d is None for d, _ in texts], bool),
-                    np.array([len(t) for _, t in texts], np.int64), np.frombuffer(gap + b"".join(t + gap for _, t in texts), np.uint8), length)
+    def of(texts: list[tuple[int, int | None, bytes]], length: int) -> "Pack":
+        gap, (rows, docs, parts) = bytes(length), zip(*texts)
+        return Pack(np.array(rows, np.int64), np.array([d or 0 for d in docs], np.int64), np.array([d is None for d in docs], bool),
+                    np.array([len(t) for t in parts], np.int64), np.frombuffer(gap + b"".join(t + gap for t in parts), np.uint8), length)
 
     def anchors(self) -> np.ndarray:
         """Places of all anchors, in order. Documents without an id have none."""
@@ -176,13 +178,13 @@ class Pack(NamedTuple):
 
     def row(self, number: int, places: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([
-            pa.array([number]), pa.array([self.docs]), pa.array([self.missing]), pa.array([self.sizes]),
+            pa.array([number]), pa.array([self.rows]), pa.array([self.docs]), pa.array([self.missing]), pa.array([self.sizes]),
             pa.array([_squeeze(self.data)], pa.binary()), pa.array([_squeeze(np.diff(places, prepend=0).astype(np.uint32))], pa.binary()),
-        ], names=["pack", "docs", "missing", "sizes", "text", "gaps"])
+        ], names=["pack", "rows", "docs", "missing", "sizes", "text", "gaps"])
 
     @staticmethod
     def read(row: dict, length: int) -> tuple["Pack", np.ndarray]:
-        pack = Pack(np.array(row["docs"], np.int64), np.array(row["missing"], bool), np.array(row["sizes"], np.int64),
+        pack = Pack(np.array(row["rows"], np.int64), np.array(row["docs"], np.int64), np.array(row["missing"], bool), np.array(row["sizes"], np.int64),
                     _expand(row["text"], np.uint8), length)
         return pack, np.cumsum(_expand(row["gaps"], np.uint32), dtype=np.int64)
 
@@ -282,13 +284,13 @@ def _compare_surroundings(shard: pa.Table, length: int, group_bytes: int) -> pa.
 
 
 def remove_repeats(documents: DataFrame, length: int = 50, crowded_in_pack: int = 64, crowded_in_all: int = 1 << 14,
-                   group_bytes: int = 1 << 20) -> DataFrame:
+                   group_bytes: int = 1 << 20, row: str | None = None) -> DataFrame:
     """Each document without the bytes it shares with an earlier one, in runs of ``length`` bytes or more.
 
     ``documents`` has doc_id and text; text counts as UTF-8 bytes, null as empty. A byte goes
     if some run of ``length`` bytes that covers it also stands in a document with a smaller
     doc_id, judged on the texts as given. Returns doc_id, n_bytes, spans (start and end of
-    each removed stretch) and kept (the remaining bytes). Rows without a doc_id, and rows with
+    each removed stretch), kept (the remaining bytes) and row (the column named so, else 0). Rows without a doc_id, and rows with
     the same doc_id among themselves, lose nothing to each other.
 
     An anchor that stands more than ``crowded_in_pack`` times in one pack, or in more than
@@ -297,14 +299,13 @@ def remove_repeats(documents: DataFrame, length: int = 50, crowded_in_pack: int
     """
     spark = documents.sparkSession
     work = Workspace(spark, "substrings")
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, texts, size = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                texts.append((doc, text.as_py() or b""))
-                size += len(texts[-1][1]) + length
+            for doc, text, row in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                texts.append((row, doc, text.as_py() or b""))
+                size += len(texts[-1][2]) + length
                 if size >= PACK_BYTES:
                     full = Pack.of(texts, length)
                     yield full.row(number, full.anchors())
@@ -313,7 +314,10 @@ def remove_repeats(documents: DataFrame, length: int = 50, crowded_in_pack: int
             full = Pack.of(texts, length)
             yield full.row(number, full.anchors())
 
-    packs = work.store(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(pack, PACK), "packs")
+    name = F.col(row) if row else F.lit(0)
+    packs = work.store(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), name.cast("long")).mapInArrow(pack, PACK), "packs")
+    total = packs.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // SHARD_BYTES)  # so that what one task holds does not grow
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in _single_rows(b)):
@@ -405,11 +409,11 @@ def remove_repeats(documents: DataFrame, length: int = 50, crowded_in_pack: int
                 edges = np.flatnonzero(np.diff(np.r_[False, part, False])).reshape(-1, 2).tolist()
                 spans.append([{"start": a, "end": b} for a, b in edges])
                 kept.append(own.data[start:start + size][~part].tobytes())
-            yield pa.record_batch([pa.array(own.docs, mask=own.missing), pa.array(own.sizes), pa.array(spans, kind), pa.array(kept, pa.binary())],
-                                  names=["doc_id", "n_bytes", "spans", "kept"])
+            yield pa.record_batch([pa.array(own.docs, mask=own.missing), pa.array(own.sizes), pa.array(spans, kind), pa.array(kept, pa.binary()),
+                                   pa.array(own.rows)], names=["doc_id", "n_bytes", "spans", "kept", "row"])
 
     return (packs.join(verdicts, "pack", "left").join(runs, "pack", "left").join(later, "pack", "left")
-            .mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"))
+            .mapInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, row long"))
 
 
 def _single_rows(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -422,21 +426,21 @@ def without_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     """The documents with repeated passages cut out of their texts; those with nothing left go.
 
     A character of which only some bytes repeat is cut out whole. Needs the columns doc_id and
-    text; ``n_chars``, where there is one, follows the new text. Rows that share a doc_id get
-    the other columns of one of them.
+    text; ``n_chars``, where there is one, follows the new text. Each row keeps its own other
+    columns, whatever its doc_id.
     """
-    left = remove_repeats(documents, length).select(F.col("doc_id").alias("_id"), "kept")
+    numbered, row = Workspace(documents.sparkSession, "substrings").store_numbered(documents, "rows")
+    left = remove_repeats(numbered, length, row=row).select("row", "kept")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [x.as_py().decode("utf-8", "ignore") for x in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], names=["_id", "_text"])
+            yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], names=["_of", "_new"])
 
-    texts = left.where(F.octet_length("kept") > 0).mapInArrow(decode, "_id long, _text string").where("_text <> ''")
-    rest = documents.drop("text").dropDuplicates(["doc_id"])
-    joined = rest.join(texts, rest["doc_id"].eqNullSafe(texts["_id"]))
-    new = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast(dict(documents.dtypes).get("n_chars", "long"))}
-    return joined.select(*(new[c].alias(c) if c in new else c for c in documents.columns))
+    texts = left.where(F.octet_length("kept") > 0).mapInArrow(decode, "_of long, _new string").where("_new <> ''")
+    new = {"text": texts["_new"], "n_chars": F.char_length(texts["_new"]).cast(dict(documents.dtypes).get("n_chars", "long"))}
+    return (numbered.drop("text").join(texts, numbered[row] == texts["_of"])
+            .select(*(new[c].alias(c) if c in new else numbered[c] for c in documents.columns)))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,9 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def store_numbered(self, df: DataFrame, name: str) -> DataFrame:
-        """Like :meth:`store`, with a column ``_row`` that tells apart rows with the same or no id."""
-        return self.store(df.withColumn("_row", F.monotonically_increasing_id()), name)
+    def store_numbered(self, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+        """Like :meth:`store`, with a last column that tells apart rows with the same or no id; also its name."""
+        taken, column = {c.lower() for c in df.columns}, "_row"
+        while column in taken:
+            column += "_"
+        return self.store(df.withColumn(column, F.monotonically_increasing_id()), name), column

@@ -57,8 +57,8 @@ def test_matches_equal_a_plain_search(spark, monkeypatch):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = plain_matches(docs, items)
     assert as_rows(benchmark_matches(documents, benchmark)) == expected
-    kept = {r.doc_id for r in without_benchmark(documents, benchmark).collect()}
-    assert kept == {d for d, _, n, _ in expected if not n} - {d for d, _, n, _ in expected if n and d is not None}
+    clean = [(d, t) for d, t in docs if not plain_matches([(d, t)], items)[0][2]]
+    assert sorted(((r.doc_id, r.text) for r in without_benchmark(documents, benchmark).collect()), key=str) == sorted(clean, key=str)
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 200)
     assert as_rows(benchmark_matches(documents, benchmark)) == expected
 

@@ -8,6 +8,8 @@ import corpus_pipeline
 from ccikit.llm.decontamination import without_benchmark
 from ccikit.llm.language import with_known_language
 from ccikit.llm.mixing import mixed_documents
+from ccikit.llm.simhash import keep_one_of_each
+from ccikit.llm.substrings import without_repeats
 
 
 def test_stages_take_effect(spark, tmp_path):
@@ -49,3 +51,33 @@ def test_rows_that_share_an_id_or_have_none(spark):
     assert known.count() == len(letters) + 4 and "12 !" not in texts(known)
     mix = mixed_documents(documents, weights=[1], volume=2, max_repeat=2)
     assert texts(mix) == sorted(2 * [r[1] for r in rows])
+
+
+def test_without_labels_every_text_stays(spark):
+    texts = [(k, f"the cat and the dog number {k}", None) for k in range(20)] + [(50, "17 + 4", None)]
+    kept = with_known_language(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    assert sorted(tuple(r) for r in kept.collect()) == texts[:20]
+
+
+def test_missing_languages_are_filled_in(spark):
+    samples = {"en": "the cat and the dog with this thing", "de": "der Hund und die Katze mit dem Ding"}
+    rows = [(k, f"{samples[lang]} {k}", lang) for k in range(60) for lang in samples] + [(100, samples["de"], None), (None, samples["en"], None)]
+    kept = with_known_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(kept) == len(rows) and {(r.doc_id, r.lang) for r in kept if r.doc_id in (None, 100)} == {(None, "en"), (100, "de")}
+
+
+def test_stages_tell_apart_rows_with_the_same_or_no_id(spark):
+    random.seed(13)
+    text = lambda n: " ".join("".join(random.choices("abcdefghij", k=random.randint(2, 8))) for _ in range(n))
+    copy, passage = text(60), text(20)
+    # The column _row is the input's own and must come through unchanged.
+    rows = [(7, copy, "en", "a", "r0"), (7, text(60), "de", "b", "r1"), (None, copy, "fr", "c", "r2"), (None, text(60), "es", "d", "r3"), (3, copy, "en", "e", "r4"),
+            (3, copy, "en", "e", "r5"), (None, text(9) + " " + passage, "it", "f", "r6"), (9, text(9) + " " + passage, "nl", "g", "r7"), (2, passage, "pt", "h", "r8")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _row string")
+    kept = sorted(tuple(r) for r in keep_one_of_each(documents).select("_row", "doc_id", "lang", "source", "text").collect())
+    one = {r[0] for r in kept} & {"r4", "r5"}
+    assert len(one) == 1 and [r[0] for r in kept] == sorted({"r1", "r3", "r6", "r7", "r8"} | one)
+    cut = {r._row: r for r in without_repeats(documents).collect()}
+    for doc_id, old, lang, source, name in rows:
+        assert name not in cut or (cut[name].doc_id, cut[name].lang, cut[name].source) == (doc_id, lang, source)
+    assert set(cut) == {f"r{k}" for k in range(9)} - {"r0"} and passage not in cut["r7"].text and passage in cut["r6"].text

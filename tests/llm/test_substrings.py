@@ -63,7 +63,7 @@ def test_crowded_anchors_are_compared_run_by_run(spark, in_pack, in_all):
 
 
 def test_anchors_do_not_depend_on_slices(monkeypatch):
-    pack = substrings.Pack.of([(i, t.encode()) for i, (_, t) in enumerate(made_up_texts()) if t], 50)
+    pack = substrings.Pack.of([(0, i, t.encode()) for i, (_, t) in enumerate(made_up_texts()) if t], 50)
     whole = pack.anchors()
     for size in (97, 1000, 4096):
         monkeypatch.setattr(substrings, "SLICE", size)
