@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.catalog import Catalog, default_catalog
+from ..functions.local import local_frame
 from ..operators import scoring
 from ..operators.eligibility import START
 from ..operators.scoring import MASK, SCORE
@@ -20,6 +21,10 @@ from .outcomes import band
 from .temporal import inpatient, period_masks, visit_lookback_scores
 
 DIED_IN_HOSPITAL = 4216643
+FEMALE = 8532
+EMERGENCY_ROOM = 8870
+EMERGENCY_THEN_INPATIENT = 262
+EMERGENCY_VISITS = (9203, EMERGENCY_THEN_INPATIENT)
 
 
 def cci_person_windows(spark: SparkSession, data_dir: str, days_before: int = 365, days_after: int = 0) -> DataFrame:
@@ -65,22 +70,18 @@ def _rises(cat: Catalog) -> Column:
     return F.array_distinct(F.array_compact(F.array(*[F.col(_first(c)) for c in cat.category_ids if cat.weights[c]])))
 
 
-def _death_dates(t: ClinicalTables) -> DataFrame:
+def death_dates(t: ClinicalTables) -> DataFrame:
     return t.read("death", ["person_id", "death_date"]).groupBy("person_id").agg(F.min("death_date").alias("death_date"))
 
 
-def cci_survival_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observation periods cut where the index rises, with death as the closing event.
-
-    A period ends at the person's earliest death date when that comes first; a period that
-    would then end before it starts gives no row.
-    """
+def survival_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of :func:`cci_survival_intervals` with the first day of their period, ``period_start``."""
     cat = default_catalog()
     t = ClinicalTables(spark, data_dir)
     periods = (t.read("observation_period", ["observation_period_id", "person_id", "observation_period_start_date",
                                              "observation_period_end_date"])
                .dropDuplicates(["observation_period_id"])
-               .join(_death_dates(t), "person_id", "left")
+               .join(death_dates(t), "person_id", "left")
                .withColumn("_from", F.col("observation_period_start_date"))
                .withColumn("_to", F.least("observation_period_end_date", "death_date"))
                .where(F.col("_from") <= F.col("_to")))
@@ -91,7 +92,16 @@ def cci_survival_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     end = F.coalesce(F.date_sub(F.get("_cuts", F.col("_i") + 1), 1), F.col("_to"))
     return each.select("observation_period_id", "person_id", "interval_start", end.alias("interval_end"),
                        score_through(F.col("interval_start"), cat).alias(SCORE),
-                       F.coalesce(end == F.col("death_date"), F.lit(False)).alias("died"))
+                       F.coalesce(end == F.col("death_date"), F.lit(False)).alias("died"), F.col("_from").alias("period_start"))
+
+
+def cci_survival_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation periods cut where the index rises, with death as the closing event.
+
+    A period ends at the person's earliest death date when that comes first; a period that
+    would then end before it starts gives no row.
+    """
+    return survival_intervals(spark, data_dir).drop("period_start")
 
 
 def cohort_matched_controls(spark: SparkSession, data_dir: str, cohort_definition_id: int = 1) -> DataFrame:
@@ -119,7 +129,7 @@ def cohort_matched_controls(spark: SparkSession, data_dir: str, cohort_definitio
         score_through(F.date_sub("entry_date", 1), cat).alias(SCORE))
 
     # Spans of entry days: a diagnosis counts from the day after it.
-    candidates = people.join(entries, "person_id", "left_anti").join(_death_dates(t), "person_id", "left")
+    candidates = people.join(entries, "person_id", "left_anti").join(death_dates(t), "person_id", "left")
     always, never = F.lit("0001-01-01").cast("date"), F.lit("9999-12-30").cast("date")
     last = F.coalesce(F.col("death_date"), never)
     starts = F.array_sort(F.concat(F.array(always), F.transform(_rises(cat), lambda d: F.date_add(d, 1))))
@@ -150,11 +160,10 @@ def cohort_matched_controls(spark: SparkSession, data_dir: str, cohort_definitio
         F.when(F.col("n_controls") > 0, F.col("_open.person_id")).alias("control_id"))
 
 
-def readmission_by_admission_source(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Readmission within ``days`` of discharge, by where patients came from and their index.
+def index_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inpatient stays that a readmission could follow, with their admission source and one-year index.
 
-    Stays without a valid end date, or that ended in death, cannot be readmitted and are left
-    out; any later stay of the person counts as a readmission.
+    Stays without a valid end date, or that ended in death, are left out.
     """
     t = ClinicalTables(spark, data_dir)
     stays = visit_lookback_scores(spark, data_dir, keep=["visit_end_date"])
@@ -163,9 +172,18 @@ def readmission_by_admission_source(spark: SparkSession, data_dir: str, days: in
                   .groupBy("visit_occurrence_id")
                   .agg(F.min("admitting_source_concept_id").alias("admitting_source_concept_id"),
                        F.max(F.col("discharge_to_concept_id") == DIED_IN_HOSPITAL).alias("_died")))
-    index_stays = (stays.where(F.col("visit_end_date") >= F.col("visit_start_date"))
-                   .join(admissions, "visit_occurrence_id", "left")
-                   .where(~F.coalesce(F.col("_died"), F.lit(False))))
+    return (stays.where(F.col("visit_end_date") >= F.col("visit_start_date"))
+            .join(admissions, "visit_occurrence_id", "left")
+            .where(~F.coalesce(F.col("_died"), F.lit(False))).drop("_died"))
+
+
+def readmission_by_admission_source(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Readmission within ``days`` of discharge, by where patients came from and their index.
+
+    Stays without a valid end date, or that ended in death, cannot be readmitted and are left
+    out; any later stay of the person counts as a readmission.
+    """
+    t = ClinicalTables(spark, data_dir)
 
     # One row per person and day with a discharge or an admission, so a frame holds few rows.
     visits = t.read("visit_occurrence", ["person_id", "visit_concept_id", "visit_start_date", "visit_end_date"])
@@ -177,12 +195,69 @@ def readmission_by_admission_source(spark: SparkSession, data_dir: str, days: in
     w = Window.partitionBy("person_id").orderBy("_day").rangeBetween(1, days)
     again = (per_day.withColumn("_again", F.max("_admitted").over(w)).where("_again")
              .select("person_id", F.date_from_unix_date("_day").alias("visit_end_date"), "_again"))
-    return (index_stays.join(again, ["person_id", "visit_end_date"], "left")
+    return (index_stays(spark, data_dir).join(again, ["person_id", "visit_end_date"], "left")
             .groupBy("admitting_source_concept_id", band(F.col(SCORE)).alias("band"))
             .agg(F.count("*").alias("n_stays"), F.count("_again").alias("n_readmitted"))
             .withColumn("readmission_rate", F.col("n_readmitted") / F.col("n_stays")))
 
 
+def lace_index(spark: SparkSession, data_dir: str, days_before: int = 183) -> DataFrame:
+    """Points for the risk of early death or readmission after each stay: length, acuity, comorbidity, emergencies.
+
+    Emergency visits count when they start up to ``days_before`` days before admission. They are
+    first counted per person and day, so a person's window holds few rows however many visits they have.
+    """
+    t = ClinicalTables(spark, data_dir)
+    stays = index_stays(spark, data_dir)
+    day = F.unix_date("visit_start_date").alias("_day")
+    visits = t.read("visit_occurrence", ["visit_occurrence_id", "person_id", "visit_concept_id", "visit_start_date"])
+    emergencies = (visits.where(F.col("visit_concept_id").isin(*EMERGENCY_VISITS)).dropDuplicates(["visit_occurrence_id"])
+                   .select("person_id", day, F.lit(1).alias("_n")))
+    admitted = inpatient(visits).select("person_id", day, F.lit(0).alias("_n"))
+    before = Window.partitionBy("person_id").orderBy("_day").rangeBetween(-days_before, -1)
+    counts = (emergencies.unionAll(admitted).groupBy("person_id", "_day").agg(F.sum("_n").alias("_n"))
+              .select("person_id", F.date_from_unix_date("_day").alias("visit_start_date"), F.sum("_n").over(before).alias("_emergencies")))
+    length = F.datediff("visit_end_date", "visit_start_date")
+    urgent = (F.col("visit_concept_id") == EMERGENCY_THEN_INPATIENT) | F.coalesce(F.col("admitting_source_concept_id") == EMERGENCY_ROOM, F.lit(False))
+    points = {"length_points": F.when(length <= 3, length).when(length <= 6, 4).when(length <= 13, 5).otherwise(7),
+              "acuity_points": F.when(urgent, 3).otherwise(0),
+              "comorbidity_points": F.when(F.col(SCORE) <= 3, F.col(SCORE)).otherwise(5),
+              "emergency_points": F.least(F.coalesce("_emergencies", F.lit(0)), F.lit(4))}
+    scored = stays.join(counts, ["person_id", "visit_start_date"], "left").select(
+        "visit_occurrence_id", "person_id", *[p.cast("int").alias(name) for name, p in points.items()])
+    return scored.withColumn("lace_score", sum((F.col(name) for name in list(points)[1:]), F.col("length_points")))
+
+
+def cohort_characteristics(spark: SparkSession, data_dir: str, cohort_a: int = 1, cohort_b: int = 2) -> DataFrame:
+    """Age, sex, index and categories of two cohorts at entry, with standardised differences.
+
+    A standardised difference is that of the means in units of the mean standard deviation; it
+    does not grow with the size of the cohorts. Always one row per characteristic.
+    """
+    cat = default_catalog()
+    t = ClinicalTables(spark, data_dir)
+    entries = (t.read("cohort", ["cohort_definition_id", "subject_id", "cohort_start_date"])
+               .where(F.col("cohort_definition_id").isin(cohort_a, cohort_b))
+               .groupBy("cohort_definition_id", F.col("subject_id").alias("person_id")).agg(F.min("cohort_start_date").alias("entry")))
+    persons = t.persons(extra=["gender_concept_id", "year_of_birth"])
+    people = persons.groupBy("person_id").agg(F.min("gender_concept_id").alias("_gender"), F.min("year_of_birth").alias("_born"))
+    members = entries.join(people, "person_id").join(first_dates(t.conditions(), persons, cat), "person_id", "left")
+    yes = lambda condition: F.when(condition, 1.0).otherwise(0.0)
+    values = {"age": (F.year("entry") - F.col("_born")).cast("double"), "female": yes(F.col("_gender") == FEMALE),
+              SCORE: score_through(F.date_sub("entry", 1), cat).cast("double"),
+              **{cat.names[c]: yes(F.col(_first(c)) < F.col("entry")) for c in cat.category_ids}}
+    stats = members.groupBy("cohort_definition_id").agg(*[
+        F.struct(F.avg(v).alias("mean"), F.var_pop(v).alias("variance")).alias(name) for name, v in values.items()])
+    rows = stats.select("cohort_definition_id", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("characteristic"), F.col(name)["mean"].alias("mean"), F.col(name)["variance"].alias("variance")) for name in values])))
+    of = lambda cohort, column: F.max(F.when(F.col("cohort_definition_id") == cohort, F.col(column)))
+    both = rows.groupBy("characteristic").agg(of(cohort_a, "mean").alias("mean_a"), of(cohort_b, "mean").alias("mean_b"),
+                                              ((of(cohort_a, "variance") + of(cohort_b, "variance")) / 2).alias("_variance"))
+    names = local_frame(spark, [(name,) for name in values], "characteristic string")
+    difference = F.when(F.col("_variance") > 0, (F.col("mean_a") - F.col("mean_b")) / F.sqrt("_variance"))
+    return names.join(both, "characteristic", "left").select("characteristic", "mean_a", "mean_b", difference.alias("difference"))
+
+
 def care_site_adjusted_mortality(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
     """Deaths after admission per care site, against those expected from age and comorbidity.
 
@@ -194,7 +269,7 @@ def care_site_adjusted_mortality(spark: SparkSession, data_dir: str, days: int =
               .agg(F.min("year_of_birth").alias("year_of_birth")))
     start = F.col("visit_start_date")
     stays = (visit_lookback_scores(spark, data_dir, keep=["care_site_id"])
-             .join(people, "person_id").join(_death_dates(t), "person_id", "left")
+             .join(people, "person_id").join(death_dates(t), "person_id", "left")
              .where(F.coalesce(start <= F.col("death_date"), F.lit(True))))
     died = F.coalesce(F.datediff("death_date", start) < days, F.lit(False)).cast("bigint")
     age_band = F.floor((F.year(start) - F.col("year_of_birth")) / 10)
@@ -299,3 +374,40 @@ SELECT care_site_id, COUNT(*) AS n_stays, CAST(SUM(died) AS BIGINT) AS n_died, S
        CASE WHEN SUM(risk) > 0 THEN SUM(died) / SUM(risk) END AS ratio
 FROM risky GROUP BY care_site_id
 """
+
+LACE_SQL = reference.default_chain() + _STAYS + """
+, index_stays AS (
+  SELECT s.*, COALESCE(t.s, 0) AS score, s.visit_end_date - s.visit_start_date AS n,
+         s.visit_concept_id = 262 OR COALESCE(a.admitting_source_concept_id = 8870, false) AS urgent
+  FROM stays s LEFT JOIN totals t USING (visit_occurrence_id)
+  LEFT JOIN (SELECT DISTINCT * FROM visit_admission) a USING (visit_occurrence_id)
+  WHERE s.visit_end_date >= s.visit_start_date AND a.discharge_to_concept_id IS DISTINCT FROM 4216643),
+points AS (
+  SELECT visit_occurrence_id, person_id,
+         CASE WHEN n <= 3 THEN n WHEN n <= 6 THEN 4 WHEN n <= 13 THEN 5 ELSE 7 END AS l,
+         CASE WHEN urgent THEN 3 ELSE 0 END AS a, CASE WHEN score <= 3 THEN score ELSE 5 END AS c,
+         LEAST(4, (SELECT COUNT(DISTINCT v.visit_occurrence_id) FROM visit_occurrence v
+                   WHERE v.person_id = i.person_id AND v.visit_concept_id IN (9203, 262)
+                     AND v.visit_start_date BETWEEN i.visit_start_date - 183 AND i.visit_start_date - 1)) AS e
+  FROM index_stays i)
+SELECT visit_occurrence_id, person_id, CAST(l AS INTEGER) AS length_points, CAST(a AS INTEGER) AS acuity_points,
+       CAST(c AS INTEGER) AS comorbidity_points, CAST(e AS INTEGER) AS emergency_points, CAST(l + a + c + e AS INTEGER) AS lace_score
+FROM points
+"""
+
+CHARACTERISTICS_SQL = reference.default_chain() + _FIRSTS + """
+, people AS (SELECT person_id, MIN(gender_concept_id) AS g, MIN(year_of_birth) AS y FROM person GROUP BY person_id),
+members AS (SELECT cohort_definition_id AS c, subject_id AS person_id, MIN(cohort_start_date) AS entry, g, y
+            FROM cohort JOIN people ON person_id = subject_id WHERE cohort_definition_id IN (1, 2) GROUP BY ALL),
+facts AS (
+  SELECT c, 'age' AS characteristic, year(entry) - y AS v FROM members
+  UNION ALL SELECT c, 'female', CASE WHEN g = 8532 THEN 1 ELSE 0 END FROM members
+  UNION ALL SELECT c, 'comorbidity_score', (SELECT COALESCE(SUM(weight), 0) FROM firsts f WHERE f.person_id = m.person_id AND f.d < m.entry) FROM members m
+  UNION ALL SELECT m.c, k.category, CASE WHEN f.d < m.entry THEN 1 ELSE 0 END
+  FROM members m CROSS JOIN (SELECT DISTINCT category_id, category FROM catalog) k
+  LEFT JOIN firsts f ON f.person_id = m.person_id AND f.category_id = k.category_id),
+sides AS (SELECT characteristic, AVG(v) FILTER (c = 1) AS mean_a, AVG(v) FILTER (c = 2) AS mean_b,
+                 (VAR_POP(v) FILTER (c = 1) + VAR_POP(v) FILTER (c = 2)) / 2 AS spread
+          FROM facts GROUP BY characteristic)
+SELECT characteristic, mean_a, mean_b, CASE WHEN spread > 0 THEN (mean_a - mean_b) / sqrt(spread) END AS difference FROM sides
+"""

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from ccikit.functions.catalog import render_sql
-from ccikit.plans import catalog_tables, cohorts, feed, maintenance, outcomes, scores, steps, studies, temporal
+from ccikit.plans import catalog_tables, cohorts, feed, maintenance, outcomes, scores, steps, studies, survival, temporal, vocabulary
 from ccikit.streaming import scores as streams
 
 TABLES = ("condition_occurrence", "person", "visit_occurrence", "observation_period", "death", "concept",
@@ -78,6 +78,12 @@ CASES = {
     "care_site_mortality": (studies.care_site_adjusted_mortality, studies.CARE_SITE_MORTALITY_SQL),
     "matched_controls": (lambda spark, d: studies.cohort_matched_controls(spark, d).drop("control_id"),
                          studies.MATCHED_CONTROL_COUNTS_SQL),
+    "lace": (studies.lace_index, studies.LACE_SQL),
+    "characteristics": (studies.cohort_characteristics, studies.CHARACTERISTICS_SQL),
+    "survival_curves": (survival.survival_curves, survival.SURVIVAL_CURVES_SQL),
+    "incidence": (survival.category_incidence, survival.INCIDENCE_SQL),
+    "suggestions": (vocabulary.code_suggestions, vocabulary.CODE_SUGGESTIONS_SQL),
+    "standard_concepts": (vocabulary.cci_standard_concepts, vocabulary.STANDARD_CONCEPTS_SQL),
     "mortality": (outcomes.mortality_by_score, outcomes.MORTALITY_BY_BAND_SQL),
     "concordance": (outcomes.cci_concordance, outcomes.CONCORDANCE_SQL),
     "quarantine": (feed.condition_quarantine, feed.QUARANTINE_REASONS_SQL),
@@ -166,7 +172,8 @@ ODD_CASES = ["lifetime", "sql_profile", "date_window", "with_codes", "zero_fille
              "outside_observation", "monthly_volumes", "mortality", "age_adjusted", "catalog_coverage",
              "cooccurrence", "prevalence", "top_persons", "cumulative", "window_change", "by_code_system",
              "cdc_merge", "visit_type", "person_windows", "survival_intervals", "readmissions",
-             "care_site_mortality", "matched_controls"]
+             "care_site_mortality", "matched_controls", "lace", "characteristics", "survival_curves",
+             "incidence", "suggestions", "standard_concepts"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
