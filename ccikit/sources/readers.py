@@ -120,40 +120,95 @@ def scan_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return ClinicalTables(spark, data_dir).persons()
 
 
+def _like_sized_ranges(count, total: int, low: int, high: int, parts: int) -> list[tuple[int, int, int]]:
+    """(first key, last key, rows) of at most about twice ``parts`` ranges that hold like numbers of rows.
+
+    ``count(low, high, width)`` gives the rows in each stretch of ``width`` keys. Stretches that
+    hold more than one part are counted again in finer steps, down to single keys.
+    """
+    wanted, todo, fine = -(-total // parts), [(low, high)], []
+    while todo:
+        first, last = todo.pop()
+        width = max(1, -(-(last - first + 1) // (16 * parts)))
+        for step, rows in count(first, last, width):
+            start = first + step * width
+            end = min(last, start + width - 1)
+            if rows > wanted and end > start:
+                todo.append((start, end))
+            else:
+                fine.append((start, end, rows))
+    ranges: list[tuple[int, int, int]] = []
+    for start, end, rows in sorted(fine):
+        if ranges and ranges[-1][2] + rows <= wanted:
+            ranges[-1] = (ranges[-1][0], end, ranges[-1][2] + rows)
+        else:
+            ranges.append((start, end, rows))
+    return ranges
+
+
+def balanced_predicates(load, key: str, num_partitions: int, split: str | None = None) -> list[str]:
+    """Conditions that divide a database table into about ``num_partitions`` parts of like size.
+
+    ``load`` runs a query in the database, which does the counting; only counts come back. A
+    key with more rows than a part is divided further by the whole number in column ``split``.
+    Every row meets exactly one condition, also without a key.
+    """
+    total, low, high = load(f"SELECT COUNT(*) AS n, MIN({key}) AS low, MAX({key}) AS high FROM {{source}}")[0]
+    if low is None:
+        return [f"{key} IS NULL", f"{key} IS NOT NULL"]
+
+    def count(first: int, last: int, width: int) -> list[tuple[int, int]]:
+        steps = f"SELECT FLOOR(({key} - {first}) / {width}) AS step FROM {{source}} WHERE {key} BETWEEN {first} AND {last}"
+        return [(int(step), int(n)) for step, n in load(f"SELECT step, COUNT(*) AS n FROM ({steps}) steps GROUP BY step")]
+
+    wanted, out = -(-int(total) // num_partitions), [f"{key} IS NULL"]
+    ranges = _like_sized_ranges(count, int(total), int(low), int(high), num_partitions)
+    for k, (first, last, rows) in enumerate(ranges):
+        # The outer ranges are open, for rows that arrive between counting and reading.
+        lower = f"{key} >= {first}" if k else None
+        upper = f"{key} < {ranges[k + 1][0]}" if k + 1 < len(ranges) else None
+        inside = " AND ".join(x for x in (lower, upper) if x) or f"{key} IS NOT NULL"
+        lots = -(-rows // wanted) if split and first == last else 1
+        if lots == 1:
+            out.append(inside)
+        else:
+            out += [f"{inside} AND ABS(MOD({split}, {lots})) = {lot}" for lot in range(lots)] + [f"{inside} AND {split} IS NULL"]
+    return out
+
+
 def read_jdbc(spark: SparkSession, url: str, *, table: str | None = None, query: str | None = None,
               properties: Mapping[str, str] | None = None, partition_column: str | None = None,
               lower_bound: int | None = None, upper_bound: int | None = None,
-              num_partitions: int | None = None, predicates: Sequence[str] | None = None) -> DataFrame:
+              num_partitions: int | None = None, predicates: Sequence[str] | None = None,
+              split_column: str | None = None) -> DataFrame:
     """Read a table or query result over JDBC, in parallel ranges of ``partition_column``.
 
-    Column names come from the source. When bounds are not given, the database computes
-    them and returns one row; each of the ``num_partitions`` tasks then pulls one range of
-    the key. ``predicates`` instead names each task's rows by a condition of its own, which
-    also divides the rows of a single large key; together they must cover every row once.
+    Column names come from the source. When bounds are not given, the database counts its rows
+    by key, and each of about ``num_partitions`` tasks pulls a range that holds its share; a key
+    with more rows than that is divided by ``split_column``, if the source has it. ``predicates``
+    instead names each task's rows by a condition; together they must cover every row once.
     """
     if (table is None) == (query is None):
         raise ValueError("give exactly one of table or query")
     opts = dict(properties or {})
     source = table if table is not None else f"({query}) src"
     reader = spark.read.format("jdbc").option("url", url).options(**opts)
-    if predicates:
-        df = spark.read.jdbc(url, source, predicates=list(predicates), properties=opts)
-        return df.toDF(*[c.lower() for c in df.columns])
-    if partition_column and num_partitions and num_partitions > 1:
+    if partition_column and num_partitions and num_partitions > 1 and not predicates:
         if lower_bound is None or upper_bound is None:
             columns = {c.lower(): c for c in reader.option("dbtable", source).load().columns}
-            dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
-            key = dialect.quoteIdentifier(columns[partition_column.lower()])
-            bounds = reader.option("dbtable", f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {source}) bounds").load().first()
-            lower_bound = int(bounds[0]) if bounds[0] is not None else 0
-            upper_bound = int(bounds[1]) + 1 if bounds[1] is not None else 1
-        reader = (reader.option("dbtable", source)
-                  .option("partitionColumn", partition_column)
-                  .option("lowerBound", str(lower_bound))
-                  .option("upperBound", str(upper_bound))
-                  .option("numPartitions", str(num_partitions)))
-    else:
-        reader = reader.option("dbtable", source)
-    df = reader.load()
+            quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+            split = columns.get((split_column or "").lower())
+
+            def load(text: str) -> list:
+                return [tuple(r) for r in reader.option("dbtable", f"({text.format(source=source)}) counted").load().collect()]
+
+            predicates = balanced_predicates(load, quote(columns[partition_column.lower()]), num_partitions, quote(split) if split else None)
+        else:
+            reader = (reader.option("partitionColumn", partition_column)
+                      .option("lowerBound", str(lower_bound))
+                      .option("upperBound", str(upper_bound))
+                      .option("numPartitions", str(num_partitions)))
+    df = (spark.read.jdbc(url, source, predicates=list(predicates), properties=opts) if predicates
+          else reader.option("dbtable", source).load())
     # Databases fold identifiers to upper case; expose lower-case names.
     return df.toDF(*[c.lower() for c in df.columns])

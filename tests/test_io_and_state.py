@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ccikit.functions.catalog import Catalog
 from ccikit.operators import matching
 from ccikit.plans import database, maintenance, scores
-from ccikit.sources import merge, schemas, sinks, tables
+from ccikit.sources import merge, readers, schemas, sinks, tables
 from ccikit.sources.readers import ClinicalTables, SchemaError, conform
 from ccikit.streaming import scores as streams
 
@@ -86,6 +86,23 @@ def test_database_round_trip(spark):
     assert {r[0]: r[1] for r in back.collect()} == {1: 7, 2: 2}
 
 
+def test_database_ranges_are_of_like_size(spark):
+    # Made-up diagnoses: one person holds half of them, the others lie unevenly; some have no person or no id.
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    ids = [42] * 4000 + [k * k for k in range(1500)] + [10**12 + k % 900 for k in range(2400)] + [None] * 100
+    rows = spark.createDataFrame([(p, None if k % 50 == 0 else k - 2000) for k, p in enumerate(ids)], "person_id long, condition_occurrence_id long")
+    rows.write.format("jdbc").option("url", url).option("dbtable", "feed").option("driver", DERBY).save()
+    for source in ({"table": "feed"}, {"query": "SELECT * FROM feed"}):
+        read = readers.read_jdbc(spark, url, **source, properties={"driver": DERBY}, partition_column="person_id", num_partitions=8,
+                                 split_column="condition_occurrence_id")
+        sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == len(ids) and max(sizes) <= 1.1 * len(ids) / 8
+        assert sorted(map(str, map(tuple, read.collect()))) == sorted(map(str, map(tuple, rows.collect())))
+    empty = readers.read_jdbc(spark, url, query='SELECT * FROM feed WHERE "person_id" < 0', properties={"driver": DERBY},
+                              partition_column="person_id", num_partitions=8)
+    assert empty.count() == 0
+
+
 def test_upsert_equals_recompute_and_is_idempotent(spark, sf001):
     table = f"state_{uuid.uuid4().hex[:8]}"
     merged = as_dict(maintenance.cci_upsert(spark, sf001, table=table))
