@@ -35,6 +35,13 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr header "
     "login masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# These also name content, as in "share-price": they mark only what is named for them in the end.
+AMBIGUOUS_NAMES = frozenset("banner header login notice promo related replies reply search share social widget".split())
+# Words that may follow, and words that tell what else the page has, as in "has-sidebar".
+PLACE_NAMES = frozenset("area bar block bottom box buttons container content form inner item items left links list main panel posts right section "
+                        "slot top unit wrap wrapper".split())
+LAYOUT_NAMES = frozenset("has hide is no show with without".split())
+MOST = 0.6  # the share of a page's words that no menu, notice or sidebar holds
 
 # Blocks judged by hand: words, linked share, the same of the block before and after, named as
 # page furniture, named as an article, and whether the block belongs to the main text.
@@ -103,20 +110,58 @@ class Block(NamedTuple):
     article: bool
 
 
+def _names_furniture(name: str) -> bool:
+    """Whether one word of a class, id or role, such as ``cookie-notice``, names page furniture."""
+    parts = [p for p in re.split(r"[^a-z]+", name.lower()) if p]
+    if not LAYOUT_NAMES.isdisjoint(parts):
+        return False
+    if not (FURNITURE_NAMES - AMBIGUOUS_NAMES).isdisjoint(parts):
+        return True
+    while parts and parts[-1] in PLACE_NAMES:
+        parts.pop()
+    return bool(parts) and parts[-1] in AMBIGUOUS_NAMES
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether a tag opens page furniture; an article's own header belongs to the article."""
     if tag in FURNITURE_TAGS and not (tag == "header" and in_article):
         return True
-    if tag in ("article", "body", "main"):  # their names tell of the page's layout, as in "has-sidebar"
+    if tag in ("article", "body", "main") or not attributes:  # their names tell of the page's layout
         return False
-    names = " ".join(filter(None, (x for found in NAMED.findall(attributes) for x in found))) if attributes else ""
-    return bool(names) and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower()))
+    names = (name for found in NAMED.findall(attributes) for value in found for name in value.split())
+    return any(_names_furniture(name) and not (in_article and name.lower().endswith("header")) for name in names)
+
+
+class Holder(NamedTuple):
+    """A tag that holds blocks, with the number of the one around it."""
+
+    tag: str
+    around: int
+    furniture: bool
+    article: bool
+
+
+def _true_furniture(holders: list[Holder], words: list[int], in_articles: list[int]) -> list[bool]:
+    """Which holders are page furniture or lie in some.
+
+    One that holds most of the page's words, and all of those in articles, is the page itself
+    whatever its name, such as a form around everything. The counts are those of each holder's own blocks.
+    """
+    for k in range(len(holders) - 1, 0, -1):  # inner holders come later
+        words[holders[k].around] += words[k]
+        in_articles[holders[k].around] += in_articles[k]
+    found = [False] * len(holders)
+    for k, holder in enumerate(holders[1:], 1):
+        whole_page = words[k] >= MOST * words[0] and in_articles[k] == in_articles[0]
+        found[k] = found[holder.around] or (holder.furniture and not whole_page)
+    return found
 
 
 def text_blocks(page: str) -> list[Block]:
     """The blocks of text of a page in order, with character references decoded and white space made single."""
-    blocks: list[Block] = []
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, in furniture, in an article
+    found: list[tuple[str, int, float, bool, int]] = []  # text, words, linked share, named as furniture itself, holder
+    holders = [Holder("", 0, False, False)]
+    open_ = [0]
     pieces: list[tuple[str, bool]] = []
     linked = own_furniture = in_head = False
 
@@ -125,7 +170,7 @@ def text_blocks(page: str) -> list[Block]:
             words = html.unescape("".join(p for p, _ in pieces)).split()
             if words and not in_head:
                 links = sum(len(html.unescape(p).split()) for p, link in pieces if link)
-                blocks.append(Block(" ".join(words), len(words), min(1.0, links / len(words)), open_[-1][1] or own_furniture, open_[-1][2]))
+                found.append((" ".join(words), len(words), min(1.0, links / len(words)), own_furniture, open_[-1]))
             pieces.clear()
 
     for token in TOKEN.finditer(page):
@@ -148,16 +193,21 @@ def text_blocks(page: str) -> list[Block]:
         elif tag in HOLDERS:
             in_head = False
             if not token["end"]:
-                _, furniture, article = open_[-1]
-                article = article or tag in ("article", "main")
-                open_.append((tag, furniture or _is_furniture(tag, token["attributes"], article), article))
-            elif any(tag == x[0] for x in open_):
-                while open_.pop()[0] != tag:
+                article = holders[open_[-1]].article or tag in ("article", "main")
+                holders.append(Holder(tag, open_[-1], _is_furniture(tag, token["attributes"], article), article))
+                open_.append(len(holders) - 1)
+            elif any(tag == holders[k].tag for k in open_):
+                while holders[open_.pop()].tag != tag:
                     pass
         elif not token["end"]:
-            own_furniture = _is_furniture(tag, token["attributes"], open_[-1][2])
+            own_furniture = _is_furniture(tag, token["attributes"], holders[open_[-1]].article)
     close()
-    return blocks
+    words, in_articles = [0] * len(holders), [0] * len(holders)
+    for _, n, _, own, k in found:
+        words[k] += n
+        in_articles[k] += n * holders[k].article
+    furniture = _true_furniture(holders, words, in_articles)
+    return [Block(text, n, share, own or furniture[k], holders[k].article) for text, n, share, own, k in found]
 
 
 def main_text(page: str | None, tree: Split | bool) -> str:

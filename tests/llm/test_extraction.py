@@ -41,6 +41,47 @@ def test_names_of_the_page_and_the_article_mark_nothing():
             assert main_text(page, TREE) == text
 
 
+# Made-up pages of many layouts. {text} is the article, {other} is text that must not come through.
+LAYOUTS = [
+    '<div class="site has-sidebar"><p>{text}</p><div class="sidebar"><p>{other}</p></div></div>',
+    '<div class="container right-sidebar"><main><p>{text}</p></main><div class="right-sidebar"><p>{other}</p></div></div>',
+    '<div class="content-with-sidebar"><main><p>{text}</p></main><aside>{other}</aside></div>',
+    '<form id="aspnetForm"><div class="top-nav"><a href=x>{other}</a></div><div id="main"><p>{text}</p></div></form>',
+    '<form><article><p>{text}</p></article><div class="comments"><p>{other}</p></div></form>',
+    '<article><header class="entry-header"><h1>{text}</h1></header><footer>{other}</footer></article>',
+    '<div class="post"><p>{text}</p></div><div id="disqus_thread"><p>{other}</p></div>',
+    '<section class="share-price"><p>{text}</p></section><div class="share-buttons">{other}</div>',
+    '<section id="search-results"><p>{text}</p></section><div class="search-form">{other}</div>',
+    '<table><tr><td class="menu"><a href=x>{other}</a></td><td><p>{text}</p></td></tr></table>',
+    '<div class="wrapper no-sidebar"><div class="entry"><p>{text}</p></div><div class="cookie-notice">{other}</div></div>',
+    '<main><div class="related-work"><p>{text}</p></div></main><section class="related-posts"><p>{other}</p></section>',
+    '<div role="main"><p>{text}</p></div><div role="navigation"><a href=x>{other}</a></div>',
+    '<div class="sidebar-left layout"><article><p>{text}</p></article></div><footer>{other}</footer>',
+    '<div id="page" class="header-fixed"><p>{text}</p><div class="newsletter-signup"><p>{other}</p></div></div>',
+    '<article><p>{text}</p></article><ol class="comment-list"><li><article><p>{other}</p></article></li></ol>',
+    '<div class="story"><div class="ad-slot">{other}</div><p>{text}</p></div>',
+    '<dialog>{other}</dialog><div class="text"><p>{text}</p></div>',
+    '<div class="x1"><a href=a>{other}</a></div><div class="x2"><p>{text}</p></div><div class="x3"><a href=b>{other}</a></div>',
+    '<center><font><a href=a>Home</a> <a href=b>News</a></font></center><blockquote>{text}</blockquote>',
+    '<ul><li><a href=a>One</a><li><a href=b>Two</a></ul><p>{text}</p><ul><li><a href=c>Three</a></ul>',
+    '<div class="modal-open page"><p>{text}</p><div class="modal">{other}</div></div>',
+]
+
+
+def test_layouts():
+    text, other = " ".join(f"word{k}" for k in range(90)), "nothing of this belongs to the article"
+    for layout in LAYOUTS:
+        page = "<html><head><title>t</title></head><body>" + layout.format(text=text, other=other) + "</body></html>"
+        assert main_text(page, TREE) == text, layout
+
+
+def test_words_and_links_alone_decide():
+    text = " ".join(["word"] * 40)
+    page = f"<p><a href=a>Start</a></p><p><a href=b>All our other pages</a></p><p>{text}</p><p>{text}</p><p><a href=c>Imprint</a></p>"
+    assert not any(b.furniture or b.article for b in text_blocks(page))
+    assert main_text(page, TREE) == f"{text} {text}"
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, "x"), (2, None, "", "x"), (None, "u", "plain < text", "x"), (4, "u", "<article>" + "long " * 100_000, "x"),
             (5, "u", "<article><p>cut <a href='", "x"), (6, "u", "<p " * 5000, "x"), (7, "u", "<article>a&nbsp;\n b<", "x"), (7, "u", "</div></p>", "x")]
