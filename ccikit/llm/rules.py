@@ -43,12 +43,17 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
         placed = F.sort_array(F.transform(runs, lambda r, k: F.struct(r.alias("run"), k.alias("at"))))
         return F.when(F.size(F.array_distinct(runs)) < F.size(runs), _let(placed, equal_neighbours)).otherwise(F.lit(0).cast("long"))
 
-    def runs_of(codes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(codes) - (window - 1))
-        return F.when(F.size(codes) > window, _let(F.transform(starts, lambda i: F.xxhash64(F.slice(codes, i, window))), count))
+    def widen(runs: Column, span: int) -> Column:
+        """Go from the codes of runs of ``span`` words to those of up to twice as many, until they fill the window."""
+        if span == window:
+            return count(runs)
+        step = min(span, window - span)
+        size = F.size(runs) - step
+        longer = F.zip_with(F.slice(runs, 1, size), F.slice(runs, step + 1, size), lambda a, b: F.xxhash64(a, b))
+        return _let(longer, lambda x: widen(x, span + step))
 
     codes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.coalesce(_let(codes, runs_of), F.lit(0).cast("long"))
+    return F.coalesce(_let(codes, lambda c: F.when(F.size(c) > window, widen(c, 1))), F.lit(0).cast("long"))
 
 
 def repeated_lines(text: Column) -> Column:
