@@ -174,7 +174,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, window: int =
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents that repeat no benchmark passage."""
-    numbered, row = Workspace(documents.sparkSession, "decontamination").store_numbered(documents, "rows")
+    numbered, row = Workspace(documents.sparkSession, "decontamination").number_rows(documents, "rows")
     found = benchmark_matches(numbered.select(F.col(row).alias("doc_id"), "text"), benchmark, window)
     hit = found.where("n_hit > 0").select(F.col("doc_id").alias(row))
     return numbered.join(hit, row, "left_anti").select(*documents.columns)

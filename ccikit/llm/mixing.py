@@ -94,7 +94,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = WEIGHTS, volume:
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: each row as many times as it is taken, whatever its doc_id."""
-    numbered, row = Workspace(documents.sparkSession, "mixing").store_numbered(documents, "rows")
+    numbered, row = Workspace(documents.sparkSession, "mixing").number_rows(documents, "rows")
     taken = (mix_sources(numbered, also=[row], **options).where("copies > 0")
              .withColumn(row, F.explode(F.array_repeat(row, F.col("copies").cast("int")))).select(row))
     return numbered.join(taken, row).select(*documents.columns)

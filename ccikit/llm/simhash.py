@@ -191,7 +191,7 @@ def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
     stays, and a row without a doc_id stays only where no row of its group has one.
     """
     work = Workspace(documents.sparkSession, "simhash")
-    numbered, row = work.store_numbered(documents, "rows")
+    numbered, row = work.number_rows(documents, "rows")
     found = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), **options).select(F.col("doc_id").alias("row"), "component_id")
     ids = numbered.select(F.col(row).alias("row"), "doc_id")
     members = work.store(found.join(ids, "row"), "members")

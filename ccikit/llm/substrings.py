@@ -429,7 +429,7 @@ def without_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     text; ``n_chars``, where there is one, follows the new text. Each row keeps its own other
     columns, whatever its doc_id.
     """
-    numbered, row = Workspace(documents.sparkSession, "substrings").store_numbered(documents, "rows")
+    numbered, row = Workspace(documents.sparkSession, "substrings").number_rows(documents, "rows")
     left = remove_repeats(numbered, length, row=row).select("row", "kept")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.sinks import scratch_dir
@@ -29,9 +29,21 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def store_numbered(self, df: DataFrame, name: str) -> tuple[DataFrame, str]:
-        """Like :meth:`store`, with a last column that tells apart rows with the same or no id; also its name."""
+    def number_rows(self, df: DataFrame, name: str) -> tuple[DataFrame, str]:
+        """``df`` with a last column that tells apart rows with the same or no id; also that column's name.
+
+        A row's number follows from its file and its place there, so it is the same on every read.
+        A frame that is more than a plain read of files is stored first.
+        """
         taken, column = {c.lower() for c in df.columns}, "_row"
-        while column in taken:
+        while {column, f"{column}_file"} & taken:
             column += "_"
-        return self.store(df.withColumn(column, F.monotonically_increasing_id()), name), column
+        if df._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation":
+            df = self.store(df, name)
+        place = df.metadataColumn("_metadata")
+        files = df.select(place["file_path"].alias(f"{column}_file")).distinct()
+        numbers = self.store(files.withColumn("_number", F.row_number().over(Window.orderBy(f"{column}_file"))), f"{name}_files")
+        placed = df.select("*", place["file_path"].alias(f"{column}_file"), place["row_index"].alias(column))
+        # One short row per file.
+        numbered = placed.join(F.broadcast(numbers.withColumnRenamed("_number", f"{column}_number")), f"{column}_file")
+        return numbered.select(*[placed[c] for c in df.columns], (F.shiftleft(F.col(f"{column}_number").cast("long"), 40) + F.col(column)).alias(column)), column
