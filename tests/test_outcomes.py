@@ -59,3 +59,17 @@ def test_mortality_bands_and_concordance(spark):
     s = [s for s, x in zip(scores, died) if not x]
     conc = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in d for b in s) / (len(d) * len(s))
     assert abs(c["c_statistic"] - conc) < 1e-12
+
+
+def test_weights_of_2011(spark, sf0001):
+    from ccikit.plans import scores, steps
+
+    # Categories by their weight.
+    weights = {c: w for w, ids in {0: (1, 3, 4, 8, 10), 1: (6, 7, 11, 13), 2: (2, 5, 9, 12, 14), 4: (15, 17), 6: (16,)}.items() for c in ids}
+    expected = {}
+    for row in steps.person_categories(spark, sf0001).collect():
+        expected[row.person_id] = expected.get(row.person_id, 0) + weights[row.category_id]
+    assert {r.person_id: r.comorbidity_score for r in scores.cci_2011_weights(spark, sf0001).collect()} == expected
+    assert 0 in expected.values()
+    old = scores.lifetime(spark, sf0001).collect()
+    assert sorted(scores.cci_2011_weights(spark, sf0001, weights="1987").collect()) == sorted(old)
