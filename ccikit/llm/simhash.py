@@ -5,12 +5,14 @@ texts differ in few bits. A tree of vantage points divides the distinct fingerpr
 at each node those within ``radius`` bits of a vantage point go inside, those beyond it
 outside, and those up to ``max_distance`` past the border go both ways. By the triangle
 inequality every close pair then meets in at least one shard, and nothing else needs
-comparing. Shards divide themselves further in the same way, down to small blocks.
+comparing. Shards that are still too large get trees of their own, and every shard is
+divided further in the same way where it is compared, down to small blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +101,58 @@ def _shards(tree, codes: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarr
         todo += [(inside, rows[far <= radius + reach]), (outside, rows[far > radius])]
 
 
+def _deal(batches: Iterable[pa.RecordBatch], tree, reach: int) -> Iterator[pa.RecordBatch]:
+    """Each row once for every part of its shard that it belongs to; ``whole`` if the tree has but one."""
+    for batch in batches:
+        for part, rows in _shards(tree, batch.column("fingerprint").to_numpy().view(np.uint64), reach):
+            if len(rows):
+                own = batch.select(["shard", "fingerprint", "first_doc"]).take(pa.array(rows))
+                yield pa.record_batch([*own.columns, pa.array(np.full(len(rows), part)), pa.array(np.full(len(rows), not isinstance(tree, tuple)))],
+                                      names=[*own.schema.names, "part", "whole"])
+
+
+def divide(classes: DataFrame, work: Workspace, reach: int, shard_size: int, sample_rows: int = SAMPLE) -> DataFrame:
+    """(shard, fingerprint, first_doc, whole): overlapping shards of ``classes`` (fingerprint, first_doc).
+
+    Fingerprints that differ in at most ``reach`` bits meet in at least one shard. The first
+    tree is built from ``sample_rows`` of all fingerprints. A shard of more than twice
+    ``shard_size`` rows then gets a tree from as many of its own, which its rows stream
+    through, and so on until every shard is small or, if ``whole``, cannot be divided.
+    """
+    total = classes.count()
+    sample = classes.sample(fraction=min(0.125, sample_rows / max(1, total)), seed=11).select("fingerprint").collect()
+    tree = build_tree(np.array([r[0] for r in sample], np.int64).view(np.uint64), total, shard_size, reach)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _deal(batches, tree, reach)
+
+    def deal_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches, first, size = iter(batches), [], 0
+        while size < sample_rows and (batch := next(batches, None)) is not None:
+            first.append(batch)
+            size += len(batch)
+        codes = np.concatenate([b.column("fingerprint").to_numpy() for b in first])[:sample_rows].view(np.uint64)
+        own = build_tree(codes, first[0].column("n")[0].as_py(), shard_size, reach)
+        yield from _deal(chain(first, batches), own, reach)
+
+    dealt = "shard long, fingerprint long, first_doc long, part long, whole boolean"
+    # Should two shards get the same number they are compared as one, which finds the same links.
+    numbered = lambda rows: work.store(rows.select(F.xxhash64("shard", "part").alias("shard"), "fingerprint", "first_doc", "whole"), "shards")
+    shards = numbered(classes.select(F.lit(0).cast("long").alias("shard"), "fingerprint", "first_doc").mapInArrow(deal, dealt))
+    done = []
+    while True:
+        large = work.store(shards.where("NOT whole").groupBy("shard").agg(F.count("*").alias("n"))
+                           .where(F.col("n") > 2 * shard_size), "large")
+        done.append(shards.join(large, "shard", "left_anti"))
+        if large.isEmpty():
+            break
+        shards = numbered(shards.join(large, "shard").groupBy("shard").applyInArrow(deal_again, dealt))
+    rows = done[0]
+    for more in done[1:]:
+        rows = rows.unionAll(more)
+    return rows
+
+
 def _block_links(codes: np.ndarray, rows: np.ndarray, reach: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Links that connect what is close within one block, at most one for each row."""
     if len(rows) <= 2 * BLOCK:
@@ -159,23 +213,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance:
     marked = work.store(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
                         .mapInArrow(take, "doc_id long, fingerprint long"), "fingerprints")
     classes = work.store(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")), "classes")
-    total = classes.count()
-    sample = classes.sample(fraction=min(0.125, SAMPLE / max(1, total)), seed=11).select("fingerprint").collect()
-    tree = build_tree(np.array([r[0] for r in sample], np.int64).view(np.uint64), total, shard_size, reach)
-
-    def deal(batches):
-        for batch in batches:
-            for shard, rows in _shards(tree, batch.column(0).to_numpy().view(np.uint64), reach):
-                if len(rows):
-                    yield pa.record_batch([pa.array(np.full(len(rows), shard)), *(c.take(pa.array(rows)) for c in batch.columns)],
-                                          names=["shard", "fingerprint", "first_doc"])
-
     def link(shard: pa.Table) -> pa.Table:
         docs = shard.column("first_doc").to_numpy()
         a, b = close_links(shard.column("fingerprint").to_numpy().view(np.uint64), reach)
         return pa.table({"a": docs[a], "b": docs[b]})
 
-    links = (classes.where("first_doc IS NOT NULL").mapInArrow(deal, "shard long, fingerprint long, first_doc long")
+    links = (divide(classes.where("first_doc IS NOT NULL"), work, reach, shard_size)
              .groupBy("shard").applyInArrow(link, "a long, b long"))
     joined = connected_components(links, work)
     members = work.store(classes.join(joined, classes.first_doc == joined.node, "left")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from ccikit.llm.simhash import close_links, fingerprint, keep_one_of_each, near_duplicates
+from ccikit.llm.simhash import close_links, divide, fingerprint, keep_one_of_each, near_duplicates
+from ccikit.llm.workspace import Workspace
 
 
 def plain_fingerprint(text):
@@ -86,6 +87,28 @@ def test_components_over_small_shards(spark):
     assert kept == set(expected)
 
 
+def test_shards_stay_small_as_rows_grow(spark):
+    rng = np.random.default_rng(8)
+    largest = []
+    for n in (3_000, 30_000):
+        codes = rng.integers(-2**63, 2**63, n)
+        codes[n // 2:] = codes[:n - n // 2] ^ (1 << rng.integers(0, 63, n - n // 2))
+        classes = spark.createDataFrame([(int(c), i) for i, c in enumerate(codes)], "fingerprint long, first_doc long").repartition(4)
+        shards = divide(classes, Workspace(spark, "simhash"), 3, 500, sample_rows=512).toPandas()
+        assert not shards.whole.any()
+        largest.append(shards.groupby("shard").size().max())
+        held = shards.groupby("first_doc").shard.agg(set)
+        assert len(held) == n and all(held[i] & held[i + n // 2] for i in range(n - n // 2))
+    assert max(largest) <= 1000
+
+
+def test_a_shard_that_cannot_be_divided_stays_whole(spark):
+    codes = [sum(1 << b for b in range(12) if i >> b & 1) & 0b111 | (i >> 3 & 1) << 40 for i in range(16)] * 40
+    classes = spark.createDataFrame([(c, i) for i, c in enumerate(codes)], "fingerprint long, first_doc long")
+    shards = divide(classes, Workspace(spark, "simhash"), 3, 50)
+    assert shards.count() == shards.select("first_doc").distinct().count() == len(codes)
+
+
 def test_missing_ids_and_empty_table(spark):
     rows = [(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (None, "only without an id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
