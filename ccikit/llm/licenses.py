@@ -27,46 +27,82 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Notices and opening sentences by which the licences themselves ask to be recognised.
+# Notices, opening sentences and names by which the licences themselves ask to be recognised.
 TEMPLATES = {
     "mit": (
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the Software), to deal in the Software without restriction, including without limitation "
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+        "the MIT License",
     ),
     "apache-2": (
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License 2.0",
+        "Apache 2.0 License",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
+        "BSD 2-Clause License",
+        "BSD 3-Clause License",
     ),
-    "mpl-2": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "mpl-2": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Mozilla Public License 2.0",
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "the ISC License",
+    ),
+    "cc0": ("CC0 1.0 Universal", "Creative Commons Zero", "released under CC0", "licensed under CC0"),
+    "unlicense": ("This is free and unencumbered software released into the public domain",),
 }
 # Runs of words that tell a licence from its neighbours; a template that has one is found only with it.
-TELLING = {"mit": ["MIT License"], "apache-2": ["Apache License, Version 2", "apache.org/licenses"], "mpl-2": ["Mozilla Public License, v. 2"]}
+TELLING = {
+    "mit": ["MIT License"], "apache-2": ["Apache License, Version 2", "apache.org/licenses"],
+    "mpl-2": ["Mozilla Public License, v. 2", "License 2"],
+}
 
-for _label, _name, _version in (
-        ("gpl-2", "General", "2"), ("gpl-3", "General", "3"), ("lgpl-2", "Library General", "2"), ("lgpl-2.1", "Lesser General", "2.1"),
-        ("lgpl-3", "Lesser General", "3"), ("agpl-3", "Affero General", "3")):
+for _label, _name, _short, _version in (
+        ("gpl-2", "General", "GPL", "2"), ("gpl-3", "General", "GPL", "3"), ("lgpl-2", "Library General", "LGPL", "2"),
+        ("lgpl-2.1", "Lesser General", "LGPL", "2.1"), ("lgpl-3", "Lesser General", "LGPL", "3"), ("agpl-3", "Affero General", "AGPL", "3")):
+    _full = _version if "." in _version else f"{_version}.0"
     TEMPLATES[_label] = (
         f"This work is licensed under the GNU {_name} Public License, version {_version}",
         f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} "
         f"Public License as published by the Free Software Foundation, either version {_version} of the License",
         f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License version {_version} "
         "as published by the Free Software Foundation",
+        f"GNU {_name} Public License version {_version}",
+        f"GNU {_name} Public License v{_version}",
+        f"under the {_short}v{_version}",
+        f"{_short}-{_full}-only",
+        f"{_short}-{_full}-or-later",
     )
-    TELLING[_label] = [f"GNU {_name} Public License", f"version {_version}"]
+    TELLING[_label] = [f"GNU {_name} Public License", f"version {_version}", f"License v{_version}", f"{_short}-{_full}"]
 
 for _label, _name in (
         ("cc-by", "Attribution"), ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-nd", "Attribution-NoDerivatives"),
         ("cc-by-nc", "Attribution-NonCommercial"), ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
         ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives")):
-    TEMPLATES[_label] = (f"Licensed under {_label} 4.0", f"This work is licensed under a Creative Commons {_name} 4.0 International License")
-    TELLING[_label] = [f"{_label} 4", f"Commons {_name} 4"]
+    TEMPLATES[_label] = tuple(text for version in ("4.0", "3.0", "2.5", "2.0") for text in (
+        f"Licensed under {_label} {version}", f"{_label} {version}", f"Creative Commons {_name} {version}",
+        f"This work is licensed under a Creative Commons {_name} {version} International License"))
+    TELLING[_label] = [f"{start} {version}" for start in (_label, f"Commons {_name}") for version in ("4.0", "3.0", "2.5", "2.0")]
+
+# Identifiers of the SPDX licence list, by label.
+SPDX = {
+    "mit": ["MIT"], "mit-0": ["MIT-0"], "apache-2": ["Apache-2.0"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"], "mpl-2": ["MPL-2.0"],
+    "isc": ["ISC"], "cc0": ["CC0-1.0"], "unlicense": ["Unlicense"], "gpl-2": ["GPL-2.0"], "gpl-3": ["GPL-3.0"], "lgpl-2": ["LGPL-2.0"],
+    "lgpl-2.1": ["LGPL-2.1"], "lgpl-3": ["LGPL-3.0"], "agpl-3": ["AGPL-3.0"],
+}
+for _label, _names in SPDX.items():
+    TEMPLATES[_label] = (*TEMPLATES.get(_label, ()), *(f"SPDX-License-Identifier: {name}" for name in _names))
+    TELLING[_label] = [*TELLING.get(_label, ()), *(f"Identifier: {name}" for name in _names)]
 
 FOUND = ("n_words long, places array<struct<start: long, phrase: string>>, "
          "spans array<struct<start: long, end: long, label: string, coverage: double>>")

@@ -42,6 +42,24 @@ def test_neighbouring_licences_are_told_apart():
     assert found(f"{notice}. {TEMPLATES['mit'][1]}") == ["gpl-3", "mit"]
 
 
+def test_short_names_and_identifiers():
+    automaton = LicenseAutomaton(PHRASES, TEMPLATES)
+    found = lambda text: [s["label"] for s in automaton.scan(text.encode(), 3, 4, 0.8)[2]]
+    for text, label in {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: MIT-0": "mit-0", "SPDX-License-Identifier: Apache-2.0": "apache-2",
+        "SPDX-License-Identifier: GPL-2.0-only": "gpl-2", "SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1",
+        "SPDX-License-Identifier: CC-BY-SA-3.0": "cc-by-sa", "it is GPL-3.0-or-later": "gpl-3", "licensed under the GPLv3": "gpl-3",
+        "licensed under the LGPLv2.1": "lgpl-2.1", "under the terms of the MIT license": "mit", "GNU General Public License v3.0": "gpl-3",
+        "GNU Lesser General Public License v2.1": "lgpl-2.1", "the Apache License 2.0": "apache-2", "released under CC0": "cc0",
+        "Creative Commons Attribution 3.0 Unported License": "cc-by", "Creative Commons Attribution-ShareAlike 3.0 Unported": "cc-by-sa",
+        "CC BY-NC-SA 4.0": "cc-by-nc-sa", "the ISC license": "isc", "The BSD 3-Clause License": "bsd", "Mozilla Public License 2.0": "mpl-2",
+    }.items():
+        assert found(text) == [label], text
+    for text in ("SPDX-License-Identifier: GPL-1.0", "SPDX-License-Identifier: Apache-1.1", "Apache 2.0.54 serves the pages", "the GPL", "a license from the MIT",
+                 "Creative Commons Attribution", "SPDX-License-Identifier: MPL-1.1", "Mozilla Public License 1.1", "GNU General Public License v1"):
+        assert found(text) == [], text
+
+
 def test_phrases_and_templates(spark, tmp_path):
     grant = TEMPLATES["mit"][1]
     rows = [
