@@ -1,8 +1,9 @@
 """Near-duplicate embeddings through product quantisation.
 
 Unit vectors are dealt to the nearest of some coarse centroids; what remains is coded in
-subspaces, one byte each. A vector looks into the lists whose border is near enough for a
-partner to lie beyond it. In a list, distances to all codes come from small tables. A
+subspaces, one byte each. There are more centroids where a label has more rows, so lists
+stay short. A vector looks into the lists whose border is near enough for a partner to lie
+beyond it. In a list, distances to all codes come from small tables. A
 code's own error is known, so a pair is dropped only when even the most favourable vector
 behind the code is too far; the rest are compared exactly.
 """
@@ -20,13 +21,18 @@ from .components import connected_components, smallest_reachable
 from .workspace import Workspace
 
 SAMPLE_ROWS = 4096
+SAMPLE_BYTES = 64 << 20
+SAMPLE_PER_LIST = 16
+MOST_LISTS = 2048
 PIECE_ROWS = 4096
 BLOCK_ROWS = 512
 SLACK = 1e-5  # covers rounding in single-precision tables
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmin((centres**2).sum(1) - 2 * points @ centres.T, axis=1)
+    sizes = (centres**2).sum(1)
+    return np.concatenate([np.argmin(sizes - 2 * points[k:k + BLOCK_ROWS] @ centres.T, axis=1)
+                           for k in range(0, max(1, len(points)), BLOCK_ROWS)])
 
 
 def _k_means(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
@@ -62,7 +68,8 @@ class ProductIndex:
         """Which lists can hold a vector within ``reach`` of each of ``vectors``."""
         far = (vectors**2).sum(1)[:, None] + (self.centres**2).sum(1) - 2 * vectors @ self.centres.T
         own = far.argmin(axis=1)
-        apart = np.sqrt(np.maximum(0, ((self.centres[:, None] - self.centres)**2).sum(2)))[own]
+        mine, sizes = self.centres[own], (self.centres**2).sum(1)
+        apart = np.sqrt(np.maximum(0, sizes[own][:, None] + sizes - 2 * mine @ self.centres.T))
         return far - far[np.arange(len(far)), own][:, None] <= 2 * reach * apart + SLACK
 
     def distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
@@ -122,10 +129,11 @@ def _find_links(vectors: DataFrame, index: ProductIndex, least_cosine: float, ma
         for batch in batches:
             if len(batch):
                 points = _unit(_matrix(batch.column("vector")))
-                home = _nearest(points, index.centres)
-                near = index.probes(points, reach * margin)
-                near[np.arange(len(home)), home] = True
-                lists = [np.flatnonzero(x) for x in near]
+                home, lists = _nearest(points, index.centres), []
+                for start in range(0, len(points), BLOCK_ROWS):
+                    near = index.probes(points[start:start + BLOCK_ROWS], reach * margin)
+                    near[np.arange(len(near)), home[start:start + BLOCK_ROWS]] = True
+                    lists += [np.flatnonzero(x) for x in near]
                 yield pa.record_batch([*batch.columns, pa.array(home), pa.array(lists, pa.list_(pa.int64()))],
                                       names=[*batch.schema.names, "home", "lists"])
 
@@ -146,6 +154,13 @@ def _find_links(vectors: DataFrame, index: ProductIndex, least_cosine: float, ma
             .applyInArrow(lambda group: _links_in_list(index, group, least_cosine, reach), "node long, others long, tie long"))
 
 
+def index_size(largest: int, length: int, least_lists: int) -> tuple[int, int]:
+    """(lists, sample rows) of an index whose most frequent label has ``largest`` vectors of ``length`` components."""
+    affordable = max(SAMPLE_ROWS, SAMPLE_BYTES // (8 * length))
+    lists = max(least_lists, min(2 * largest // PIECE_ROWS, MOST_LISTS, affordable // SAMPLE_PER_LIST))
+    return lists, max(SAMPLE_ROWS, min(lists * SAMPLE_PER_LIST, affordable))
+
+
 def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.98, lists: int = 64, subspaces: int = 8,
                     margin: float = 0.5) -> DataFrame:
     """Links between rows of ``embeddings`` (vec_id, embedding, label) with equal labels.
@@ -157,7 +172,9 @@ def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.98, lists: in
     component, link with nothing, as do vectors of unequal length. A row without a vec_id
     counts as a link but names no component.
 
-    The index is fitted on ``SAMPLE_ROWS`` vectors at most and holds every vector. With
+    The index has at least ``lists`` lists, and more where the most frequent label would
+    overfill them, up to ``MOST_LISTS``. It is fitted on a sample of ``SAMPLE_PER_LIST`` vectors
+    a list, at least ``SAMPLE_ROWS`` and otherwise within ``SAMPLE_BYTES``, and holds every vector. With
     ``margin`` 1 a vector looks into every list that can hold a partner at all; 0.5 leaves out
     partners that differ almost only in the direction of one border between lists.
     """
@@ -175,10 +192,12 @@ def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.98, lists: in
                          .agg(F.any_value("vector").alias("vector"), F.min("vec_id").alias("first"), F.count("*").alias("copies"))
                          .withColumn("node", F.monotonically_increasing_id()), "classes")
     links = spark.createDataFrame([], "node long, others long, tie long")
-    for (length,) in classes.select(F.size("vector")).distinct().collect():
+    labels = classes.groupBy("part", F.size("vector").alias("length")).count()
+    for length, largest in labels.groupBy("length").agg(F.max("count")).collect():
         same = classes.where(F.size("vector") == length)
-        sample = same.orderBy(F.xxhash64("digest")).limit(SAMPLE_ROWS).select("vector").toArrow().column(0)
-        index = ProductIndex(_unit(_matrix(sample)), lists, subspaces)
+        n_lists, n_sample = index_size(largest, length, lists)
+        sample = same.orderBy(F.xxhash64("digest")).limit(n_sample).select("vector").toArrow().column(0)
+        index = ProductIndex(_unit(_matrix(sample)), n_lists, subspaces)
         links = links.unionAll(work.store(_find_links(same, index, least_cosine, margin, work), "found"))
     joined = connected_components(links.where("tie IS NOT NULL").select("node", "tie"), work)
     counts = links.groupBy("node").agg(F.sum("others").alias("others"))

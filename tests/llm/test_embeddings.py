@@ -7,7 +7,7 @@ import math
 import numpy as np
 
 from ccikit.llm import embeddings
-from ccikit.llm.embeddings import near_duplicates
+from ccikit.llm.embeddings import ProductIndex, index_size, near_duplicates
 
 
 def plain_links(rows):
@@ -65,6 +65,21 @@ def test_recall_with_the_usual_probes(spark):
     assert 0.99 * expected <= found <= expected
 
 
+def test_comparisons_per_vector_stay_level_as_a_label_grows(monkeypatch):
+    monkeypatch.setattr(embeddings, "PIECE_ROWS", 200)
+    rng = np.random.default_rng(3)
+    compared = []
+    for n in (6_400, 64_000):  # ten times the topics, each of like size
+        topics = rng.normal(size=(n // 40, 32))
+        vectors = topics[rng.integers(len(topics), size=n)] + rng.normal(size=(n, 32)) * 0.15
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        lists, sample = index_size(n, 32, 64)
+        index = ProductIndex(vectors[:sample], lists, 8)
+        held = np.bincount(embeddings._nearest(vectors, index.centres), minlength=len(index.centres))
+        compared.append((index.probes(vectors[:500], 0.2 * 0.5) @ held).mean())
+    assert compared[1] < 2 * compared[0]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     assert [tuple(r) for r in near_duplicates(spark.createDataFrame([(3, None, 1)], SCHEMA)).collect()] == [(3, 0, 3, True)]
