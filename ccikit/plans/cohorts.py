@@ -67,6 +67,33 @@ def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return cooccurrence(_masks(spark, data_dir))
 
 
+def held_together(masks: DataFrame, least_persons: int = 1, catalog: Catalog | None = None) -> DataFrame:
+    """(categories, n_categories, n_persons) for each group of categories, of any size, held together.
+
+    ``categories`` lists ids in ascending order, comma-joined; groups of fewer than
+    ``least_persons`` persons are left out. Persons are counted per distinct mask first.
+    Every count then also goes to the masks with one category less, category by category,
+    so the work depends on the number of categories and not on that of persons.
+    """
+    cat = catalog or default_catalog()
+    ids, mask = sorted(cat.category_ids), F.col(MASK)
+    counts = masks.groupBy(MASK).agg(F.count("*").alias("n_persons"))
+    for start in range(0, len(ids), 6):  # adding up after every sixth category keeps the rows in between few
+        for cid in ids[start:start + 6]:
+            without = mask.bitwiseXOR(F.lit(cat.bit(cid)).cast("bigint"))
+            both = F.when(scoring.has_category(mask, cat, cid), F.array(mask, without)).otherwise(F.array(mask))
+            counts = counts.select(F.explode(both).alias(MASK), "n_persons")
+        counts = counts.groupBy(MASK).agg(F.sum("n_persons").cast("bigint").alias("n_persons"))
+    held = F.array_compact(F.array(*[F.when(scoring.has_category(mask, cat, c), F.lit(c)) for c in ids]))
+    return (counts.where((mask != 0) & (F.col("n_persons") >= least_persons))
+            .select(F.array_join(held, ",").alias("categories"), F.size(held).alias("n_categories"), "n_persons"))
+
+
+def category_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many persons have each group of categories together, whatever its size."""
+    return held_together(_masks(spark, data_dir))
+
+
 def _lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.scores(_masks(spark, data_dir))
 
@@ -167,6 +194,15 @@ FROM person_cats a JOIN person_cats b ON a.person_id = b.person_id AND a.categor
 GROUP BY a.category_id, b.category_id
 """
 
+CATEGORY_GROUPS_SQL = reference.default_chain() + """,
+person_bits AS (SELECT person_id, SUM(1 << (category_id - 1))::BIGINT AS held FROM person_cats GROUP BY person_id),
+combinations AS (SELECT held, COUNT(*) AS n FROM person_bits GROUP BY held)
+SELECT array_to_string(list_filter(range(1, 18), lambda i: (g >> (i - 1)) & 1 = 1), ',') AS categories,
+       bit_count(g)::INTEGER AS n_categories, SUM(n)::BIGINT AS n_persons
+FROM combinations JOIN range(1, 1 << 17) AS wanted(g) ON held & g = g
+GROUP BY g
+"""
+
 SCORE_DISTRIBUTION_SQL = reference.default_chain() + """
 SELECT comorbidity_score, COUNT(*) AS n_persons FROM lifetime GROUP BY comorbidity_score
 """

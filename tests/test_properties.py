@@ -124,6 +124,12 @@ def test_hierarchical_never_above_lifetime(spark, sf001):
     assert h.keys() == life.keys() and all(h[p] <= life[p] for p in h)
 
 
+def test_groups_of_two_are_the_pairs(spark, sf001):
+    pairs = {f"{r.category_a},{r.category_b}": r.n_persons for r in cohorts.category_cooccurrence(spark, sf001).collect()}
+    groups = cohorts.category_groups(spark, sf001).where("n_categories = 2").collect()
+    assert {r.categories: r.n_persons for r in groups} == pairs
+
+
 def test_cooccurrence_bounded_by_prevalence(spark, sf001):
     prev = {r["category_id"]: r["n_persons"] for r in cohorts.category_prevalence(spark, sf001).collect()}
     for r in cohorts.category_cooccurrence(spark, sf001).collect():

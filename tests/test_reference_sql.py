@@ -59,6 +59,7 @@ CASES = {
     "catalog_overlaps": (catalog_tables.catalog_overlaps, catalog_tables.CATALOG_OVERLAPS_SQL),
     "catalog_coverage": (catalog_tables.catalog_coverage, catalog_tables.CATALOG_COVERAGE_SQL),
     "prevalence": (cohorts.category_prevalence, cohorts.CATEGORY_PREVALENCE_SQL),
+    "category_groups": (cohorts.category_groups, cohorts.CATEGORY_GROUPS_SQL),
     "cooccurrence": (cohorts.category_cooccurrence, cohorts.CATEGORY_PAIRS_SQL),
     "distribution": (cohorts.score_distribution, cohorts.SCORE_DISTRIBUTION_SQL),
     "top_persons": (cohorts.cci_top_persons, cohorts.TOP_PERSONS_SQL),
@@ -170,7 +171,7 @@ ODD_CASES = ["lifetime", "sql_profile", "date_window", "with_codes", "zero_fille
              "classify", "match", "canonical", "distinct_diagnoses", "guard", "onsets", "quarantine",
              "visit_lookback", "observation_period", "change_log", "latest_versions", "duplicates",
              "outside_observation", "monthly_volumes", "mortality", "age_adjusted", "catalog_coverage",
-             "cooccurrence", "prevalence", "top_persons", "cumulative", "window_change", "by_code_system",
+             "cooccurrence", "category_groups", "prevalence", "top_persons", "cumulative", "window_change", "by_code_system",
              "cdc_merge", "visit_type", "person_windows", "survival_intervals", "readmissions",
              "care_site_mortality", "matched_controls", "lace", "characteristics", "survival_curves",
              "incidence", "suggestions", "standard_concepts"]
