@@ -84,22 +84,25 @@ def applied_days(spark: SparkSession, log_table: str) -> set[tuple]:
 
 
 def apply_deliveries(spark: SparkSession, deliveries: DataFrame, target: str, log_table: str,
-                     days_per_step: int = 366) -> DataFrame:
+                     days_per_step: int | None = None) -> DataFrame:
     """Apply each load day's deliveries to ``target`` keyed by condition_occurrence_id.
 
     ``log_table`` records what each day held when it was applied. A day that still holds the
     same is skipped, so a restarted run resumes after the last applied step; a day to which
-    rows were added since is applied again. Pending days are applied in date order, up to
-    ``days_per_step`` days per merge: latest-wins is order-free, so merging several days at
-    once equals applying them one by one. Only one row per calendar day is collected.
+    rows were added since is applied again. Latest-wins is order-free, so merging several days
+    at once equals applying them one by one. All pending days are therefore merged at once:
+    record ids spread over all buckets, so every further merge would rewrite the whole table.
+    ``days_per_step`` divides a backlog into merges of so many days, in date order, each logged
+    when it is done. Only one row per calendar day is collected.
     """
     load_date = F.to_date("etl_loaded_at")
     done = applied_days(spark, log_table)
     days = (deliveries.where("etl_loaded_at IS NOT NULL").groupBy(load_date.alias("load_date"))
             .agg(F.max("etl_loaded_at"), F.count("*"), F.bit_xor(F.xxhash64("condition_occurrence_id", "etl_loaded_at"))))
     pending = sorted({tuple(r) for r in days.collect()} - done)
-    for i in range(0, len(pending), days_per_step):
-        step = pending[i:i + days_per_step]
+    size = days_per_step or max(1, len(pending))
+    for i in range(0, len(pending), size):
+        step = pending[i:i + size]
         # The range lets the reader skip whole row groups; the list leaves out days between that are done.
         first, end = step[0][0], step[-1][0] + dt.timedelta(days=1)
         batch = deliveries.where((F.col("etl_loaded_at") >= F.lit(first).cast("timestamp_ntz"))

@@ -143,6 +143,21 @@ def test_a_day_delivered_in_parts_keeps_all_its_rows(spark):
     assert entries == 4 and spark.table(log).count() == entries  # the second call skipped both days
 
 
+def test_a_long_backlog_is_merged_at_once(spark, monkeypatch):
+    # Made-up deliveries, one a day for 800 days: every record comes again, corrected, 400 days later.
+    rows = spark.range(800).selectExpr("id % 400 AS condition_occurrence_id", "id AS person_id",
+                                       "timestamp_ntz'2020-01-01 08:00:00' + make_dt_interval(int(id)) AS etl_loaded_at")
+    merges, merge_keyed = [], merge.merge_keyed
+    monkeypatch.setattr(merge, "merge_keyed", lambda *args: merges.append(args[1]) or merge_keyed(*args))
+    for days_per_step, expected in ((None, 1), (500, 2)):
+        target = f"cur_{uuid.uuid4().hex[:8]}"
+        options = {"days_per_step": days_per_step} if days_per_step else {}
+        got = maintenance.apply_deliveries(spark, rows, target, f"{target}_log", **options)
+        assert {(r["condition_occurrence_id"], r["person_id"]) for r in got.collect()} == {(k, k + 400) for k in range(400)}
+        assert got.count() == 400 and spark.table(f"{target}_log").count() == 800
+        assert merges.count(target) == expected
+
+
 def test_interrupted_merge_is_finished_first(spark, monkeypatch):
     name = f"keyed_{uuid.uuid4().hex[:8]}"
     combine = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
