@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -100,11 +101,29 @@ def _publish(spark: SparkSession, name: str, folder: str, schema: StructType, lo
     return spark.table(name)
 
 
+@contextmanager
+def _open_files(spark: SparkSession, number: int | None) -> Iterator[None]:
+    """Let each writing task keep up to ``number`` files open. The writer takes this from the session only."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    if number:
+        spark.conf.set(key, str(number))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def create_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), bucket_by: tuple[int, str] | None = None,
-                 properties: Mapping[str, object] | None = None) -> DataFrame:
+                 properties: Mapping[str, object] | None = None, n_parts: int | None = None) -> DataFrame:
     """Store the rows of ``df`` as the newest version of table ``name``; return the table.
 
     ``df`` may read the version it replaces. Until its files are complete the old version stays.
+    A task sorts its rows by ``partition_by`` before it writes them. Where there are only a few
+    parts, ``n_parts`` gives their number: a task then writes to all of them at once and holds no rows.
     """
     spark = df.sparkSession
     folder, layout = _new_version(spark, name), ""
@@ -118,7 +137,8 @@ def create_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), buc
         writer.bucketBy(n, column).sortBy(column).option("path", folder).saveAsTable(unnamed)
         spark.sql(f"DROP TABLE {unnamed}")
     else:
-        writer.save(folder)
+        with _open_files(spark, n_parts):
+            writer.save(folder)
     return _publish(spark, name, folder, df.schema, folder, layout, properties)
 
 
